@@ -43,7 +43,9 @@ def centroid_subquery(centroids: DataFrame, cluster: str = "cluster",
     """Array column of all rows of a small centroid table, as a scalar subquery.
 
     The subquery runs once and its value is shared by every task, like a
-    broadcast; it suits tables of at most a few thousand centroids.
+    broadcast; it suits tables of at most a few thousand centroids. Attach it
+    with ``withColumn`` before use: higher-order functions read columns, not
+    subqueries.
     """
     return centroids.agg(F.collect_list(F.struct(
         _col(cluster).cast("int").alias("cluster"), _col(lat).cast("double").alias("lat"),

@@ -39,18 +39,18 @@ def build_session(app_name: str = "precinct", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Raises when none is configured: durable job state must live on storage
-    that every executor and a restarted driver can reach.
+    Taken from the session (``spark.checkpoint.dir``). Where it is unset, the
+    session's warehouse folder, the cluster's shared location for managed
+    tables, gets a ``_checkpoints`` folder that becomes the checkpoint folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -16,9 +16,15 @@ CLUSTERED_COLUMNS = ("incident_id", "category", "day_of_week", "date_text", "tim
                      "district", "x", "y", "cluster")
 
 
+def _csv_writer(df: DataFrame, mode: str):
+    # Spark trims field text when writing CSV unless told not to; text must survive as written.
+    return (df.write.mode(mode).option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false"))
+
+
 def write_headerless_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a folder of CSV parts without a header line."""
-    df.write.mode(mode).option("header", "false").csv(path)
+    _csv_writer(df, mode).option("header", "false").csv(path)
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -40,7 +46,7 @@ def write_clustered_parts(df: DataFrame, path: str, parts: int | None = 4,
     out = df.select(*[df[c].alias(h) for c, h in zip(CLUSTERED_COLUMNS, CLUSTERED_HEADER)])
     if parts:
         out = out.repartition(parts)
-    out.write.mode(mode).option("header", "true").csv(path)
+    _csv_writer(out, mode).option("header", "true").csv(path)
 
 
 def read_clustered_parts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
