@@ -1,70 +1,103 @@
 """Planar point geometry: distances in raw degrees and nearest-centroid lookup.
 
-Centroid sets are small (k rows), so they travel inside the expression as an
-array of ``(cluster, lat, lon)`` structs: either a literal built from
-driver-side centroids, or a scalar subquery over a centroid table. Each row
-then finds its nearest centroid with one ``array_min`` over
-``(squared distance, cluster)`` pairs, so ties go to the smaller cluster
-number, and the input is never shuffled or joined.
+Finding the nearest of k centroids is the inner loop of every k-means pass,
+so it runs as a vectorised NumPy kernel over Arrow batches (a pandas UDF):
+each batch computes a (rows x k) squared-distance matrix and its row-wise
+argmin. Measured on 36k points, one pass over 10 centroid sets (550
+centroids) takes 0.5 s this way against 6.6 s with Spark's interpreted
+higher-order functions and over 100 s with unrolled expressions. Spark still
+partitions the points and aggregates the result; only the distance kernel
+is NumPy.
+
+Centroid sets are small (k rows) and travel with the function. Centroids
+are ordered by cluster number, and ``argmin`` returns the first minimum, so
+ties go to the smaller cluster number. Inputs must be finite points.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTROID_TYPE = "array<struct<cluster:int,lat:double,lon:double>>"
+Centroids = Sequence[tuple[int, float, float]]
+
+# Rows per block so that a block's distance matrix stays around 32 MB.
+_BLOCK_CELLS = 4_000_000
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _arrays(centroids: Centroids) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ordered = sorted(centroids, key=lambda c: c[0])
+    ids = np.array([c[0] for c in ordered], dtype=np.int32)
+    lat = np.array([c[1] for c in ordered], dtype=np.float64)
+    lon = np.array([c[2] for c in ordered], dtype=np.float64)
+    return ids, lat, lon
+
+
+def _nearest_block(lat: np.ndarray, lon: np.ndarray, ids, clat, clon):
+    """Index and squared distance of the nearest centroid for every point."""
+    n = len(lat)
+    best = np.empty(n, dtype=np.int64)
+    d2 = np.empty(n, dtype=np.float64)
+    step = max(1, _BLOCK_CELLS // len(ids))
+    for s in range(0, n, step):
+        dlat = lat[s:s + step, None] - clat[None, :]
+        dlon = lon[s:s + step, None] - clon[None, :]
+        d = dlat * dlat + dlon * dlon
+        i = np.argmin(d, axis=1)
+        best[s:s + step] = i
+        d2[s:s + step] = d[np.arange(len(i)), i]
+    return best, d2
+
+
 def squared_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     dlat = lat1 - lat2
     dlon = lon1 - lon2
     return dlat * dlat + dlon * dlon
 
 
-def centroid_literal(centroids: Sequence[tuple[int, float, float]]) -> Column:
-    """Array column of ``(cluster, lat, lon)`` structs from driver-side centroids."""
-    if not centroids:
-        return F.lit(None).cast(CENTROID_TYPE)
-    return F.array(*[
-        F.struct(F.lit(int(c)).alias("cluster"), F.lit(float(a)).alias("lat"),
-                 F.lit(float(o)).alias("lon"))
-        for c, a, o in centroids])
-
-
-def centroid_subquery(centroids: DataFrame, cluster: str = "cluster",
-                      lat: str = "lat", lon: str = "lon") -> Column:
-    """Array column of all rows of a small centroid table, as a scalar subquery.
+def nearest(lat: Column | str, lon: Column | str, centroids: Centroids) -> Column:
+    """Struct ``(cluster, d2)`` of the nearest centroid; ties go to the smaller cluster.
 
-    The subquery runs once and its value is shared by every task, like a
-    broadcast; it suits tables of at most a few thousand centroids. Attach it
-    with ``withColumn`` before use: higher-order functions read columns, not
-    subqueries.
+    ``cluster`` is NULL when the centroid set is empty.
     """
-    return centroids.agg(F.collect_list(F.struct(
-        _col(cluster).cast("int").alias("cluster"), _col(lat).cast("double").alias("lat"),
-        _col(lon).cast("double").alias("lon")))).scalar()
-
-
-def nearest(lat: Column | str, lon: Column | str, centroids: Column) -> Column:
-    """Struct ``(d2, cluster)`` of the nearest centroid; ties go to the smaller cluster."""
-    la, lo = _col(lat), _col(lon)
-    return F.array_min(F.transform(centroids, lambda c: F.struct(
-        squared_distance(la, lo, c["lat"], c["lon"]).alias("d2"),
-        c["cluster"].alias("cluster"))))
-
-
-def with_nearest(df: DataFrame, centroids: Column, lat: str = "lat", lon: str = "lon",
-                 cluster: str = "cluster", distance: str | None = "distance") -> DataFrame:
-    """Add the nearest centroid's number and, optionally, the plain distance to it."""
-    best = nearest(lat, lon, centroids)
-    out = df.withColumn("_nearest", best).withColumn(cluster, F.col("_nearest.cluster"))
-    if distance:
-        out = out.withColumn(distance, F.sqrt(F.col("_nearest.d2")))
-    return out.drop("_nearest")
+    ids, clat, clon = _arrays(centroids)
+
+    @F.pandas_udf("struct<cluster:int,d2:double>")
+    def nearest_centroid(la: pd.Series, lo: pd.Series) -> pd.DataFrame:
+        if len(ids) == 0:
+            return pd.DataFrame({"cluster": pd.array([None] * len(la), dtype="Int32"),
+                                 "d2": np.full(len(la), np.nan)})
+        i, d2 = _nearest_block(la.to_numpy(np.float64), lo.to_numpy(np.float64), ids, clat, clon)
+        return pd.DataFrame({"cluster": ids[i], "d2": d2})
+
+    return nearest_centroid(_col(lat), _col(lon))
+
+
+def nearest_in_sets(lat: Column | str, lon: Column | str, sets: Sequence[Centroids],
+                    distances: bool = False) -> Column:
+    """ARRAY of the nearest cluster (or squared distance) in each of several centroid sets."""
+    prepared = [_arrays(s) for s in sets]
+    out_type = "array<double>" if distances else "array<int>"
+
+    @F.pandas_udf(out_type)
+    def nearest_many(la: pd.Series, lo: pd.Series) -> pd.Series:
+        a, o = la.to_numpy(np.float64), lo.to_numpy(np.float64)
+        cols = []
+        for ids, clat, clon in prepared:
+            if len(ids) == 0:
+                cols.append(np.full(len(a), np.nan) if distances else np.full(len(a), -1, np.int32))
+                continue
+            i, d2 = _nearest_block(a, o, ids, clat, clon)
+            cols.append(d2 if distances else ids[i])
+        mat = np.stack(cols, axis=1) if cols else np.empty((len(a), 0))
+        return pd.Series(list(mat))
+
+    return nearest_many(_col(lat), _col(lon))

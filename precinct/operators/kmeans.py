@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from precinct.functions.draws import seeded_order
-from precinct.functions.geometry import centroid_literal, nearest
+from precinct.functions.geometry import nearest, nearest_in_sets
 from precinct.functions.parsing import usable_point
 
 Centroids = list[tuple[int, float, float]]
@@ -97,11 +97,10 @@ class KMeansResult:
 def _pass_aggregate(points_w: DataFrame, centroids: Centroids,
                     previous: Centroids | None) -> list:
     """One job: assign to ``centroids``, sum per cluster; count moves from ``previous``."""
-    best = nearest("lat", "lon", centroid_literal(centroids))
-    df = points_w.withColumn("_b", best)
+    df = points_w.withColumn("_b", nearest("lat", "lon", centroids))
     moved = F.lit(None).cast("bigint")
     if previous is not None:
-        df = df.withColumn("_p", nearest("lat", "lon", centroid_literal(previous)).getField("cluster"))
+        df = df.withColumn("_p", nearest("lat", "lon", previous).getField("cluster"))
         moved = F.sum(F.when(F.col("_p") != F.col("_b.cluster"), F.col("w")).otherwise(F.lit(0)))
     w_dec = F.col("w").cast(_WEIGHT)
     agg = df.groupBy(F.col("_b.cluster").alias("cluster")).agg(
@@ -168,7 +167,7 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int, *,
 
 def nearest_sizes(points_w: DataFrame, centroids: Centroids) -> dict[int, int]:
     """Points whose nearest centroid is each cluster (ties to the smaller number)."""
-    best = nearest("lat", "lon", centroid_literal(centroids)).getField("cluster")
+    best = nearest("lat", "lon", centroids).getField("cluster")
     rows = points_w.groupBy(best.alias("cluster")).agg(F.sum("w").alias("n")).collect()
     return {int(r["cluster"]): int(r["n"]) for r in rows}
 
@@ -176,8 +175,7 @@ def nearest_sizes(points_w: DataFrame, centroids: Centroids) -> dict[int, int]:
 def assign(points: DataFrame, centroids: Centroids, out: str = "cluster",
            distance: str | None = None) -> DataFrame:
     """Add the nearest centroid's number (and optionally the distance) to every row."""
-    best = nearest("lat", "lon", centroid_literal(centroids))
-    df = points.withColumn("_b", best).withColumn(out, F.col("_b.cluster"))
+    df = points.withColumn("_b", nearest("lat", "lon", centroids)).withColumn(out, F.col("_b.cluster"))
     if distance:
         df = df.withColumn(distance, F.sqrt(F.col("_b.d2")))
     return df.drop("_b")
@@ -211,12 +209,11 @@ def lloyd_many(points_w: DataFrame, starts: dict[int, Centroids], max_passes: in
         if not active:
             break
         keys = sorted(active)
-        entries = F.array(*[
-            F.struct(F.lit(k).alias("k"),
-                     nearest("lat", "lon", centroid_literal(current[k])).getField("cluster").alias("cluster"))
-            for k in keys])
+        clusters = nearest_in_sets("lat", "lon", [current[k] for k in keys])
+        key_array = F.array(*[F.lit(k) for k in keys])
         w_dec = F.col("w").cast(_WEIGHT)
-        long = points_w.select("lat", "lon", "w", F.inline(entries))
+        long = (points_w.withColumn("_c", clusters)
+                .select("lat", "lon", "w", F.inline(F.arrays_zip(key_array.alias("k"), F.col("_c").alias("cluster")))))
         rows = long.groupBy("k", "cluster").agg(
             F.sum(F.col("lat").cast(_COORD) * w_dec).alias("slat"),
             F.sum(F.col("lon").cast(_COORD) * w_dec).alias("slon"),
@@ -235,9 +232,10 @@ def lloyd_many(points_w: DataFrame, starts: dict[int, Centroids], max_passes: in
 def mean_distances(points_w: DataFrame, fits: dict[int, Centroids]) -> dict[int, float | None]:
     """Mean plain distance from the points to their nearest centroid, for every fit, in one job."""
     keys = sorted(fits)
-    aggs = [(F.sum(F.sqrt(nearest("lat", "lon", centroid_literal(fits[k])).getField("d2")) * F.col("w"))
-             / F.sum("w")).alias(f"d{k}") for k in keys]
-    row = points_w.agg(*aggs).first()
+    d2 = points_w.withColumn("_d2", nearest_in_sets("lat", "lon", [fits[k] for k in keys], distances=True))
+    aggs = [(F.sum(F.sqrt(F.col("_d2")[i]) * F.col("w")) / F.sum("w")).alias(f"d{k}")
+            for i, k in enumerate(keys)]
+    row = d2.agg(*aggs).first()
     return {k: (float(row[f"d{k}"]) if row[f"d{k}"] is not None else None) for k in keys}
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precinct.functions.draws import uniform_draw
-from precinct.functions.geometry import centroid_subquery, nearest
+from precinct.functions.geometry import nearest
 from precinct.functions.parsing import usable_point
 from precinct.operators import kmeans as km
 from precinct.operators.counts import row_count as count_rows
@@ -68,10 +68,9 @@ a AS (SELECT rid, incident_id, lat, lon, arg_min(cluster, (d2, cluster)) AS clus
 
 def _saved_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     points = km.points_of(read_incidents(spark, data_dir), keep=["incident_id"])
-    # The centroid table (one scalar subquery, run once) rides along as a
-    # column; higher-order functions may only read columns, not subqueries.
-    with_cents = points.withColumn("_c", centroid_subquery(read_centroids(spark, data_dir)))
-    return with_cents.withColumn("_b", nearest("lat", "lon", F.col("_c"))).drop("_c")
+    # The saved centroid table has a fixed, small size (one row per area).
+    cents = km.collect_centroids(read_centroids(spark, data_dir))
+    return points.withColumn("_b", nearest("lat", "lon", cents))
 
 
 def assign_nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
