@@ -100,8 +100,14 @@ def csv_line_pattern(n_fields: int) -> str:
 
 
 def csv_fields(line: Column | str) -> Column:
-    """ARRAY<STRING> of the raw fields of a well-formed CSV line, quotes still on."""
-    return F.regexp_extract_all(_col(line), F.lit("(?:^|,)(" + _CSV_FIELD + ")"), F.lit(1))
+    """ARRAY<STRING> of the raw fields of a well-formed CSV line, quotes still on.
+
+    The line gets a leading comma so that every field match starts with one;
+    this keeps empty fields (',a,' has three) without relying on how a regex
+    engine treats empty matches.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)),
+                                F.lit(",(" + _CSV_FIELD + ")"), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
