@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precinct.functions.parsing import iso_week_year
-from precinct.operators import evaluation, features as feat, naive_bayes as nb
+from precinct.operators import evaluation, features as feat, multinomial as mn, naive_bayes as nb
 from precinct.plans.sql_parts import DATE, HOUR
 from precinct.schemas import CLUSTERED_INCIDENTS
 from precinct.sources.tables import read_clustered
@@ -302,3 +302,69 @@ def categorical_nb_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     acc = evaluation.accuracy(test).first()
     spark.sparkContext.setJobDescription(f"categorical NB accuracy {acc['accuracy_pct']}")
     return preds
+
+
+# -- multinomial Naive Bayes on hashed tokens ------------------------------------------------
+
+
+def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories of the whole clustered input numbered 0.0, 1.0, ... in code-point order."""
+    labels = mn.index_labels(read_clustered(spark, data_dir)).labels
+    return spark.createDataFrame([(c, float(i)) for i, c in enumerate(labels)],
+                                 "category string, label double")
+
+
+INDEX_LABELS_SQL = """
+SELECT category, CAST(row_number() OVER (ORDER BY category) - 1 AS DOUBLE) AS label
+FROM (SELECT DISTINCT category FROM clustered_incidents WHERE category IS NOT NULL)
+"""
+
+
+def hash_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens and hashed term-count vector of every classifier row."""
+    rows = mn.hash_features(classifier_input(spark, data_dir))
+    return rows.select("incident_id", "tokens", "features")
+
+
+def labeled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric category label and hashed feature vector of every training row."""
+    rows = mn.hash_features(classifier_input(spark, data_dir))
+    labels = mn.index_labels(rows)
+    train = rows.filter(F.col("split") == feat.TRAIN)
+    return labels.transform(train).select("incident_id", "label", "features")
+
+
+def fit_multinomial_nb(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameters of the multinomial model trained on the odd-week rows, one row per class."""
+    rows = mn.hash_features(classifier_input(spark, data_dir))
+    labels = mn.index_labels(rows)
+    fitted = mn.fit_multinomial_nb(rows.filter(F.col("split") == feat.TRAIN), labels)
+    return mn.model_table(spark, fitted)
+
+
+def multinomial_predictions(rows: DataFrame) -> DataFrame:
+    """Fit on the odd-week rows, predict the even-week rows: ``(incident_id, split, actual, predicted)``."""
+    hashed = mn.hash_features(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    labels = mn.index_labels(hashed)
+    train = hashed.filter(F.col("split") == feat.TRAIN)
+    fitted = mn.fit_multinomial_nb(train, labels)
+    test = mn.predict_multinomial_nb(hashed.filter(F.col("split") == feat.TEST), fitted)
+    both = train.withColumn("predicted", F.lit(None).cast("string")).unionByName(
+        test, allowMissingColumns=True)
+    return both.select("incident_id", "split", F.col("category").alias("actual"), "predicted")
+
+
+def multinomial_nb_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test the hashed multinomial model on the week-parity split (no top-up)."""
+    preds = multinomial_predictions(classifier_input(spark, data_dir))
+    return preds
+
+
+def compare_nb_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the categorical and the multinomial model on the same split, without top-up."""
+    rows = classifier_input(spark, data_dir)
+    cat = categorical_predictions(rows).filter(F.col("split") == feat.TEST)
+    mul = multinomial_predictions(rows).filter(F.col("split") == feat.TEST)
+    a = evaluation.accuracy(cat).withColumn("model", F.lit("categorical"))
+    b = evaluation.accuracy(mul).withColumn("model", F.lit("multinomial"))
+    return a.unionByName(b).select("model", "correct", "total", "accuracy_pct")
