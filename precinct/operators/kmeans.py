@@ -135,14 +135,20 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int, *,
     ``until_stable`` stops after the first pass in which no point changes
     centroid. ``on_pass(p, centroids)`` is called after every pass (to save
     state). ``first_pass`` numbers passes when resuming.
+
+    Sums are exact, so a pass that gives back the centroids it started from
+    is a fixed point: every later pass makes the same assignment and the
+    same centroids. The remaining passes are then recorded without running
+    them (no point moves in them), which leaves every result unchanged.
     """
     current = list(start)
     previous = None
     trace: list[PassStats] = []
     sizes: dict[int, int] = {}
+    last = first_pass + max_passes - 1
     passes_run = first_pass - 1
     need_moves = until_stable or track_moves
-    for p in range(first_pass, first_pass + max_passes):
+    for p in range(first_pass, last + 1):
         rows = _pass_aggregate(points_w, current, previous if need_moves else None)
         new, renumber, sizes_p = _advance(rows)
         points = sum(int(r["n"]) for r in rows)
@@ -152,15 +158,30 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int, *,
             moved = points if previous is None else int(sum(r["moved"] or 0 for r in rows))
         else:
             moved = None
-        trace.append(PassStats(p, len(new), points, sse, sd / points if points else None, moved))
+        stats = PassStats(p, len(new), points, sse, sd / points if points else None, moved)
+        trace.append(stats)
         passes_run = p
         # Ids of the centroids just used, in the new numbering: next pass's "previous".
         previous = [(renumber[c], a, o) for c, a, o in current if c in renumber]
-        stable = until_stable and moved == 0
+        fixed = new == current
         current, sizes = new, sizes_p
+        if until_stable and moved == 0:
+            if on_pass is not None:
+                on_pass(p, current)
+            break
+        if fixed and p < last:
+            # Later passes repeat this one exactly, with no point moving.
+            stop = p + 1 if until_stable else last
+            for q in range(p + 1, stop + 1):
+                trace.append(PassStats(q, stats.clusters, stats.points, stats.sse,
+                                       stats.distortion, 0 if need_moves else None))
+            passes_run = stop
+            if on_pass is not None:
+                on_pass(stop, current)
+            break
         if on_pass is not None:
             on_pass(p, current)
-        if stable or not current:
+        if not current:
             break
     return KMeansResult(current, passes_run, sizes, trace)
 
@@ -239,6 +260,23 @@ def mean_distances(points_w: DataFrame, fits: dict[int, Centroids]) -> dict[int,
     return {k: (float(row[f"d{k}"]) if row[f"d{k}"] is not None else None) for k in keys}
 
 
+# Distinct points per partition of the persisted point set: a pass's task
+# does a few milliseconds of work per 100k points, so small sets need few tasks.
+ROWS_PER_PARTITION = 250_000
+
+
 def persist_points(points_w: DataFrame) -> DataFrame:
-    """Keep weighted points for the passes; lost blocks are recomputed from one scan."""
-    return points_w.persist(StorageLevel.MEMORY_AND_DISK)
+    """Keep weighted points for the passes, in partitions sized to the point count.
+
+    Lost blocks are recomputed from one scan of the input; the lineage does
+    not grow with the passes, which all start from this same DataFrame.
+    """
+    cached = points_w.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
+    want = max(1, -(-n // ROWS_PER_PARTITION))
+    if cached.rdd.getNumPartitions() <= want:
+        return cached
+    tight = cached.coalesce(want).persist(StorageLevel.MEMORY_AND_DISK)
+    tight.count()
+    cached.unpersist()
+    return tight

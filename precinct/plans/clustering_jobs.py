@@ -8,6 +8,8 @@ Spark job that returns only ``k`` rows to the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,11 +154,18 @@ def kmeans_area_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 class _PassStore:
-    """Centroids saved after every pass as a small table, so a stopped fit resumes."""
+    """Centroids saved after every pass as a small table, so a stopped fit resumes.
+
+    Saves run on a background thread while the next pass computes; a stop
+    loses at most the saves still in flight, and the resumed run repeats
+    those passes with the same (exact) result.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
+        self._pool = ThreadPoolExecutor(max_workers=1)
+        self._pending: list = []
 
     def latest(self) -> tuple[int, km.Centroids] | None:
         try:
@@ -168,10 +177,18 @@ class _PassStore:
             return None
         return int(last), km.collect_centroids(saved.filter(F.col("pass") == last))
 
-    def save(self, pass_no: int, centroids: km.Centroids) -> None:
+    def _write(self, pass_no: int, centroids: km.Centroids) -> None:
         df = km.centroids_frame(self.spark, centroids).coalesce(1)
         df.write.mode("overwrite").parquet(f"{self.state_dir}/pass={pass_no}")
 
+    def save(self, pass_no: int, centroids: km.Centroids) -> None:
+        self._pending.append(self._pool.submit(self._write, pass_no, list(centroids)))
+
+    def flush(self) -> None:
+        for f in self._pending:
+            f.result()
+        self._pending.clear()
+
 
 def kmeans_resume_job(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                       passes: int = 30) -> DataFrame:
@@ -191,6 +208,7 @@ def kmeans_resume_job(spark: SparkSession, data_dir: str, state_dir: str | None
     points_w = _weighted(spark, data_dir)
     if done < passes:
         fit = km.lloyd(points_w, start, passes - done, first_pass=done + 1, on_pass=store.save)
+        store.flush()
         final = fit.centroids
     else:
         final = start
