@@ -83,21 +83,27 @@ def nearest(lat: Column | str, lon: Column | str, centroids: Centroids) -> Colum
 
 def nearest_in_sets(lat: Column | str, lon: Column | str, sets: Sequence[Centroids],
                     distances: bool = False) -> Column:
-    """ARRAY of the nearest cluster (or squared distance) in each of several centroid sets."""
+    """ARRAY of the nearest cluster (or squared distance) in each of several centroid sets.
+
+    The kernel returns one plain column per set (columnar Arrow transfer);
+    they are gathered into an array afterwards.
+    """
     prepared = [_arrays(s) for s in sets]
-    out_type = "array<double>" if distances else "array<int>"
+    kind = "double" if distances else "int"
+    fields = [f"s{i}" for i in range(len(prepared))]
+    out_type = "struct<" + ",".join(f"{f}:{kind}" for f in fields) + ">"
 
     @F.pandas_udf(out_type)
-    def nearest_many(la: pd.Series, lo: pd.Series) -> pd.Series:
+    def nearest_many(la: pd.Series, lo: pd.Series) -> pd.DataFrame:
         a, o = la.to_numpy(np.float64), lo.to_numpy(np.float64)
-        cols = []
-        for ids, clat, clon in prepared:
+        cols = {}
+        for name, (ids, clat, clon) in zip(fields, prepared):
             if len(ids) == 0:
-                cols.append(np.full(len(a), np.nan) if distances else np.full(len(a), -1, np.int32))
+                cols[name] = np.full(len(a), np.nan) if distances else np.full(len(a), -1, np.int32)
                 continue
             i, d2 = _nearest_block(a, o, ids, clat, clon)
-            cols.append(d2 if distances else ids[i])
-        mat = np.stack(cols, axis=1) if cols else np.empty((len(a), 0))
-        return pd.Series(list(mat))
+            cols[name] = d2 if distances else ids[i]
+        return pd.DataFrame(cols, index=la.index)
 
-    return nearest_many(_col(lat), _col(lon))
+    packed = nearest_many(_col(lat), _col(lon))
+    return F.array(*[packed[f] for f in fields])

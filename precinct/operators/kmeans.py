@@ -260,9 +260,11 @@ def mean_distances(points_w: DataFrame, fits: dict[int, Centroids]) -> dict[int,
     return {k: (float(row[f"d{k}"]) if row[f"d{k}"] is not None else None) for k in keys}
 
 
-# Distinct points per partition of the persisted point set: a pass's task
-# does a few milliseconds of work per 100k points, so small sets need few tasks.
-ROWS_PER_PARTITION = 250_000
+# Partitions of the persisted point set: a pass costs about 20 ns per point
+# and centroid, so small sets are cut into enough pieces to use every core,
+# and large sets into pieces of about a million points.
+MIN_ROWS_PER_PARTITION = 20_000
+MAX_ROWS_PER_PARTITION = 1_000_000
 
 
 def persist_points(points_w: DataFrame) -> DataFrame:
@@ -273,10 +275,12 @@ def persist_points(points_w: DataFrame) -> DataFrame:
     """
     cached = points_w.persist(StorageLevel.MEMORY_AND_DISK)
     n = cached.count()
-    want = max(1, -(-n // ROWS_PER_PARTITION))
-    if cached.rdd.getNumPartitions() <= want:
+    cores = cached.sparkSession.sparkContext.defaultParallelism
+    want = max(1, min(-(-n // MIN_ROWS_PER_PARTITION),
+                      max(2 * cores, -(-n // MAX_ROWS_PER_PARTITION))))
+    if cached.rdd.getNumPartitions() == want:
         return cached
-    tight = cached.coalesce(want).persist(StorageLevel.MEMORY_AND_DISK)
-    tight.count()
+    sized = cached.repartition(want).persist(StorageLevel.MEMORY_AND_DISK)
+    sized.count()
     cached.unpersist()
-    return tight
+    return sized
