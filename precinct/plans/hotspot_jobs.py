@@ -250,3 +250,14 @@ FROM (SELECT cluster, hour,
       FROM cnt, tot)
 QUALIFY rank <= 10
 """
+
+
+def hotspot_report_from_parts(spark: SparkSession, parts: str | list[str], category: str = "THEFT",
+                              n: int = 10) -> DataFrame:
+    """The hotspot report over clustered export CSV parts read as one table.
+
+    ``parts`` is a folder, a glob, a list of files or a comma-separated list.
+    """
+    from precinct.sources.writers import read_clustered_parts
+
+    return hotspot_report(read_clustered_parts(spark, parts), category, n)

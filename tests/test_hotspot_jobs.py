@@ -27,3 +27,17 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, duck, sf, job, sql):
     assert_same_rows(job(spark, sf), duck, sql)
+
+
+def test_report_from_csv_parts_matches(spark, duck, sf, tmp_path):
+    from precinct.sources.tables import read_clustered
+    from precinct.sources.writers import write_clustered_parts
+
+    folder = str(tmp_path / "parts")
+    write_clustered_parts(read_clustered(spark, sf), folder, 4)
+    files = sorted(p for p in (tmp_path / "parts").iterdir() if p.name.endswith(".csv"))
+    assert len(files) == 4
+    assert all(f.read_text().splitlines()[0] == "Id,Category,DayOfWeek,Date,Time,District,X,Y,Cluster"
+               for f in files)
+    listed = ",".join(str(f) for f in files)
+    assert_same_rows(hj.hotspot_report_from_parts(spark, listed), duck, hj.HOTSPOT_REPORT_JOB_SQL)

@@ -79,3 +79,9 @@ def test_elbow_curve_shape(spark, sf):
     assert [r["k"] for r in rows] == list(range(10, 101, 10))
     assert all(r["distortion"] >= 0 for r in rows)
     assert rows[-1]["distortion"] < rows[0]["distortion"]
+
+
+def test_library_elbow_curve(spark, sf):
+    rows = cl.elbow_curve_library(spark, sf, ks=(10, 40)).orderBy("k").collect()
+    assert [r["k"] for r in rows] == [10, 40]
+    assert 0 <= rows[1]["distortion"] < rows[0]["distortion"]
