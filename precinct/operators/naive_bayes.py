@@ -138,8 +138,12 @@ def _lookup(df: DataFrame, model: CategoricalNB, name: str, value: Column, out:
 
 
 def with_class_scores(df: DataFrame, model: CategoricalNB, features: Mapping[str, Column],
-                      out: str = "log_scores") -> DataFrame:
-    """Add ``log_scores``: ARRAY<DOUBLE> of one log score per class, in class order."""
+                      out: str = "log_scores", where: Column | None = None) -> DataFrame:
+    """Add ``log_scores``: ARRAY<DOUBLE> of one log score per class, in class order.
+
+    With ``where``, scores are computed only for rows where it holds (NULL
+    elsewhere), so one pass can carry rows that need no prediction.
+    """
     scored = df
     names = list(features)
     for name in names:
@@ -154,22 +158,40 @@ def with_class_scores(df: DataFrame, model: CategoricalNB, features: Mapping[str
             total = total + F.log((n + alpha) / alpha)
         return total
 
-    return (scored.withColumn(out, F.transform(base, add_terms))
-                  .drop(*[f"_c_{name}" for name in names]))
+    scores = F.transform(base, add_terms)
+    if where is not None:
+        scores = F.when(where, scores)
+    return scored.withColumn(out, scores).drop(*[f"_c_{name}" for name in names])
+
+
+def best_position(scores: Column) -> Column:
+    """1-based position of the best score, in one pass over the array (0 when empty or NULL).
+
+    Scores equal to ``TIE_DECIMALS`` places tie; the earlier (smaller) class wins.
+    """
+    def step(acc: Column, s: Column) -> Column:
+        r = F.round(s, TIE_DECIMALS)
+        i = acc["i"] + F.lit(1)
+        better = acc["s"].isNull() | (r > acc["s"])
+        return F.struct(F.when(better, r).otherwise(acc["s"]).alias("s"), i.alias("i"),
+                        F.when(better, i).otherwise(acc["b"]).alias("b"))
+
+    start = F.struct(F.lit(None).cast("double").alias("s"), F.lit(0).alias("i"),
+                     F.lit(0).alias("b"))
+    return F.coalesce(F.aggregate(scores, start, step, lambda acc: acc["b"]), F.lit(0))
 
 
 def predicted_class(model: CategoricalNB, scores: Column) -> Column:
     """Best class; scores equal to ``TIE_DECIMALS`` places tie, won by the first (smallest) class."""
-    rounded = F.transform(scores, lambda s: F.round(s, TIE_DECIMALS))
-    pos = F.array_position(rounded, F.array_max(rounded))
+    pos = best_position(scores)
     classes = F.array(*[F.lit(c) for c in model.classes])
-    return F.when(pos > 0, F.element_at(classes, pos.cast("int")))
+    return F.when(pos > 0, F.element_at(classes, pos))
 
 
 def predict(df: DataFrame, model: CategoricalNB, features: Mapping[str, Column],
-            out: str = "predicted") -> DataFrame:
-    """Add the predicted class of every row."""
-    scored = with_class_scores(df, model, features, "_scores")
+            out: str = "predicted", where: Column | None = None) -> DataFrame:
+    """Add the predicted class of every row (of the rows where ``where`` holds, NULL elsewhere)."""
+    scored = with_class_scores(df, model, features, "_scores", where)
     return scored.withColumn(out, predicted_class(model, F.col("_scores"))).drop("_scores")
 
 

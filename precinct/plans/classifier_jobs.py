@@ -198,17 +198,16 @@ def categorical_predictions(rows: DataFrame, top_up: float = 0.0, seed: int = SE
 
     ``rows`` come from :func:`precinct.operators.features.classifier_rows`.
     Returns ``(incident_id, split, actual, predicted, incident_date)`` for every
-    row; ``predicted`` is NULL on training rows.
+    row; ``predicted`` is NULL on training rows. Fitting scans the training
+    rows once; the output is one more pass over all rows, scoring only the
+    test rows.
     """
     if top_up > 0:
         rows = feat.top_up_training(rows, top_up, seed, value_cols=ROW_VALUES)
-    train = rows.filter(F.col("split") == feat.TRAIN)
-    model = nb.fit_categorical_nb(train, nb_features())
-    test = nb.predict(rows.filter(F.col("split") == feat.TEST), model, nb_features())
-    train_rows = train.withColumn("predicted", F.lit(None).cast("string"))
-    both = train_rows.unionByName(test)
-    return both.select("incident_id", "split", F.col("category").alias("actual"), "predicted",
-                       "incident_date")
+    model = nb.fit_categorical_nb(rows.filter(F.col("split") == feat.TRAIN), nb_features())
+    scored = nb.predict(rows, model, nb_features(), where=F.col("split") == feat.TEST)
+    return scored.select("incident_id", "split", F.col("category").alias("actual"), "predicted",
+                         "incident_date")
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +343,8 @@ def fit_multinomial_nb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multinomial_predictions(rows: DataFrame) -> DataFrame:
     """Fit on the odd-week rows, predict the even-week rows: ``(incident_id, split, actual, predicted)``."""
-    hashed = mn.hash_features(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    hashed = (mn.hash_features(rows).select("incident_id", "category", "split", "features")
+              .persist(StorageLevel.MEMORY_AND_DISK))
     labels = mn.index_labels(hashed)
     train = hashed.filter(F.col("split") == feat.TRAIN)
     fitted = mn.fit_multinomial_nb(train, labels)

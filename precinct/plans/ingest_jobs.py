@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from precinct.session import scratch_path
@@ -77,11 +77,17 @@ def incident_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     lines = read_lines(spark, data_dir)
     target = (output_dir or scratch_path(spark, "incident-ingest")).rstrip("/")
-    typed = csv_lines.typed_incidents(csv_lines.parse_incident_lines(lines))
+    # Line counts are gathered while the typed table is written (no extra scan).
+    seen = Observation("export lines")
+    classified = csv_lines.classify_lines(lines).observe(
+        seen, F.count(F.lit(1)).alias("read"),
+        F.count_if(F.col("status") == "data").alias("loaded"),
+        F.count_if(F.col("status") == "malformed").alias("quarantined"))
+    data = classified.filter(F.col("status") == "data").drop("status")
+    typed = csv_lines.typed_incidents(csv_lines.parse_data_lines(data))
     typed.write.mode("overwrite").parquet(f"{target}/incidents")
     csv_lines.quarantined(lines).write.mode("overwrite").parquet(f"{target}/quarantine")
-    counts = csv_lines.classify_lines(lines).groupBy("status").count().collect()
-    log.info("export lines by status: %s", {r["status"]: r["count"] for r in counts})
+    log.info("export lines: %s", seen.get)
     return spark.read.parquet(f"{target}/incidents")
 
 

@@ -72,6 +72,11 @@ def parse_incident_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     district, x, y)``; header copies, empty and malformed lines give no row.
     """
     data = classify_lines(lines, header).filter(F.col("status") == "data")
+    return parse_data_lines(data)
+
+
+def parse_data_lines(data: DataFrame) -> DataFrame:
+    """Fields of lines already classified as data by :func:`classify_lines`."""
     fields = data.select("file_name", "line_no", csv_fields("line").alias("_f"))
     f = [unquote(F.col("_f")[i]) for i in range(N_FIELDS)]
     return fields.select(

@@ -37,8 +37,8 @@ def ingest_lines(lines: DataFrame, out: str, checkpoint: str) -> None:
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         classified = csv_lines.classify_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        typed = csv_lines.typed_incidents(csv_lines.parse_incident_lines(
-            classified.filter(F.col("status") == "data").drop("status")))
+        typed = csv_lines.typed_incidents(csv_lines.parse_data_lines(
+            classified.filter(F.col("status") == "data")))
         write_batch(typed, batch_id, f"{out}/incidents")
         bad = classified.filter(F.col("status") == "malformed").select("file_name", "line_no", "line")
         write_batch(bad, batch_id, f"{out}/quarantine")

@@ -36,6 +36,7 @@ DIRTY = [
     "3,THEFT,\r",
     '4,"say ""hi""",Monday,12/29/2014,00:05,SOUTH,1e2,-0.5',
     '5,"unclosed,Monday,12/29/2014,00:05,SOUTH,1,2',
+    "6,THEFT,Monday,12/29/2014,00:05,SOUTH,1,2\r\r",
 ]
 
 
@@ -44,7 +45,8 @@ def test_dirty_lines(spark):
                                   "file_name string, line_no bigint, line string")
     rows = {r["line_no"]: r for r in
             csv_lines.typed_incidents(csv_lines.parse_incident_lines(lines)).collect()}
-    assert sorted(rows) == [2, 4, 7]
+    assert sorted(rows) == [2, 4, 7, 9]
+    assert rows[9]["lat"] is None  # only one final carriage return is removed
     assert rows[2]["category"] == "FRAUD, CARD" and rows[2]["hour"] == 7
     assert str(rows[2]["incident_date"]) == "2015-01-02"
     assert rows[4]["incident_date"] is None and rows[4]["hour"] is None and rows[4]["lon"] is None
@@ -52,7 +54,23 @@ def test_dirty_lines(spark):
     bad = sorted(r["line_no"] for r in csv_lines.quarantined(lines).collect())
     assert bad == [6, 8]
     kept = csv_lines.drop_header_rows(lines).collect()
-    assert len(kept) == len(DIRTY) - 2 and all(not r["line"].endswith("\r") for r in kept)
+    assert len(kept) == len(DIRTY) - 2
+    for r in kept:
+        original = DIRTY[r["line_no"] - 1]
+        assert r["line"] == (original[:-1] if original.endswith("\r") else original)
+
+
+def test_ingest_job_strips_one_carriage_return(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from precinct.schemas import INCIDENT_LINES
+
+    folder = tmp_path / "data"
+    lines = spark.createDataFrame([("f.csv", i + 1, t) for i, t in enumerate(DIRTY)], INCIDENT_LINES)
+    lines.write.parquet(str(folder / "incident_lines.parquet"))
+    out = ij.incident_csv_ingest(spark, str(folder), output_dir=str(tmp_path / "out"))
+    row = out.filter(F.col("line_no") == 9).first()
+    assert row["lon"] == 1.0 and row["lat"] is None
+    assert out.count() == 4
 
 
 def test_read_export_lines_numbers_lines(spark, tmp_path):
