@@ -116,11 +116,13 @@ def fit_categorical_nb(train: DataFrame, features: Mapping[str, Column],
                            .groupBy("value")
                            .agg(F.map_from_entries(F.collect_list(
                                F.struct(F.col("_i"), F.col("n")))).alias("_m")))
-        table = per_value.select(
-            "value",
-            F.transform(F.sequence(F.lit(1), F.lit(max(len(classes), 1))),
-                        lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0)).cast("bigint"))
-             .alias("counts")).persist(StorageLevel.MEMORY_AND_DISK)
+        counts_per_class = F.transform(
+            F.sequence(F.lit(1), F.lit(max(len(classes), 1))),
+            lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0)).cast("bigint"))
+        table = (per_value.select("value", counts_per_class.alias("counts"))
+                 .withColumn("terms", F.transform(
+                     "counts", lambda n: F.log((n + F.lit(alpha)) / F.lit(alpha))))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
         sizes[name] = table.count()
         tables[name] = table
     total = sum(class_counts)
@@ -129,7 +131,7 @@ def fit_categorical_nb(train: DataFrame, features: Mapping[str, Column],
 
 
 def _lookup(df: DataFrame, model: CategoricalNB, name: str, value: Column, out: str) -> DataFrame:
-    table = model.tables[name].select(F.col("value").alias(f"_v_{name}"), F.col("counts").alias(out))
+    table = model.tables[name].select(F.col("value").alias(f"_v_{name}"), F.col("terms").alias(out))
     if model.table_rows[name] <= BROADCAST_ROWS:
         table = F.broadcast(table)
     return (df.withColumn(f"_k_{name}", value.cast("string"))
@@ -138,25 +140,27 @@ def _lookup(df: DataFrame, model: CategoricalNB, name: str, value: Column, out:
 
 
 def with_class_scores(df: DataFrame, model: CategoricalNB, features: Mapping[str, Column],
-                      out: str = "log_scores", where: Column | None = None) -> DataFrame:
+                      out: str = "log_scores", where: Column | None = None,
+                      decimals: int | None = None) -> DataFrame:
     """Add ``log_scores``: ARRAY<DOUBLE> of one log score per class, in class order.
 
-    With ``where``, scores are computed only for rows where it holds (NULL
-    elsewhere), so one pass can carry rows that need no prediction.
+    Each feature's lookup carries ``ln(1 + n(c, f, x) / alpha)`` per class
+    (NULL for values never seen in training, which add nothing), so a row's
+    score for a class is a sum of five numbers. With ``where``, scores are
+    computed only for rows where it holds (NULL elsewhere); ``decimals``
+    rounds them.
     """
     scored = df
     names = list(features)
     for name in names:
         scored = _lookup(scored, model, name, features[name], f"_c_{name}")
     base = F.array(*[F.lit(float(b)) for b in model.base()])
-    alpha = F.lit(float(model.alpha))
 
     def add_terms(b: Column, i: Column) -> Column:
         total = b
         for name in names:
-            n = F.coalesce(F.get(F.col(f"_c_{name}"), i), F.lit(0))
-            total = total + F.log((n + alpha) / alpha)
-        return total
+            total = total + F.coalesce(F.get(F.col(f"_c_{name}"), i), F.lit(0.0))
+        return F.round(total, decimals) if decimals is not None else total
 
     scores = F.transform(base, add_terms)
     if where is not None:
@@ -164,35 +168,44 @@ def with_class_scores(df: DataFrame, model: CategoricalNB, features: Mapping[str
     return scored.withColumn(out, scores).drop(*[f"_c_{name}" for name in names])
 
 
-def best_position(scores: Column) -> Column:
-    """1-based position of the best score, in one pass over the array (0 when empty or NULL).
-
-    Scores equal to ``TIE_DECIMALS`` places tie; the earlier (smaller) class wins.
-    """
-    def step(acc: Column, s: Column) -> Column:
-        r = F.round(s, TIE_DECIMALS)
-        i = acc["i"] + F.lit(1)
-        better = acc["s"].isNull() | (r > acc["s"])
-        return F.struct(F.when(better, r).otherwise(acc["s"]).alias("s"), i.alias("i"),
-                        F.when(better, i).otherwise(acc["b"]).alias("b"))
-
-    start = F.struct(F.lit(None).cast("double").alias("s"), F.lit(0).alias("i"),
-                     F.lit(0).alias("b"))
-    return F.coalesce(F.aggregate(scores, start, step, lambda acc: acc["b"]), F.lit(0))
-
-
-def predicted_class(model: CategoricalNB, scores: Column) -> Column:
-    """Best class; scores equal to ``TIE_DECIMALS`` places tie, won by the first (smallest) class."""
-    pos = best_position(scores)
+def predicted_class(model: CategoricalNB, rounded_scores: Column) -> Column:
+    """Best class from scores already rounded to ``TIE_DECIMALS``; ties go to the first class."""
+    pos = F.array_position(rounded_scores, F.array_max(rounded_scores))
     classes = F.array(*[F.lit(c) for c in model.classes])
-    return F.when(pos > 0, F.element_at(classes, pos))
+    return F.when(pos > 0, F.element_at(classes, pos.cast("int")))
 
 
 def predict(df: DataFrame, model: CategoricalNB, features: Mapping[str, Column],
             out: str = "predicted", where: Column | None = None) -> DataFrame:
-    """Add the predicted class of every row (of the rows where ``where`` holds, NULL elsewhere)."""
-    scored = with_class_scores(df, model, features, "_scores", where)
-    return scored.withColumn(out, predicted_class(model, F.col("_scores"))).drop("_scores")
+    """Add the predicted class of every row (of the rows where ``where`` holds, NULL elsewhere).
+
+    A prediction depends only on the row's feature values, and the distinct
+    value combinations are bounded by the feature domains (weekdays x months
+    x hours x areas) however many rows there are. So each distinct
+    combination is scored once, and the predictions are joined back to the
+    rows: as a broadcast when their exact count is under ``BROADCAST_ROWS``,
+    otherwise as a shuffle join. Scores equal to ``TIE_DECIMALS`` places tie
+    and the smaller category wins.
+    """
+    names = list(features)
+    keys = [f"_f_{n}" for n in names]
+    keyed = df.withColumns({k: features[n].cast("string") for k, n in zip(keys, names)})
+    wanted = keyed.filter(where) if where is not None else keyed
+    combos = wanted.select(*keys).distinct()
+    scored = with_class_scores(combos, model, {n: F.col(k) for k, n in zip(keys, names)},
+                               "_scores", None, TIE_DECIMALS)
+    preds = (scored.select(*[F.col(k).alias(f"_p{k}") for k in keys],
+                           predicted_class(model, F.col("_scores")).alias("_pred"))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+    if preds.count() <= BROADCAST_ROWS:
+        preds = F.broadcast(preds)
+    cond = None
+    for k in keys:
+        c = keyed[k].eqNullSafe(preds[f"_p{k}"])
+        cond = c if cond is None else cond & c
+    joined = keyed.join(preds, cond, "left")
+    pred = F.col("_pred") if where is None else F.when(where, F.col("_pred"))
+    return joined.withColumn(out, pred).drop(*keys, *[f"_p{k}" for k in keys], "_pred")
 
 
 def class_scores_long(df: DataFrame, model: CategoricalNB, features: Mapping[str, Column],
