@@ -57,10 +57,6 @@ def _nearest_block(lat: np.ndarray, lon: np.ndarray, ids, clat, clon):
     return best, d2
 
 
-def squared_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    dlat = lat1 - lat2
-    dlon = lon1 - lon2
-    return dlat * dlat + dlon * dlon
 
 
 def nearest(lat: Column | str, lon: Column | str, centroids: Centroids) -> Column:

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, StringIndexer, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +84,3 @@ def model_table(spark: SparkSession, fitted: MultinomialNB) -> DataFrame:
     return spark.createDataFrame(
         rows, "category string, label double, log_prior double, log_likelihoods array<double>")
 
-
-def features_as_arrays(df: DataFrame) -> DataFrame:
-    """Replace the ``features`` vector with its dense array, for plain-type output."""
-    return df.withColumn("features", vector_to_array("features"))

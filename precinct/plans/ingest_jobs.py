@@ -103,10 +103,3 @@ SELECT file_name, line_no, id AS incident_id, category, day_of_week,
 FROM p
 """
 
-
-def ingest_counts(lines: DataFrame) -> DataFrame:
-    """Lines read, loaded and quarantined, as one row."""
-    c = csv_lines.classify_lines(lines)
-    return c.agg(F.count(F.lit(1)).alias("read"),
-                 F.count_if(F.col("status") == "data").alias("loaded"),
-                 F.count_if(F.col("status") == "malformed").alias("quarantined"))

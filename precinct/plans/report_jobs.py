@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from precinct.functions.parsing import WEEKDAYS, date_of, hour_of, occurred_at, usable_point
 from precinct.operators import sketches
 from precinct.operators.versions import OFFENCE_KEY, latest_versions
-from precinct.plans.sql_parts import DATE, HOUR, MINUTES, USABLE_POINT
+from precinct.plans.sql_parts import DATE, HOUR, MINUTES
 from precinct.session import scratch_path
 from precinct.sources.tables import read_clustered, read_incidents
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from precinct.operators import features as feat, multinomial as mn
+from precinct.operators import multinomial as mn
 from precinct.plans import classifier_jobs as cj
 from tests.conftest import assert_same_rows
 
