@@ -8,7 +8,7 @@ latest ``reported_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 OFFENCE_KEY = ("incident_id", "offence_no")
@@ -17,10 +17,12 @@ OFFENCE_KEY = ("incident_id", "offence_no")
 def latest_versions(rows: DataFrame, key=OFFENCE_KEY, order: str = "reported_at") -> DataFrame:
     """One row per key: its latest version, all columns unchanged.
 
-    One shuffle by key, then a sort within each key's partition. Keys are
-    offences, each with a handful of versions, so no key is hot. Re-running
-    on the output changes nothing.
+    An aggregation keeps, per key, the row with the greatest ``order``. Each
+    map task first reduces its own rows of a key to one, so even a key with a
+    huge number of versions sends one row per task through the shuffle.
+    Re-running on the output changes nothing.
     """
-    w = Window.partitionBy(*key).orderBy(F.col(order).desc())
-    return (rows.withColumn("_rn", F.row_number().over(w))
-                .filter(F.col("_rn") == 1).drop("_rn"))
+    cols = rows.columns
+    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order))
+    return rows.groupBy(*key).agg(latest.alias("_row")).select(
+        *[F.col("_row")[c].alias(c) for c in cols])

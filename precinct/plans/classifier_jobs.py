@@ -9,6 +9,8 @@ joins the test rows to the small per-feature tables without shuffling them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,11 @@ from precinct.operators import evaluation, features as feat, multinomial as mn,
 from precinct.plans.sql_parts import DATE, HOUR
 from precinct.schemas import CLUSTERED_INCIDENTS
 from precinct.sources.tables import read_clustered
+from precinct.session import scratch_path
 from precinct.sources.writers import write_headerless_csv
 
+log = logging.getLogger(__name__)
+
 ROW_VALUES = [f.name for f in CLUSTERED_INCIDENTS.fields]
 SEED = 2300
 
@@ -288,21 +293,26 @@ def categorical_nb_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The full categorical classifier job: split with top-up, fit, predict, measure.
 
     Writes the test rows' ``actual,predicted`` pairs as headerless CSV to
-    ``output_dir`` when given, and logs the accuracy. Returns one row per used
-    row: ``(incident_id, split, actual, predicted)``.
+    ``output_dir`` (or a fresh folder under the checkpoint folder) and logs
+    the accuracy. Returns one row per used row: ``(incident_id, split,
+    actual, predicted)``, kept in memory for the caller.
     """
     preds = categorical_predictions(classifier_input(spark, data_dir), top_up, seed)
-    preds = preds.select("incident_id", "split", "actual", "predicted")
-    if output_dir is None:
-        return preds
-    preds = preds.persist(StorageLevel.MEMORY_AND_DISK)
+    preds = preds.select("incident_id", "split", "actual", "predicted").persist(
+        StorageLevel.MEMORY_AND_DISK)
     test = preds.filter(F.col("split") == feat.TEST)
-    write_headerless_csv(test.select("actual", "predicted"), output_dir)
-    acc = evaluation.accuracy(test).first()
-    spark.sparkContext.setJobDescription(f"categorical NB accuracy {acc['accuracy_pct']}")
+    write_headerless_csv(test.select("actual", "predicted"),
+                         output_dir or scratch_path(spark, "nb-predictions"))
+    _report_accuracy("categorical Naive Bayes", test)
     return preds
 
 
+def _report_accuracy(model: str, test: DataFrame) -> None:
+    acc = evaluation.accuracy(test).first()
+    log.info("%s accuracy: %s%% (%s of %s test rows)", model, acc["accuracy_pct"],
+             acc["correct"], acc["total"])
+
+
 # -- multinomial Naive Bayes on hashed tokens ------------------------------------------------
 
 
@@ -355,8 +365,13 @@ def multinomial_predictions(rows: DataFrame) -> DataFrame:
 
 
 def multinomial_nb_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and test the hashed multinomial model on the week-parity split (no top-up)."""
-    preds = multinomial_predictions(classifier_input(spark, data_dir))
+    """Train and test the hashed multinomial model on the week-parity split (no top-up).
+
+    Logs the accuracy on the test rows and returns one row per used row.
+    """
+    preds = multinomial_predictions(classifier_input(spark, data_dir)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    _report_accuracy("multinomial Naive Bayes", preds.filter(F.col("split") == feat.TEST))
     return preds
 
 

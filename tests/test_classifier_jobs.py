@@ -51,3 +51,15 @@ def test_top_up_keeps_odd_weeks_in_training(spark, sf):
     even = [r for r in out if r["iso_week"] % 2 == 0]
     share = sum(r["split"] == "train" for r in even) / len(even)
     assert abs(share - 0.4) <= 3 * math.sqrt(0.24 / len(even))
+
+
+def test_categorical_job_writes_predictions(spark, sf, tmp_path):
+    out = str(tmp_path / "preds")
+    rows = cj.categorical_nb_job(spark, sf, output_dir=out)
+    test = rows.filter("split = 'test'")
+    written = spark.read.schema("actual string, predicted string").csv(out)
+    assert written.count() == test.count() > 0
+    assert rows.filter("split = 'train' AND predicted IS NOT NULL").count() == 0
+    even = cj.week_parity_split(spark, sf).filter("split = 'test'").count()
+    n = rows.filter("split = 'test'").count()
+    assert n < even
