@@ -267,6 +267,22 @@ MIN_ROWS_PER_PARTITION = 20_000
 MAX_ROWS_PER_PARTITION = 1_000_000
 
 
+def fit_kmeans_library(points_w: DataFrame, k: int, seed: int = 2300,
+                       max_iter: int = 30) -> Centroids:
+    """Spark ML's k-means (k-means|| seeding) on weighted points; centres numbered from 1.
+
+    Its fits are distributed aggregations too, but it takes no starting
+    centroids, so it serves comparisons (elbow curves) rather than the
+    reproducible area fits above.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    vectors = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points_w)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, weightCol="w").fit(vectors)
+    return [(i + 1, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
+
+
 def persist_points(points_w: DataFrame) -> DataFrame:
     """Keep weighted points for the passes, in partitions sized to the point count.
 

@@ -351,8 +351,14 @@ def fit_multinomial_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     return mn.model_table(spark, fitted)
 
 
-def multinomial_predictions(rows: DataFrame) -> DataFrame:
-    """Fit on the odd-week rows, predict the even-week rows: ``(incident_id, split, actual, predicted)``."""
+def multinomial_predictions(rows: DataFrame, top_up: float = 0.0, seed: int = SEED) -> DataFrame:
+    """Fit on the training rows, predict the test rows: ``(incident_id, split, actual, predicted)``.
+
+    Odd weeks train and even weeks test; ``top_up`` moves a seeded share of
+    even-week rows into training, as the categorical job does.
+    """
+    if top_up > 0:
+        rows = feat.top_up_training(rows, top_up, seed, value_cols=ROW_VALUES)
     hashed = (mn.hash_features(rows).select("incident_id", "category", "split", "features")
               .persist(StorageLevel.MEMORY_AND_DISK))
     labels = mn.index_labels(hashed)
@@ -375,11 +381,11 @@ def multinomial_nb_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds
 
 
-def compare_nb_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of the categorical and the multinomial model on the same split, without top-up."""
+def compare_nb_models(spark: SparkSession, data_dir: str, top_up: float = 0.0) -> DataFrame:
+    """Accuracy of the categorical and the multinomial model on the same split (no top-up by default)."""
     rows = classifier_input(spark, data_dir)
-    cat = categorical_predictions(rows).filter(F.col("split") == feat.TEST)
-    mul = multinomial_predictions(rows).filter(F.col("split") == feat.TEST)
+    cat = categorical_predictions(rows, top_up).filter(F.col("split") == feat.TEST)
+    mul = multinomial_predictions(rows, top_up).filter(F.col("split") == feat.TEST)
     a = evaluation.accuracy(cat).withColumn("model", F.lit("categorical"))
     b = evaluation.accuracy(mul).withColumn("model", F.lit("multinomial"))
     return a.unionByName(b).select("model", "correct", "total", "accuracy_pct")

@@ -379,15 +379,8 @@ def elbow_curve_library(spark: SparkSession, data_dir: str, ks=ELBOW_KS, seed: i
     locations cost one row. Distortion is the mean plain distance to the
     nearest fitted centre over all points, measured for every k in one pass.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
     points_w = _weighted(spark, data_dir)
-    vectors = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points_w)
-    fits = {}
-    for k in ks:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, weightCol="w").fit(vectors)
-        fits[k] = [(i + 1, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
+    fits = {k: km.fit_kmeans_library(points_w, k, seed, max_iter) for k in ks}
     dist = km.mean_distances(points_w, fits)
     points_w.unpersist()
     return spark.createDataFrame([(k, dist[k]) for k in ks], "k INT, distortion DOUBLE")

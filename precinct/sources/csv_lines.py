@@ -97,3 +97,14 @@ def quarantined(lines: DataFrame, header: str = HEADER) -> DataFrame:
     """Lines set aside because they are not 8 well-formed CSV fields, with file and line number."""
     return (classify_lines(lines, header).filter(F.col("status") == "malformed")
             .select("file_name", "line_no", "line"))
+
+
+def read_points_csv(spark: SparkSession, path: str | list[str], lat: str = "Y",
+                    lon: str = "X") -> DataFrame:
+    """Coordinates from CSV files with a header, by column name, as ``(lat, lon)``.
+
+    Every other column is ignored; values that are not finite decimals
+    become NULL.
+    """
+    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    return raw.select(finite_double(F.col(lat)).alias("lat"), finite_double(F.col(lon)).alias("lon"))

@@ -84,3 +84,10 @@ def test_read_export_lines_numbers_lines(spark, tmp_path):
         by_file.setdefault(r["file_name"].rsplit("/", 1)[-1], {})[r["line_no"]] = r["line"]
     assert by_file["a.csv"] == {i + 1: t for i, t in enumerate(DIRTY)}
     assert by_file["b.csv"] == {1: "x,y\r", 2: "last"}
+
+
+def test_read_points_csv_by_header(spark, tmp_path):
+    (tmp_path / "p.csv").write_text("Id,X,Y,Note\n1,-122.4,37.7,a\n2,,37.8,b\n3,nan,x,c\n")
+    rows = sorted(csv_lines.read_points_csv(spark, str(tmp_path / "p.csv")).collect(),
+                  key=lambda r: (r["lat"] is None, r["lat"] or 0))
+    assert [tuple(r) for r in rows] == [(37.7, -122.4), (37.8, None), (None, None)]

@@ -53,3 +53,9 @@ def test_compare_models(spark, sf):
     assert rows["categorical"]["total"] == rows["multinomial"]["total"]
     acc = cj.categorical_nb_accuracy(spark, sf).first()
     assert rows["categorical"]["correct"] == acc["correct"]
+
+
+def test_compare_with_same_top_up(spark, sf):
+    rows = {r["model"]: r for r in cj.compare_nb_models(spark, sf, top_up=0.4).collect()}
+    base = {r["model"]: r for r in cj.compare_nb_models(spark, sf).collect()}
+    assert rows["categorical"]["total"] == rows["multinomial"]["total"] < base["categorical"]["total"]
