@@ -15,10 +15,14 @@ from pyspark.sql import SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins and
 # partition counts from runtime sizes, and splits skewed join partitions.
+# Streaming state (one entry per offence for revision-aware counts) grows
+# with the data, so it lives in RocksDB on local disk, not on the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",

@@ -20,28 +20,40 @@ from precinct.functions.parsing import (
 # The header line of incident exports, as the export tool writes it.
 HEADER = "Id,Category,DayOfWeek,Date,Time,District,X,Y"
 N_FIELDS = 8
+# The per-split line counts are broadcast when there can be at most this many
+# splits; beyond it they are joined to the lines by a shuffle join.
+BROADCAST_SPLITS = 100_000
 
 
-def read_export_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_export_lines(spark: SparkSession, paths: str | list[str],
+                      broadcast_splits: int = BROADCAST_SPLITS) -> DataFrame:
     """Read export files as ``(file_name, line_no, line)``, one row per text line.
 
     Lines split on newline only, so a carriage return before it stays on the
     line. Large files are read in parallel splits: each split's rows keep
     file order, and a line's number is its position in its split plus the
     lines of all earlier splits of the same file (a running sum over the
-    per-split counts, which are few). Row ids are positional, so the two
-    reads of the files (counts and lines) agree without caching the text.
+    per-split counts). Row ids are positional, so the two reads of the files
+    (counts and lines) agree without caching the text.
+
+    The per-split table has one row per (file, split). Every file adds at
+    most one split beyond those that fill the scan's partitions, so files
+    plus partitions bounds it before any data is read; it is broadcast only
+    under ``broadcast_splits`` and shuffle-joined otherwise.
     """
-    raw = (spark.read.option("lineSep", "\n").text(paths)
-           .select(F.col("_metadata.file_path").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
+    text = spark.read.option("lineSep", "\n").text(paths)
+    raw = text.select(F.col("_metadata.file_path").alias("file_name"),
+                      F.col("_metadata.file_block_start").alias("_block"),
+                      F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    most_splits = len(text.inputFiles()) + text.rdd.getNumPartitions()
     blocks = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"),
                                                      F.min("_id").alias("_first"))
     before = F.sum("_n").over(Window.partitionBy("file_name").orderBy("_block")
                               .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.withColumn("_before", F.coalesce(before, F.lit(0)))
-    out = raw.join(F.broadcast(blocks), ["file_name", "_block"])
+    if most_splits <= broadcast_splits:
+        blocks = F.broadcast(blocks)
+    out = raw.join(blocks, ["file_name", "_block"])
     return out.select("file_name",
                       (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
                       "line")

@@ -86,6 +86,21 @@ def test_read_export_lines_numbers_lines(spark, tmp_path):
     assert by_file["b.csv"] == {1: "x,y\r", 2: "last"}
 
 
+@pytest.mark.parametrize("broadcast_splits", [100_000, 0])
+def test_read_export_lines_numbers_lines_across_splits(spark, tmp_path, broadcast_splits):
+    body = "".join(f"{i},line {i}\n" for i in range(1, 3001))
+    (tmp_path / "big.csv").write_text(body)
+    (tmp_path / "small.csv").write_text("a\nb\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = csv_lines.read_export_lines(spark, str(tmp_path), broadcast_splits=broadcast_splits)
+        got = {(r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in df.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {("big.csv", i, f"{i},line {i}") for i in range(1, 3001)} | {("small.csv", 1, "a"), ("small.csv", 2, "b")}
+    assert got == want
+
+
 def test_read_points_csv_by_header(spark, tmp_path):
     (tmp_path / "p.csv").write_text("Id,X,Y,Note\n1,-122.4,37.7,a\n2,,37.8,b\n3,nan,x,c\n")
     rows = sorted(csv_lines.read_points_csv(spark, str(tmp_path / "p.csv")).collect(),
