@@ -92,6 +92,8 @@ class KMeansResult:
     passes: int
     sizes: dict[int, int]
     trace: list[PassStats] = field(default_factory=list)
+    # Final cluster number -> number of the starting centroid it descends from.
+    origins: dict[int, int] = field(default_factory=dict)
 
 
 def _pass_aggregate(points_w: DataFrame, centroids: Centroids,
@@ -142,6 +144,7 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int, *,
     them (no point moves in them), which leaves every result unchanged.
     """
     current = list(start)
+    origins = {c: c for c, _, _ in current}
     previous = None
     trace: list[PassStats] = []
     sizes: dict[int, int] = {}
@@ -151,6 +154,7 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int, *,
     for p in range(first_pass, last + 1):
         rows = _pass_aggregate(points_w, current, previous if need_moves else None)
         new, renumber, sizes_p = _advance(rows)
+        origins = {renumber[c]: origins[c] for c in renumber}
         points = sum(int(r["n"]) for r in rows)
         sse = float(sum(r["sse"] or 0.0 for r in rows))
         sd = float(sum(r["sd"] or 0.0 for r in rows))
@@ -183,7 +187,7 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int, *,
             on_pass(p, current)
         if not current:
             break
-    return KMeansResult(current, passes_run, sizes, trace)
+    return KMeansResult(current, passes_run, sizes, trace, origins)
 
 
 def nearest_sizes(points_w: DataFrame, centroids: Centroids) -> dict[int, int]:

@@ -307,6 +307,37 @@ def categorical_nb_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     return preds
 
 
+TOP_UP_SHARES = (0.0, 0.2, 0.4, 0.6)
+
+
+def nb_top_up_sweep(spark: SparkSession, data_dir: str, shares=TOP_UP_SHARES,
+                    seed: int = SEED) -> DataFrame:
+    """Categorical Naive Bayes accuracy for several top-up shares on the same seeded draws.
+
+    Each share moves that fraction of even-week rows into training (the
+    draws are fixed by the rows' values, so a larger share keeps every row a
+    smaller one moved); the rest of the even-week rows are the test set.
+    Shows how much a little same-period training data helps the model.
+    Returns ``(top_up, train_rows, correct, total, accuracy_pct)``; the
+    classifier rows are derived once and kept for all shares.
+    """
+    rows = classifier_input(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = []
+    for share in shares:
+        preds = categorical_predictions(rows, share, seed)
+        counts = preds.agg(
+            F.count_if(F.col("split") == feat.TRAIN).alias("train_rows"),
+            F.count_if((F.col("split") == feat.TEST) & (F.col("actual") == F.col("predicted")))
+            .alias("correct"),
+            F.count_if(F.col("split") == feat.TEST).alias("total"))
+        parts.append(counts.withColumn("top_up", F.lit(float(share))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    pct = F.try_divide(F.col("correct") * F.lit(100.0), F.col("total").cast("double"))
+    return out.select("top_up", "train_rows", "correct", "total", pct.alias("accuracy_pct"))
+
+
 def _report_accuracy(model: str, test: DataFrame) -> None:
     acc = evaluation.accuracy(test).first()
     log.info("%s accuracy: %s%% (%s of %s test rows)", model, acc["accuracy_pct"],

@@ -254,6 +254,37 @@ def kmeans_convergence_trace(spark: SparkSession, data_dir: str, passes: int = 3
         rows, "pass INT, clusters INT, sse DOUBLE, distortion DOUBLE, moved BIGINT")
 
 
+def area_centroid_drift(spark: SparkSession, data_dir: str, passes: int = 30) -> DataFrame:
+    """How far each saved area centroid moves when refitted on the current incidents.
+
+    Runs ``passes`` k-means passes from the saved centroids over the current
+    usable points (the same fit as :func:`kmeans_resume_job`) and follows
+    each saved area to the centroid it became. Returns one row per saved
+    area: ``(area, saved_lat, saved_lon, lat, lon, n, drift)`` where ``drift``
+    is the distance in degrees between the two positions and ``n`` the points
+    nearest the refitted centroid. An area that lost all its points has NULL
+    position and drift and ``n`` = 0. Large drifts say the saved areas no
+    longer describe where incidents happen and the areas should be refitted.
+    """
+    points_w = _weighted(spark, data_dir)
+    saved = km.collect_centroids(read_centroids(spark, data_dir))
+    fit = km.lloyd(points_w, saved, passes)
+    sizes = km.nearest_sizes(points_w, fit.centroids)
+    points_w.unpersist()
+    final_of = {origin: c for c, origin in fit.origins.items()}
+    position = {c: (a, o) for c, a, o in fit.centroids}
+    rows = []
+    for area, lat, lon in saved:
+        c = final_of.get(area)
+        new_lat, new_lon = position[c] if c is not None else (None, None)
+        drift = (None if c is None else
+                 float(((new_lat - lat) ** 2 + (new_lon - lon) ** 2) ** 0.5))
+        rows.append((area, lat, lon, new_lat, new_lon,
+                     0 if c is None else int(sizes.get(c, 0)), drift))
+    return spark.createDataFrame(rows, "area INT, saved_lat DOUBLE, saved_lon DOUBLE, lat DOUBLE, "
+                                       "lon DOUBLE, n BIGINT, drift DOUBLE")
+
+
 def elbow_curve(points_w: DataFrame, ks=ELBOW_KS, passes: int = 30, seed: int = SEED) -> list[tuple]:
     """``(k, distortion)`` for each k, all fits advanced together over the same points."""
     seeds = km.collect_centroids(km.seed_centroids(points_w, max(ks), seed))

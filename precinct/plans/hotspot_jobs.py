@@ -7,7 +7,7 @@ each job, a DuckDB statement states what it returns (used by the tests).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precinct.functions.parsing import date_of, hour_of
@@ -198,6 +198,39 @@ WHERE rank <= 10
 """
 
 
+def district_name() -> Column:
+    """Police district as one spelling: trimmed and upper case (exports carry variants)."""
+    return F.upper(F.trim(F.col("district")))
+
+
+def hotspot_report_by_district(spark: SparkSession, data_dir: str, category: str = "THEFT",
+                               n: int = 10) -> DataFrame:
+    """The ``n`` police districts where ``category`` is most likely, by the hotspot score.
+
+    Same smoothed score as the area and hour rankings (N all rows, C the
+    distinct categories); districts are compared after trimming and upper
+    casing, and rows without a district count in N only. Ties go to the
+    alphabetically smaller district.
+    """
+    df = read_clustered(spark, data_dir)
+    s = hotspots.score_values(df, category, {"district": district_name()})
+    ranked = hotspots.rank_within(s, [], "score", ["value"], n)
+    return ranked.select(F.col("rank").cast("int"), F.col("value").alias("district"), "score")
+
+
+HOTSPOT_REPORT_BY_DISTRICT_SQL = """
+WITH base AS (SELECT category, upper(trim(district)) AS district FROM clustered_incidents),
+tot AS (SELECT count(*) AS total, count(DISTINCT category) AS categories FROM base),
+cnt AS (SELECT district, count(*) AS n, count(*) FILTER (WHERE category = 'THEFT') AS n_c
+        FROM base WHERE district IS NOT NULL GROUP BY district)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, district) AS INTEGER) AS rank, district, score
+FROM (SELECT district,
+             CAST((n_c + 1) * n AS DOUBLE) / CAST((n + categories) * total AS DOUBLE) AS score
+      FROM cnt, tot)
+QUALIFY rank <= 10
+"""
+
+
 def hotspot_all_categories(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The hotspot report for every category at once."""
     df = read_clustered(spark, data_dir)

@@ -63,3 +63,16 @@ def test_categorical_job_writes_predictions(spark, sf, tmp_path):
     even = cj.week_parity_split(spark, sf).filter("split = 'test'").count()
     n = rows.filter("split = 'test'").count()
     assert n < even
+
+
+def test_top_up_sweep_agrees_with_the_classifier(spark, sf):
+    sweep = {r["top_up"]: r for r in cj.nb_top_up_sweep(spark, sf, shares=(0.0, 0.4)).collect()}
+    base = cj.categorical_nb_accuracy(spark, sf).first()
+    assert (sweep[0.0]["correct"], sweep[0.0]["total"]) == (base["correct"], base["total"])
+    job = cj.categorical_nb_job(spark, sf, output_dir=None)
+    test = job.filter("split = 'test'")
+    assert sweep[0.4]["total"] == test.count()
+    assert sweep[0.4]["correct"] == test.filter("actual = predicted").count()
+    assert sweep[0.4]["train_rows"] == job.filter("split = 'train'").count()
+    assert sweep[0.0]["train_rows"] + sweep[0.0]["total"] == sweep[0.4]["train_rows"] + sweep[0.4]["total"]
+    assert sweep[0.0]["train_rows"] < sweep[0.4]["train_rows"]

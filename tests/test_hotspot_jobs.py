@@ -21,6 +21,7 @@ CASES = [
     (hj.hotspot_report_job, hj.HOTSPOT_REPORT_JOB_SQL),
     (hj.hotspot_all_categories, hj.HOTSPOT_ALL_CATEGORIES_SQL),
     (hj.area_hour_hotspots, hj.AREA_HOUR_HOTSPOTS_SQL),
+    (hj.hotspot_report_by_district, hj.HOTSPOT_REPORT_BY_DISTRICT_SQL),
 ]
 
 
@@ -47,3 +48,20 @@ def test_report_from_csv_parts_matches(spark, duck, sf, tmp_path):
                for f in files)
     listed = ",".join(str(f) for f in files)
     assert_same_rows(hj.hotspot_report_from_parts(spark, listed), duck, hj.HOTSPOT_REPORT_JOB_SQL)
+
+
+def test_district_spellings_rank_as_one(spark, tmp_path):
+    from precinct.schemas import CLUSTERED_INCIDENTS
+
+    # Made-up rows: two spellings of one district, one row without a district.
+    rows = [
+        (1, "THEFT", "Monday", "01/05/2015", "10:00", "MISSION", -122.4, 37.7, 1),
+        (2, "THEFT", "Monday", "01/05/2015", "11:00", "mission ", -122.4, 37.7, 1),
+        (3, "ASSAULT", "Monday", "01/05/2015", "12:00", "CENTRAL", -122.4, 37.7, 2),
+        (4, "THEFT", "Monday", "01/05/2015", "13:00", None, -122.4, 37.7, 2),
+    ]
+    folder = tmp_path / "data"
+    spark.createDataFrame(rows, CLUSTERED_INCIDENTS).write.parquet(str(folder / "clustered_incidents.parquet"))
+    got = [tuple(r) for r in hj.hotspot_report_by_district(spark, str(folder)).collect()]
+    # N = 4 rows, C = 2 categories: MISSION (2 + 1) * 2 / ((2 + 2) * 4), CENTRAL 1 / ((1 + 2) * 4).
+    assert got == [(1, "MISSION", 6 / 16), (2, "CENTRAL", 1 / 12)]

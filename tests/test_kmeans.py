@@ -85,3 +85,61 @@ def test_library_elbow_curve(spark, sf):
     rows = cl.elbow_curve_library(spark, sf, ks=(10, 40)).orderBy("k").collect()
     assert [r["k"] for r in rows] == [10, 40]
     assert 0 <= rows[1]["distortion"] < rows[0]["distortion"]
+
+
+def _lloyd_numpy(points, start, passes):
+    """Plain Lloyd passes with NumPy: empty clusters dropped, the rest kept in order."""
+    import numpy as np
+
+    pts = np.array(points, dtype=float)
+    cents = [(c, a, o) for c, a, o in start]
+    origin = {c: c for c, _, _ in cents}
+    for _ in range(passes):
+        arr = np.array([[a, o] for _, a, o in cents])
+        d = ((pts[:, None, :] - arr[None, :, :]) ** 2).sum(axis=2)
+        best = d.argmin(axis=1)
+        new, new_origin = [], {}
+        for i, (c, _, _) in enumerate(cents):
+            members = pts[best == i]
+            if len(members):
+                new.append((len(new) + 1, *members.mean(axis=0)))
+                new_origin[len(new)] = origin[c]
+        cents, origin = new, new_origin
+    return cents, origin
+
+
+def test_centroid_drift_follows_each_saved_area(spark, tmp_path):
+    from precinct.schemas import AREA_CENTROIDS, INCIDENTS
+    import datetime
+
+    # Made-up incidents around two places; saved area 2 lies far from every point.
+    pts = [(37.70, -122.40), (37.71, -122.41), (37.72, -122.40),
+           (37.80, -122.50), (37.81, -122.49), (37.80, -122.51), (37.80, -122.50)]
+    when = datetime.datetime(2016, 1, 1)
+    rows = [(i, 1, "THEFT", "T", "Friday", "01/01/2016", "10:00", "C", "NONE", "A", lon, lat, when)
+            for i, (lat, lon) in enumerate(pts)]
+    rows.append((99, 1, "THEFT", "T", "Friday", "01/01/2016", "10:00", "C", "NONE", "A", None, None, when))
+    saved = [(1, 37.70, -122.40), (2, 10.0, 10.0), (3, 37.81, -122.50)]
+    folder = tmp_path / "data"
+    spark.createDataFrame(rows, INCIDENTS).write.parquet(str(folder / "incidents.parquet"))
+    spark.createDataFrame(saved, AREA_CENTROIDS).write.parquet(str(folder / "area_centroids.parquet"))
+    got = {r["area"]: r for r in cl.area_centroid_drift(spark, str(folder), passes=5).collect()}
+    cents, origin = _lloyd_numpy(pts, saved, 5)
+    assert got[2]["lat"] is None and got[2]["drift"] is None and got[2]["n"] == 0
+    for c, lat, lon in cents:
+        r = got[origin[c]]
+        s_lat, s_lon = saved[origin[c] - 1][1:]
+        assert r["lat"] == pytest.approx(lat) and r["lon"] == pytest.approx(lon)
+        assert r["drift"] == pytest.approx(math.hypot(lat - s_lat, lon - s_lon))
+    assert sum(r["n"] for r in got.values()) == len(pts)
+
+
+def test_centroid_drift_matches_resumed_fit(spark):
+    from tests.conftest import data_dir
+
+    sf = data_dir("sf0.001")
+    drift = {r["area"]: r for r in cl.area_centroid_drift(spark, sf, passes=3).collect()}
+    resumed = cl.kmeans_resume_job(spark, sf, passes=3).collect()
+    assert len(drift) == 40
+    live = sorted((r for r in drift.values() if r["lat"] is not None), key=lambda r: r["area"])
+    assert [(r["lat"], r["lon"], r["n"]) for r in live] == [(r["lat"], r["lon"], r["n"]) for r in resumed]
