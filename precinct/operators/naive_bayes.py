@@ -123,7 +123,8 @@ def fit_categorical_nb(train: DataFrame, features: Mapping[str, Column],
                  .withColumn("terms", F.transform(
                      "counts", lambda n: F.log((n + F.lit(alpha)) / F.lit(alpha))))
                  .persist(StorageLevel.MEMORY_AND_DISK))
-        sizes[name] = table.count()
+        # One row per distinct non-null value: the cardinality counted above.
+        sizes[name] = cardinality[name]
         tables[name] = table
     total = sum(class_counts)
     return CategoricalNB(classes, class_counts, total, cardinality, tables, sizes, alpha,
