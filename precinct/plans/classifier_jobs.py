@@ -307,6 +307,25 @@ def categorical_nb_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     return preds
 
 
+PREDICTION_FILE_SCHEMA = "actual string, predicted string"
+
+
+def categorical_nb_saved_predictions(spark: SparkSession, data_dir: str,
+                                     output_dir: str | None = None, top_up: float = 0.4,
+                                     seed: int = SEED) -> DataFrame:
+    """Accuracy recomputed from the prediction file that :func:`categorical_nb_job` writes.
+
+    Runs the job with its output in ``output_dir`` (or a fresh folder under
+    the checkpoint folder), reads the headerless ``actual,predicted`` CSV
+    back and measures ``(correct, total, accuracy_pct)`` from the file alone,
+    as a consumer of the file would; it equals the accuracy the job logs.
+    """
+    target = output_dir or scratch_path(spark, "nb-predictions")
+    categorical_nb_job(spark, data_dir, output_dir=target, top_up=top_up, seed=seed).unpersist()
+    saved = spark.read.schema(PREDICTION_FILE_SCHEMA).option("header", "false").csv(target)
+    return evaluation.accuracy(saved)
+
+
 TOP_UP_SHARES = (0.0, 0.2, 0.4, 0.6)
 
 

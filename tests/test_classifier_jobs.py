@@ -76,3 +76,11 @@ def test_top_up_sweep_agrees_with_the_classifier(spark, sf):
     assert sweep[0.4]["train_rows"] == job.filter("split = 'train'").count()
     assert sweep[0.0]["train_rows"] + sweep[0.0]["total"] == sweep[0.4]["train_rows"] + sweep[0.4]["total"]
     assert sweep[0.0]["train_rows"] < sweep[0.4]["train_rows"]
+
+
+def test_saved_predictions_give_the_job_accuracy(spark, sf, tmp_path):
+    out = str(tmp_path / "preds")
+    got = cj.categorical_nb_saved_predictions(spark, sf, output_dir=out).first()
+    sweep = cj.nb_top_up_sweep(spark, sf, shares=(0.4,)).first()
+    assert (got["correct"], got["total"]) == (sweep["correct"], sweep["total"])
+    assert got["accuracy_pct"] == pytest.approx(sweep["accuracy_pct"])
