@@ -198,19 +198,21 @@ SELECT incident_id, category, log_score FROM scores
 """
 
 
-def categorical_predictions(rows: DataFrame, top_up: float = 0.0, seed: int = SEED) -> DataFrame:
+def categorical_predictions(rows: DataFrame, top_up: float = 0.0, seed: int = SEED,
+                            features: dict[str, Column] | None = None) -> DataFrame:
     """Fit on the training rows of ``rows`` and predict every test row.
 
-    ``rows`` come from :func:`precinct.operators.features.classifier_rows`.
-    Returns ``(incident_id, split, actual, predicted, incident_date)`` for every
-    row; ``predicted`` is NULL on training rows. Fitting scans the training
-    rows once; the output is one more pass over all rows, scoring only the
-    test rows.
+    ``rows`` come from :func:`precinct.operators.features.classifier_rows`;
+    ``features`` defaults to :func:`nb_features`. Returns ``(incident_id,
+    split, actual, predicted, incident_date)`` for every row; ``predicted`` is
+    NULL on training rows. Fitting scans the training rows once; the output
+    is one more pass over all rows, scoring only the test rows.
     """
     if top_up > 0:
         rows = feat.top_up_training(rows, top_up, seed, value_cols=ROW_VALUES)
-    model = nb.fit_categorical_nb(rows.filter(F.col("split") == feat.TRAIN), nb_features())
-    scored = nb.predict(rows, model, nb_features(), where=F.col("split") == feat.TEST)
+    features = features if features is not None else nb_features()
+    model = nb.fit_categorical_nb(rows.filter(F.col("split") == feat.TRAIN), features)
+    scored = nb.predict(rows, model, features, where=F.col("split") == feat.TEST)
     return scored.select("incident_id", "split", F.col("category").alias("actual"), "predicted",
                          "incident_date")
 
@@ -307,6 +309,63 @@ def categorical_nb_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     return preds
 
 
+def nb_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the categorical model with all four features and with each one left out.
+
+    Odd ISO weeks train and even ISO weeks test, with no top-up. A feature
+    whose removal costs little accuracy adds little to the model. Returns
+    ``(dropped, features, correct, total, accuracy_pct)``: ``dropped`` is
+    'none' for the full model, ``features`` the features used, comma-joined.
+    The classifier rows are derived once and kept for the five fits.
+    """
+    rows = classifier_input(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    full = nb_features()
+    variants = [("none", full)] + [(name, {k: c for k, c in full.items() if k != name})
+                                   for name in full]
+    out = None
+    for dropped, features in variants:
+        preds = categorical_predictions(rows, features=features)
+        acc = evaluation.accuracy(preds.filter(F.col("split") == feat.TEST)).select(
+            F.lit(dropped).alias("dropped"), F.lit(",".join(features)).alias("features"),
+            "correct", "total", "accuracy_pct")
+        out = acc if out is None else out.unionByName(acc)
+    return out
+
+
+def _ablation_sql(features: dict[str, str]) -> str:
+    """Accuracy rows of the textbook model over each feature subset of the ablation."""
+    variants = [("none", list(features))] + [(d, [f for f in features if f != d]) for d in features]
+    ctes = [_NB_ROWS, "train AS (SELECT * FROM nb_rows WHERE is_train)",
+            "test AS (SELECT * FROM nb_rows WHERE NOT is_train)",
+            "cls AS (SELECT category, count(*) AS nc FROM train GROUP BY category)",
+            "tot AS (SELECT count(*) AS total FROM train)",
+            "card AS (SELECT " + ", ".join(f"count(DISTINCT {f}) AS v_{f}" for f in features)
+            + " FROM train)"]
+    ctes += [f"c_{f} AS (SELECT category, {f} AS value, count(*) AS n FROM train GROUP BY ALL)"
+             for f in features]
+    selects = []
+    for dropped, used in variants:
+        terms = " + ".join(f"ln((coalesce(c_{f}.n, 0) + 1) / (c.nc + card.v_{f}))" for f in used)
+        joins = " ".join(f"LEFT JOIN c_{f} ON c_{f}.category = c.category AND c_{f}.value = t.{f}"
+                         for f in used)
+        ctes.append(f"""s_{dropped} AS (
+  SELECT t.rid, t.category AS actual, c.category, ln(c.nc / tot.total) + {terms} AS log_score
+  FROM test t CROSS JOIN cls c CROSS JOIN tot CROSS JOIN card {joins})""")
+        ctes.append(f"""p_{dropped} AS (
+  SELECT rid, actual, arg_min(category, (-round(log_score, 9), category)) AS predicted
+  FROM s_{dropped} GROUP BY rid, actual)""")
+        selects.append(f"""SELECT '{dropped}' AS dropped, '{",".join(used)}' AS features,
+       count(*) FILTER (WHERE actual = predicted) AS correct, count(*) AS total,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE actual = predicted) / count(*) END
+       AS accuracy_pct
+FROM p_{dropped}""")
+    return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n" + "\nUNION ALL\n".join(selects)
+
+
+NB_FEATURE_ABLATION_SQL = _ablation_sql(
+    {"weekday": "weekday", "month": "month", "hour": "hour", "cluster": "cluster"})
+
+
 PREDICTION_FILE_SCHEMA = "actual string, predicted string"
 
 

@@ -21,6 +21,7 @@ CASES = [
     (cj.nb_confusion_matrix, cj.NB_CONFUSION_MATRIX_SQL),
     (cj.nb_per_category_metrics, cj.NB_PER_CATEGORY_METRICS_SQL),
     (cj.nb_accuracy_by_week, cj.NB_ACCURACY_BY_WEEK_SQL),
+    (cj.nb_feature_ablation, cj.NB_FEATURE_ABLATION_SQL),
 ]
 
 
