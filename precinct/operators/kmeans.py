@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -96,6 +96,22 @@ class KMeansResult:
     origins: dict[int, int] = field(default_factory=dict)
 
 
+# Exact weighted coordinates, stored with persisted points (see persist_points).
+_LATW, _LONW = "_latw", "_lonw"
+
+
+def _exact_weighted(lat: str = "lat", lon: str = "lon", w: str = "w") -> tuple[Column, Column]:
+    w_dec = F.col(w).cast(_WEIGHT)
+    return F.col(lat).cast(_COORD) * w_dec, F.col(lon).cast(_COORD) * w_dec
+
+
+def _weighted_coords(points_w: DataFrame) -> tuple[Column, Column]:
+    """``lat * w`` and ``lon * w`` as exact decimals: stored columns when present."""
+    if _LATW in points_w.columns:
+        return F.col(_LATW), F.col(_LONW)
+    return _exact_weighted()
+
+
 def _pass_aggregate(points_w: DataFrame, centroids: Centroids,
                     previous: Centroids | None) -> list:
     """One job: assign to ``centroids``, sum per cluster; count moves from ``previous``."""
@@ -104,10 +120,10 @@ def _pass_aggregate(points_w: DataFrame, centroids: Centroids,
     if previous is not None:
         df = df.withColumn("_p", nearest("lat", "lon", previous).getField("cluster"))
         moved = F.sum(F.when(F.col("_p") != F.col("_b.cluster"), F.col("w")).otherwise(F.lit(0)))
-    w_dec = F.col("w").cast(_WEIGHT)
+    latw, lonw = _weighted_coords(points_w)
     agg = df.groupBy(F.col("_b.cluster").alias("cluster")).agg(
-        F.sum(F.col("lat").cast(_COORD) * w_dec).alias("slat"),
-        F.sum(F.col("lon").cast(_COORD) * w_dec).alias("slon"),
+        F.sum(latw).alias("slat"),
+        F.sum(lonw).alias("slon"),
         F.sum("w").alias("n"),
         F.sum(F.col("_b.d2") * F.col("w")).alias("sse"),
         F.sum(F.sqrt(F.col("_b.d2")) * F.col("w")).alias("sd"),
@@ -236,12 +252,12 @@ def lloyd_many(points_w: DataFrame, starts: dict[int, Centroids], max_passes: in
         keys = sorted(active)
         clusters = nearest_in_sets("lat", "lon", [current[k] for k in keys])
         key_array = F.array(*[F.lit(k) for k in keys])
-        w_dec = F.col("w").cast(_WEIGHT)
+        latw, lonw = _weighted_coords(points_w)
         long = (points_w.withColumn("_c", clusters)
-                .select("lat", "lon", "w", F.inline(F.arrays_zip(key_array.alias("k"), F.col("_c").alias("cluster")))))
+                .select(latw.alias("_sa"), lonw.alias("_so"), "w",
+                        F.inline(F.arrays_zip(key_array.alias("k"), F.col("_c").alias("cluster")))))
         rows = long.groupBy("k", "cluster").agg(
-            F.sum(F.col("lat").cast(_COORD) * w_dec).alias("slat"),
-            F.sum(F.col("lon").cast(_COORD) * w_dec).alias("slon"),
+            F.sum("_sa").alias("slat"), F.sum("_so").alias("slon"),
             F.sum("w").alias("n")).collect()
         by_k: dict[int, list] = {k: [] for k in keys}
         for r in rows:
@@ -290,10 +306,13 @@ def fit_kmeans_library(points_w: DataFrame, k: int, seed: int = 2300,
 def persist_points(points_w: DataFrame) -> DataFrame:
     """Keep weighted points for the passes, in partitions sized to the point count.
 
+    Each point also keeps its exact weighted coordinates (``lat * w`` and
+    ``lon * w`` as decimals), computed once here instead of in every pass.
     Lost blocks are recomputed from one scan of the input; the lineage does
     not grow with the passes, which all start from this same DataFrame.
     """
-    cached = points_w.persist(StorageLevel.MEMORY_AND_DISK)
+    latw, lonw = _exact_weighted()
+    cached = points_w.withColumns({_LATW: latw, _LONW: lonw}).persist(StorageLevel.MEMORY_AND_DISK)
     n = cached.count()
     cores = cached.sparkSession.sparkContext.defaultParallelism
     want = max(1, min(-(-n // MIN_ROWS_PER_PARTITION),
