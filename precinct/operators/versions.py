@@ -8,7 +8,7 @@ latest ``reported_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OFFENCE_KEY = ("incident_id", "offence_no")
@@ -17,12 +17,13 @@ OFFENCE_KEY = ("incident_id", "offence_no")
 def latest_versions(rows: DataFrame, key=OFFENCE_KEY, order: str = "reported_at") -> DataFrame:
     """One row per key: its latest version, all columns unchanged.
 
-    An aggregation keeps, per key, the row with the greatest ``order``. Each
-    map task first reduces its own rows of a key to one, so even a key with a
-    huge number of versions sends one row per task through the shuffle.
-    Re-running on the output changes nothing.
+    A top-1 window per key by ``order``. Spark plans it as a per-task top-1
+    before the shuffle (so copies and revisions that land in the same task
+    collapse there) and one sort of the shuffled rows after it; a maximum
+    over whole rows would have to sort every task's input as well, because
+    rows with text columns cannot sit in a hash aggregate's buffer. Rows that
+    tie on ``order`` are identical copies, so which one is kept does not
+    matter. Re-running on the output changes nothing.
     """
-    cols = rows.columns
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order))
-    return rows.groupBy(*key).agg(latest.alias("_row")).select(
-        *[F.col("_row")[c].alias(c) for c in cols])
+    w = Window.partitionBy(*key).orderBy(F.col(order).desc())
+    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
