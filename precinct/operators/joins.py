@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED = 20
 # At most this many of the heaviest keys are spread: the hot-key list is bounded.
 MAX_HOT_KEYS = 200
+# The small side of a lookup join is broadcast when its exact row count is at most this.
+BROADCAST_ROWS = 1_000_000
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], fraction: float = SAMPLE_FRACTION,
@@ -66,3 +69,18 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
                            .otherwise(F.array(F.lit(0)))))
     joined = salted_big.join(salted_small.drop("_hot"), list(keys) + ["_salt"], how)
     return joined.drop("_hot", "_salt")
+
+
+def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
+                broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` to a lookup table ``small`` with at most one row per key.
+
+    ``small`` is kept and counted exactly; when it has at most
+    ``broadcast_rows`` rows it is broadcast, so ``big`` is joined where it
+    lies, with no shuffle and no skew. Beyond that it falls back to
+    :func:`salted_join`, which shuffles both sides and spreads hot keys.
+    """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.count() <= broadcast_rows:
+        return big.join(F.broadcast(small), list(keys), how)
+    return salted_join(big, small, keys, how)

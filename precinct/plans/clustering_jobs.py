@@ -19,7 +19,7 @@ from precinct.functions.geometry import nearest
 from precinct.functions.parsing import usable_point
 from precinct.operators import kmeans as km
 from precinct.operators.counts import row_count as count_rows
-from precinct.operators.joins import salted_join
+from precinct.operators.joins import BROADCAST_ROWS, lookup_join
 from precinct.plans.sql_parts import USABLE_POINT
 from precinct.schemas import AREA_ASSIGNMENTS
 from precinct.session import scratch_path
@@ -324,19 +324,23 @@ def write_assignments_csv(spark: SparkSession, data_dir: str, output_dir: str |
 WRITE_ASSIGNMENTS_CSV_SQL = "SELECT cluster, lat, lon FROM area_assignments"
 
 
-def attach_clusters(incidents: DataFrame, assignments: DataFrame) -> DataFrame:
+def attach_clusters(incidents: DataFrame, assignments: DataFrame,
+                    broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Incident rows whose point has a saved area, with that area as ``cluster``.
 
     Assignment rows repeat per point; they are reduced to one row per point
-    first, so incident rows are never repeated. The join spreads the rows of
-    very frequent points over several tasks (see :func:`salted_join`).
+    first, so incident rows are never repeated. That per-point table is
+    broadcast when its exact size is at most ``broadcast_rows`` (the incidents
+    are then not shuffled at all); otherwise the join shuffles both sides and
+    spreads the rows of very frequent points over several tasks (see
+    :func:`precinct.operators.joins.lookup_join`).
     """
     points = (assignments.filter(usable_point("lon", "lat"))
               .groupBy(F.col("lat").alias("y"), F.col("lon").alias("x"))
               .agg(F.min("cluster").alias("cluster")))
     rows = incidents.filter(usable_point("x", "y")).select(
         "incident_id", "category", "day_of_week", "date_text", "time_text", "district", "x", "y")
-    joined = salted_join(rows, points, ["y", "x"], "inner")
+    joined = lookup_join(rows, points, ["y", "x"], "inner", broadcast_rows)
     return joined.select("incident_id", "category", "day_of_week", "date_text", "time_text",
                          "district", "x", "y", "cluster")
 

@@ -230,17 +230,18 @@ def nb_scoring(incidents: DataFrame, model, features, area_points: DataFrame, ou
     """Predict the category of arriving incidents whose point has a saved area.
 
     ``area_points`` is ``(y, x, cluster)`` with one row per point. Each
-    micro-batch is a batch DataFrame, so it reuses the batch join (which
-    spreads very frequent points) and the batch model's broadcast lookups.
+    micro-batch is a batch DataFrame, so it reuses the batch lookup join
+    (broadcast under a checked size, else a shuffle join that spreads very
+    frequent points) and the batch model's broadcast lookups.
     """
     from precinct.operators import naive_bayes as nb
     from precinct.operators.features import time_features
-    from precinct.operators.joins import salted_join
+    from precinct.operators.joins import lookup_join
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = time_features(batch.filter(usable_point("x", "y"))).filter(
             F.col("incident_date").isNotNull() & F.col("hour").isNotNull())
-        tagged = salted_join(rows, area_points, ["y", "x"], "inner")
+        tagged = lookup_join(rows, area_points, ["y", "x"], "inner")
         preds = nb.predict(tagged, model, features)
         write_batch(preds.select("incident_id", "offence_no", F.col("category").alias("actual"),
                                  "predicted"), batch_id, out)

@@ -40,3 +40,11 @@ def test_sample_points_size(spark, sf, duck):
                      "AND NOT isnan(x) AND NOT isnan(y)").fetchone()[0]
     got = cl.sample_points(spark, sf).count()
     assert abs(got - 0.01 * n) <= 4 * math.sqrt(0.0099 * n)
+
+
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0], ids=["broadcast", "salted-shuffle"])
+def test_attach_clusters_both_join_paths(spark, duck, sf, broadcast_rows):
+    from precinct.sources.tables import read_assignments, read_incidents
+
+    merged = cl.attach_clusters(read_incidents(spark, sf), read_assignments(spark, sf), broadcast_rows)
+    assert_same_rows(merged, duck, cl.ATTACH_CLUSTERS_JOB_SQL)
