@@ -316,7 +316,8 @@ def nb_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     whose removal costs little accuracy adds little to the model. Returns
     ``(dropped, features, correct, total, accuracy_pct)``: ``dropped`` is
     'none' for the full model, ``features`` the features used, comma-joined.
-    The classifier rows are derived once and kept for the five fits.
+    The classifier rows are derived once, kept for the five fits and
+    released once the summary is computed.
     """
     rows = classifier_input(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     full = nb_features()
@@ -329,7 +330,18 @@ def nb_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(dropped).alias("dropped"), F.lit(",".join(features)).alias("features"),
             "correct", "total", "accuracy_pct")
         out = acc if out is None else out.unionByName(acc)
-    return out
+    return _release_after(spark, out, rows)
+
+
+def _release_after(spark: SparkSession, result: DataFrame, kept: DataFrame) -> DataFrame:
+    """Compute a small result now, then drop ``kept`` from the cache.
+
+    For summaries (a few rows) built from several fits over one kept input:
+    the caller gets a plain table and the input is not left cached.
+    """
+    table = spark.createDataFrame(result.collect(), result.schema)
+    kept.unpersist()
+    return table
 
 
 def _ablation_sql(features: dict[str, str]) -> str:
@@ -397,7 +409,8 @@ def nb_top_up_sweep(spark: SparkSession, data_dir: str, shares=TOP_UP_SHARES,
     smaller one moved); the rest of the even-week rows are the test set.
     Shows how much a little same-period training data helps the model.
     Returns ``(top_up, train_rows, correct, total, accuracy_pct)``; the
-    classifier rows are derived once and kept for all shares.
+    classifier rows are derived once, kept for all shares and released
+    once the summary is computed.
     """
     rows = classifier_input(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
@@ -413,7 +426,8 @@ def nb_top_up_sweep(spark: SparkSession, data_dir: str, shares=TOP_UP_SHARES,
     for p in parts[1:]:
         out = out.unionByName(p)
     pct = F.try_divide(F.col("correct") * F.lit(100.0), F.col("total").cast("double"))
-    return out.select("top_up", "train_rows", "correct", "total", pct.alias("accuracy_pct"))
+    result = out.select("top_up", "train_rows", "correct", "total", pct.alias("accuracy_pct"))
+    return _release_after(spark, result, rows)
 
 
 def _report_accuracy(model: str, test: DataFrame) -> None:
