@@ -70,25 +70,55 @@ SELECT file_name, line_no, id, category, day_of_week, date, time, district, x, y
 def incident_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the export lines into the typed incident table and set malformed lines aside.
 
-    Writes ``incidents`` and ``quarantine`` tables (Parquet) under
-    ``output_dir`` (or a fresh folder under the checkpoint folder), logs the
-    counts of lines read, loaded and quarantined, and returns the typed table
-    as written.
+    One pass over the lines writes one Parquet dataset under ``output_dir``
+    (or a fresh folder under the checkpoint folder), partitioned by
+    ``table``: ``table=incidents`` holds the typed rows and
+    ``table=quarantine`` the malformed lines (``file_name``, ``line_no`` and
+    the raw ``line``; their typed columns are NULL). Header copies and empty
+    lines are dropped. Logs the counts of lines read, loaded and quarantined
+    and returns the typed table as written.
     """
     lines = read_lines(spark, data_dir)
     target = (output_dir or scratch_path(spark, "incident-ingest")).rstrip("/")
-    # Line counts are gathered while the typed table is written (no extra scan).
+    # Line counts are gathered while the table is written (no extra scan).
     seen = Observation("export lines")
     classified = csv_lines.classify_lines(lines).observe(
         seen, F.count(F.lit(1)).alias("read"),
         F.count_if(F.col("status") == "data").alias("loaded"),
         F.count_if(F.col("status") == "malformed").alias("quarantined"))
-    data = classified.filter(F.col("status") == "data").drop("status")
-    typed = csv_lines.typed_incidents(csv_lines.parse_data_lines(data))
-    typed.write.mode("overwrite").parquet(f"{target}/incidents")
-    csv_lines.quarantined(lines).write.mode("overwrite").parquet(f"{target}/quarantine")
+    loaded = F.col("status") == "data"
+    kept = classified.filter(F.col("status").isin("data", "malformed")).select(
+        "file_name", "line_no", "status",
+        F.when(~loaded, F.col("line")).alias("raw_line"),
+        # Only data lines are split; a quarantined line is parsed as empty fields.
+        F.when(loaded, F.col("line")).otherwise(F.lit(csv_lines.EMPTY_RECORD)).alias("line"))
+    typed = csv_lines.typed_incidents(csv_lines.parse_data_lines(kept, keep=("status", "raw_line")))
+    out = typed.select(
+        *[c for c in typed.columns if c not in ("status", "raw_line")],
+        F.col("raw_line").alias("line"),
+        F.when(F.col("status") == "data", F.lit("incidents")).otherwise(F.lit("quarantine"))
+        .alias("table"))
+    out.write.mode("overwrite").partitionBy("table").parquet(target)
     log.info("export lines: %s", seen.get)
-    return spark.read.parquet(f"{target}/incidents")
+    return read_ingested(spark, target)
+
+
+def read_ingested(spark: SparkSession, target: str) -> DataFrame:
+    """The typed incident table written by :func:`incident_csv_ingest` under ``target``."""
+    from precinct.schemas import PARSED_INCIDENTS
+
+    try:
+        return spark.read.parquet(f"{target}/table=incidents").drop("line")
+    except Exception:  # no line was loaded
+        return spark.createDataFrame([], PARSED_INCIDENTS)
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """``(file_name, line_no, line)`` of the lines :func:`incident_csv_ingest` set aside."""
+    try:
+        return spark.read.parquet(f"{target}/table=quarantine").select("file_name", "line_no", "line")
+    except Exception:  # no line was malformed
+        return spark.createDataFrame([], "file_name string, line_no bigint, line string")
 
 
 INCIDENT_CSV_INGEST_SQL = f"""

@@ -20,6 +20,8 @@ from precinct.functions.parsing import (
 # The header line of incident exports, as the export tool writes it.
 HEADER = "Id,Category,DayOfWeek,Date,Time,District,X,Y"
 N_FIELDS = 8
+# A record of eight empty fields: parses to all-NULL values.
+EMPTY_RECORD = "," * (N_FIELDS - 1)
 # The per-split line counts are broadcast when there can be at most this many
 # splits; beyond it they are joined to the lines by a shuffle join.
 BROADCAST_SPLITS = 100_000
@@ -87,22 +89,30 @@ def parse_incident_lines(lines: DataFrame, header: str = HEADER) -> DataFrame:
     return parse_data_lines(data)
 
 
-def parse_data_lines(data: DataFrame) -> DataFrame:
-    """Fields of lines already classified as data by :func:`classify_lines`."""
-    fields = data.select("file_name", "line_no", csv_fields("line").alias("_f"))
+def parse_data_lines(data: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fields of lines already classified as data by :func:`classify_lines`.
+
+    ``keep`` names further columns carried through unchanged, at the end.
+    """
+    fields = data.select("file_name", "line_no", *keep, csv_fields("line").alias("_f"))
     f = [unquote(F.col("_f")[i]) for i in range(N_FIELDS)]
     return fields.select(
         "file_name", "line_no", whole_number(f[0]).alias("id"), f[1].alias("category"),
         f[2].alias("day_of_week"), f[3].alias("date"), f[4].alias("time"),
-        f[5].alias("district"), finite_double(f[6]).alias("x"), finite_double(f[7]).alias("y"))
+        f[5].alias("district"), finite_double(f[6]).alias("x"), finite_double(f[7]).alias("y"),
+        *keep)
 
 
 def typed_incidents(parsed: DataFrame) -> DataFrame:
-    """The typed incident table from parsed fields: dates, hours and coordinates typed."""
+    """The typed incident table from parsed fields: dates, hours and coordinates typed.
+
+    Columns after the parsed fields are carried through unchanged, at the end.
+    """
+    extra = parsed.columns[parsed.columns.index("y") + 1:]
     return parsed.select(
         "file_name", "line_no", F.col("id").alias("incident_id"), "category", "day_of_week",
         date_of("date").alias("incident_date"), "time", hour_of("time").alias("hour"),
-        "district", F.col("x").alias("lon"), F.col("y").alias("lat"))
+        "district", F.col("x").alias("lon"), F.col("y").alias("lat"), *extra)
 
 
 def quarantined(lines: DataFrame, header: str = HEADER) -> DataFrame:

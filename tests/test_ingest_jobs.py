@@ -106,3 +106,17 @@ def test_read_points_csv_by_header(spark, tmp_path):
     rows = sorted(csv_lines.read_points_csv(spark, str(tmp_path / "p.csv")).collect(),
                   key=lambda r: (r["lat"] is None, r["lat"] or 0))
     assert [tuple(r) for r in rows] == [(37.7, -122.4), (37.8, None), (None, None)]
+
+
+def test_ingest_writes_typed_rows_and_quarantine_in_one_dataset(spark, sf, tmp_path):
+    from precinct.sources.tables import read_lines
+
+    out = str(tmp_path / "ingest")
+    typed = ij.incident_csv_ingest(spark, sf, output_dir=out)
+    lines = read_lines(spark, sf)
+    want_bad = sorted(map(tuple, csv_lines.quarantined(lines).collect()))
+    assert sorted(map(tuple, ij.read_quarantine(spark, out).collect())) == want_bad
+    assert typed.count() == csv_lines.parse_incident_lines(lines).count()
+    both = spark.read.parquet(out)
+    assert {r["table"] for r in both.select("table").distinct().collect()} == {"incidents", "quarantine"}
+    assert both.filter("table = 'incidents' AND line IS NOT NULL").count() == 0
