@@ -35,6 +35,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from precinct.functions.draws import seeded_order
 from precinct.functions.geometry import nearest, nearest_in_sets
 from precinct.functions.parsing import usable_point
+from precinct.session import checkpoint_root
 
 Centroids = list[tuple[int, float, float]]
 
@@ -308,18 +309,19 @@ def persist_points(points_w: DataFrame) -> DataFrame:
 
     Each point also keeps its exact weighted coordinates (``lat * w`` and
     ``lon * w`` as decimals), computed once here instead of in every pass.
-    Lost blocks are recomputed from one scan of the input; the lineage does
+    The point set is first written to the session's checkpoint folder, so a
+    block lost with an executor during the passes is rebuilt from those
+    files rather than from a new scan of the whole input; the lineage does
     not grow with the passes, which all start from this same DataFrame.
     """
+    checkpoint_root(points_w.sparkSession)
     latw, lonw = _exact_weighted()
-    cached = points_w.withColumns({_LATW: latw, _LONW: lonw}).persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
-    cores = cached.sparkSession.sparkContext.defaultParallelism
+    saved = points_w.withColumns({_LATW: latw, _LONW: lonw}).checkpoint(eager=True)
+    n = saved.count()
+    cores = saved.sparkSession.sparkContext.defaultParallelism
     want = max(1, min(-(-n // MIN_ROWS_PER_PARTITION),
                       max(2 * cores, -(-n // MAX_ROWS_PER_PARTITION))))
-    if cached.rdd.getNumPartitions() == want:
-        return cached
-    sized = cached.repartition(want).persist(StorageLevel.MEMORY_AND_DISK)
+    sized = saved if saved.rdd.getNumPartitions() == want else saved.repartition(want)
+    sized = sized.persist(StorageLevel.MEMORY_AND_DISK)
     sized.count()
-    cached.unpersist()
     return sized
