@@ -7,11 +7,13 @@ error bounds are stated on each job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from precinct.functions.parsing import WEEKDAYS, date_of, hour_of, occurred_at, usable_point
 from precinct.operators import sketches
+from precinct.operators.joins import BROADCAST_ROWS
 from precinct.operators.versions import OFFENCE_KEY, latest_versions
 from precinct.plans.sql_parts import DATE, HOUR, MINUTES
 from precinct.session import scratch_path
@@ -114,8 +116,9 @@ def area_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Pass one aggregates per (area, category), a table bounded by the two
     domains, which gives sizes, centres and category counts. Pass two
-    measures each row's distance to its area's centre through a broadcast of
-    the per-area centres (one row per area).
+    measures each row's distance to its area's centre, joining the per-area
+    centres (one row per area, kept and counted) as a broadcast when there
+    are at most ``BROADCAST_ROWS`` areas.
     """
     df = read_clustered(spark, data_dir)
     per_cat = df.groupBy("cluster", "category").agg(
@@ -128,10 +131,13 @@ def area_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("category").alias("categories"),
         F.min_by("category", rank_key).alias("top_category"))
     # The share's total is taken over the per-area table (one row per area).
-    areas = areas.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
+    areas = (areas.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
     centres = areas.select(F.col("cluster").alias("_c"), F.col("lat").alias("_la"),
                            F.col("lon").alias("_lo"))
-    spread = (df.join(F.broadcast(centres), df["cluster"].eqNullSafe(centres["_c"]))
+    if areas.count() <= BROADCAST_ROWS:
+        centres = F.broadcast(centres)
+    spread = (df.join(centres, df["cluster"].eqNullSafe(centres["_c"]))
                 .groupBy("cluster").agg(F.avg(F.sqrt(
                     (F.col("y") - F.col("_la")) ** 2 + (F.col("x") - F.col("_lo")) ** 2))
                     .alias("mean_distance")))
