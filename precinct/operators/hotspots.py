@@ -60,6 +60,47 @@ def hotspot_report(df: DataFrame, category: str, dims: Mapping[str, Column],
     return ranked.select("dimension", F.col("rank").cast("int"), F.col("value").cast("int"), "score")
 
 
+def hotspot_report_by(df: DataFrame, category: str, group: Column, group_name: str,
+                      dims: Mapping[str, Column], n: int | None = 10) -> DataFrame:
+    """The hotspot report computed separately within each group (such as a year).
+
+    Every group is scored on its own rows: N is the group's row count and C
+    its number of distinct categories. Rows whose group is NULL belong to no
+    group. One grouping-sets aggregation (the group is in every set) gives
+    all counts; group totals come from the same aggregate by a window per
+    group. Returns ``(group_name, dimension, rank, value, score)``.
+    """
+    names = list(dims)
+    sel = (df.select(group.alias(group_name), *[c.alias(k) for k, c in dims.items()],
+                     F.col("category").alias("_cat"))
+             .filter(F.col(group_name).isNotNull()))
+    keys = [group_name] + names + ["_cat"]
+
+    def gid_of(grouped: list[str]) -> int:
+        # grouping_id has a 1 bit for each key that is NOT grouped, first key highest.
+        return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in grouped)
+
+    sets = [[group_name, k] for k in names] + [[group_name, "_cat"], [group_name]]
+    agg = sel.groupingSets(sets, *keys).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_cat") == F.lit(category)).alias("n_c"),
+        F.grouping_id().alias("_gid"))
+    gid = F.col("_gid")
+    w = Window.partitionBy(group_name)
+    agg = (agg.withColumn("total", F.max(F.when(gid == gid_of([group_name]), F.col("n"))).over(w))
+              .withColumn("categories", F.count_if(
+                  (gid == gid_of([group_name, "_cat"])) & F.col("_cat").isNotNull()).over(w)))
+    scored = None
+    for k in names:
+        part = (agg.filter((gid == gid_of([group_name, k])) & F.col(k).isNotNull())
+                   .select(group_name, F.lit(k).alias("dimension"), F.col(k).alias("value"),
+                           smoothed_score(F.col("n_c"), F.col("n"), F.col("categories"),
+                                          F.col("total")).alias("score")))
+        scored = part if scored is None else scored.unionByName(part)
+    ranked = rank_within(scored, [group_name, "dimension"], "score", ["value"], n)
+    return ranked.select(group_name, "dimension", F.col("rank").cast("int"),
+                         F.col("value").cast("int"), "score")
+
+
 def hotspots_for_all(df: DataFrame, dims: Mapping[str, Column], n: int | None = 10,
                      category_col: str = "category") -> DataFrame:
     """Top ``n`` values per category and dimension, for every category at once.

@@ -231,6 +231,42 @@ QUALIFY rank <= 10
 """
 
 
+def hotspot_report_by_year(spark: SparkSession, data_dir: str, category: str = "THEFT",
+                           n: int = 10) -> DataFrame:
+    """The top ``n`` areas and hours of ``category`` for each incident year.
+
+    Each year is scored on its own rows (its row count and distinct
+    categories), so the rankings show whether hotspots move over time. Rows
+    without a valid date belong to no year.
+    """
+    df = read_clustered(spark, data_dir)
+    year = F.year(date_of("date_text"))
+    return hotspots.hotspot_report_by(df, category, year, "year", _area_hour(df), n)
+
+
+HOTSPOT_REPORT_BY_YEAR_SQL = f"""
+WITH base AS (SELECT category, cluster AS area, {HOUR} AS hour,
+                     CAST(year({DATE}) AS INTEGER) AS year FROM clustered_incidents),
+b AS (SELECT * FROM base WHERE year IS NOT NULL),
+tot AS (SELECT year, count(*) AS total, count(DISTINCT category) AS categories FROM b GROUP BY year),
+dims AS (
+  SELECT year, 'area' AS dimension, area AS value, count(*) AS n,
+         count(*) FILTER (WHERE category = 'THEFT') AS n_c
+  FROM b WHERE area IS NOT NULL GROUP BY year, area
+  UNION ALL
+  SELECT year, 'hour', hour, count(*), count(*) FILTER (WHERE category = 'THEFT')
+  FROM b WHERE hour IS NOT NULL GROUP BY year, hour),
+scored AS (
+  SELECT d.year, dimension, value,
+         CAST((n_c + 1) * n AS DOUBLE) / CAST((n + categories) * total AS DOUBLE) AS score
+  FROM dims d JOIN tot t ON d.year = t.year)
+SELECT year, dimension, CAST(rank AS INTEGER) AS rank, CAST(value AS INTEGER) AS value, score
+FROM (SELECT *, row_number() OVER (PARTITION BY year, dimension ORDER BY score DESC, value) AS rank
+      FROM scored)
+WHERE rank <= 10
+"""
+
+
 def hotspot_all_categories(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The hotspot report for every category at once."""
     df = read_clustered(spark, data_dir)

@@ -22,6 +22,7 @@ CASES = [
     (hj.hotspot_all_categories, hj.HOTSPOT_ALL_CATEGORIES_SQL),
     (hj.area_hour_hotspots, hj.AREA_HOUR_HOTSPOTS_SQL),
     (hj.hotspot_report_by_district, hj.HOTSPOT_REPORT_BY_DISTRICT_SQL),
+    (hj.hotspot_report_by_year, hj.HOTSPOT_REPORT_BY_YEAR_SQL),
 ]
 
 
@@ -65,3 +66,19 @@ def test_district_spellings_rank_as_one(spark, tmp_path):
     got = [tuple(r) for r in hj.hotspot_report_by_district(spark, str(folder)).collect()]
     # N = 4 rows, C = 2 categories: MISSION (2 + 1) * 2 / ((2 + 2) * 4), CENTRAL 1 / ((1 + 2) * 4).
     assert got == [(1, "MISSION", 6 / 16), (2, "CENTRAL", 1 / 12)]
+
+
+def test_single_year_report_equals_the_plain_report(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from precinct.functions.parsing import date_of
+    from tests.conftest import data_dir
+
+    rows = spark.read.parquet(f"{data_dir('sf0.01')}/clustered_incidents.parquet")
+    one_year = rows.filter(F.col("date_text").endswith("/2015"))
+    folder = tmp_path / "data"
+    one_year.write.parquet(str(folder / "clustered_incidents.parquet"))
+    by_year = hj.hotspot_report_by_year(spark, str(folder)).filter("year = 2015").drop("year")
+    dated = one_year.filter(date_of("date_text").isNotNull())
+    plain = hj.hotspot_report(dated, "THEFT")
+    assert sorted(map(tuple, by_year.collect())) == sorted(map(tuple, plain.collect()))
