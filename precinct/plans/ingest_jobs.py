@@ -86,18 +86,7 @@ def incident_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
         seen, F.count(F.lit(1)).alias("read"),
         F.count_if(F.col("status") == "data").alias("loaded"),
         F.count_if(F.col("status") == "malformed").alias("quarantined"))
-    loaded = F.col("status") == "data"
-    kept = classified.filter(F.col("status").isin("data", "malformed")).select(
-        "file_name", "line_no", "status",
-        F.when(~loaded, F.col("line")).alias("raw_line"),
-        # Only data lines are split; a quarantined line is parsed as empty fields.
-        F.when(loaded, F.col("line")).otherwise(F.lit(csv_lines.EMPTY_RECORD)).alias("line"))
-    typed = csv_lines.typed_incidents(csv_lines.parse_data_lines(kept, keep=("status", "raw_line")))
-    out = typed.select(
-        *[c for c in typed.columns if c not in ("status", "raw_line")],
-        F.col("raw_line").alias("line"),
-        F.when(F.col("status") == "data", F.lit("incidents")).otherwise(F.lit("quarantine"))
-        .alias("table"))
+    out = csv_lines.ingest_rows(classified)
     out.write.mode("overwrite").partitionBy("table").parquet(target)
     log.info("export lines: %s", seen.get)
     return read_ingested(spark, target)

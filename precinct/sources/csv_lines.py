@@ -115,6 +115,32 @@ def typed_incidents(parsed: DataFrame) -> DataFrame:
         "district", F.col("x").alias("lon"), F.col("y").alias("lat"), *extra)
 
 
+INGESTED_TABLES = ("incidents", "quarantine")
+
+
+def ingest_rows(classified: DataFrame) -> DataFrame:
+    """Typed rows and quarantined lines of classified export lines, as one table.
+
+    ``classified`` comes from :func:`classify_lines`. Header copies and empty
+    lines are dropped. Returns the typed incident columns, ``line`` (the raw
+    text, set only on quarantined lines) and ``table``: 'incidents' for data
+    lines, 'quarantine' for malformed ones (whose typed columns are NULL).
+    Written partitioned by ``table``, both outputs come from one pass.
+    """
+    loaded = F.col("status") == "data"
+    kept = classified.filter(F.col("status").isin("data", "malformed")).select(
+        "file_name", "line_no", "status",
+        F.when(~loaded, F.col("line")).alias("raw_line"),
+        # Only data lines are split; a quarantined line is parsed as empty fields.
+        F.when(loaded, F.col("line")).otherwise(F.lit(EMPTY_RECORD)).alias("line"))
+    typed = typed_incidents(parse_data_lines(kept, keep=("status", "raw_line")))
+    return typed.select(
+        *[c for c in typed.columns if c not in ("status", "raw_line")],
+        F.col("raw_line").alias("line"),
+        F.when(F.col("status") == "data", F.lit(INGESTED_TABLES[0]))
+        .otherwise(F.lit(INGESTED_TABLES[1])).alias("table"))
+
+
 def quarantined(lines: DataFrame, header: str = HEADER) -> DataFrame:
     """Lines set aside because they are not 8 well-formed CSV fields, with file and line number."""
     return (classify_lines(lines, header).filter(F.col("status") == "malformed")

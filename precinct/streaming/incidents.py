@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -30,25 +29,29 @@ from precinct.streaming.runner import (
 
 
 def ingest_lines(lines: DataFrame, out: str, checkpoint: str) -> None:
-    """Parse streamed export lines into ``out/incidents`` and set bad lines aside in ``out/quarantine``.
+    """Parse streamed export lines into ``out``, setting bad lines aside, in one pass per batch.
 
-    The header text is fixed and known, so each line is classified on its
-    own: files may arrive in any order and a header copy anywhere is dropped.
+    Each micro-batch is written once, partitioned by ``table`` (typed rows
+    under ``table=incidents``, malformed lines under ``table=quarantine``)
+    and by batch. The header text is fixed and known, so each line is
+    classified on its own: files may arrive in any order and a header copy
+    anywhere is dropped.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = csv_lines.classify_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        typed = csv_lines.typed_incidents(csv_lines.parse_data_lines(
-            classified.filter(F.col("status") == "data")))
-        write_batch(typed, batch_id, f"{out}/incidents")
-        bad = classified.filter(F.col("status") == "malformed").select("file_name", "line_no", "line")
-        write_batch(bad, batch_id, f"{out}/quarantine")
-        classified.unpersist()
+        rows = csv_lines.ingest_rows(csv_lines.classify_lines(batch))
+        write_batch(rows, batch_id, out, by=("table",))
 
     run_available(lines.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/incidents", PARSED_INCIDENTS)
+    rows = read_batches(spark, f"{out}/table=incidents", PARSED_INCIDENTS)
+    return rows.select(*PARSED_INCIDENTS.fieldNames())
+
+
+def read_stream_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    rows = read_batches(spark, f"{out}/table=quarantine", "file_name string, line_no bigint, line string")
+    return rows.select("file_name", "line_no", "line")
 
 
 # -- running counts ------------------------------------------------------------------------

@@ -30,11 +30,14 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str
     return reader.parquet(folder)
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch as partition ``batch_id``, replacing it if the batch is replayed."""
+def write_batch(df: DataFrame, batch_id: int, path: str, by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch as partition ``batch_id``, replacing it if the batch is replayed.
+
+    ``by`` names further partition columns that come before ``batch_id``.
+    """
     (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BATCH).parquet(path))
+       .partitionBy(*by, BATCH).parquet(path))
 
 
 def batch_sink(path: str) -> Callable[[DataFrame, int], None]:

@@ -25,3 +25,15 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_stream_matches_batch_sql(spark, duck, sf, job, sql):
     assert_same_rows(job(spark, sf), duck, sql)
+
+
+def test_stream_quarantine_equals_batch(spark, sf, tmp_path):
+    from precinct.sources import csv_lines
+    from precinct.sources.tables import read_lines
+    from precinct.streaming import incidents as st
+
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    sj.incident_stream_ingest(spark, sf, out=out, checkpoint=ckpt)
+    got = sorted(map(tuple, st.read_stream_quarantine(spark, out).collect()))
+    want = sorted(map(tuple, csv_lines.quarantined(read_lines(spark, sf)).collect()))
+    assert got == want and len(got) > 0
