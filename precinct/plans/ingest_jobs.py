@@ -70,16 +70,37 @@ SELECT file_name, line_no, id, category, day_of_week, date, time, district, x, y
 def incident_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the export lines into the typed incident table and set malformed lines aside.
 
-    One pass over the lines writes one Parquet dataset under ``output_dir``
-    (or a fresh folder under the checkpoint folder), partitioned by
-    ``table``: ``table=incidents`` holds the typed rows and
-    ``table=quarantine`` the malformed lines (``file_name``, ``line_no`` and
-    the raw ``line``; their typed columns are NULL). Header copies and empty
-    lines are dropped. Logs the counts of lines read, loaded and quarantined
-    and returns the typed table as written.
+    Reads ``incident_lines`` from ``data_dir`` and runs :func:`ingest_lines`
+    into ``output_dir`` (or a fresh folder under the checkpoint folder);
+    returns the typed table as written.
     """
-    lines = read_lines(spark, data_dir)
-    target = (output_dir or scratch_path(spark, "incident-ingest")).rstrip("/")
+    target = output_dir or scratch_path(spark, "incident-ingest")
+    return ingest_lines(spark, read_lines(spark, data_dir), target)
+
+
+def ingest_export_files(spark: SparkSession, paths: str | list[str],
+                        output_dir: str | None = None) -> DataFrame:
+    """The same load from raw export CSV files (a folder, a glob or a list of paths).
+
+    Files are read as text in parallel splits with exact line numbers (see
+    :func:`precinct.sources.csv_lines.read_export_lines`), then loaded by
+    :func:`ingest_lines`.
+    """
+    target = output_dir or scratch_path(spark, "incident-ingest")
+    return ingest_lines(spark, csv_lines.read_export_lines(spark, paths), target)
+
+
+def ingest_lines(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Load ``(file_name, line_no, line)`` export lines in one pass.
+
+    Writes one Parquet dataset under ``target``, partitioned by ``table``:
+    ``table=incidents`` holds the typed rows and ``table=quarantine`` the
+    malformed lines (``file_name``, ``line_no`` and the raw ``line``; their
+    typed columns are NULL). Header copies and empty lines are dropped.
+    Logs the counts of lines read, loaded and quarantined and returns the
+    typed table as written.
+    """
+    target = target.rstrip("/")
     # Line counts are gathered while the table is written (no extra scan).
     seen = Observation("export lines")
     classified = csv_lines.classify_lines(lines).observe(

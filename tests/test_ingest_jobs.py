@@ -120,3 +120,22 @@ def test_ingest_writes_typed_rows_and_quarantine_in_one_dataset(spark, sf, tmp_p
     both = spark.read.parquet(out)
     assert {r["table"] for r in both.select("table").distinct().collect()} == {"incidents", "quarantine"}
     assert both.filter("table = 'incidents' AND line IS NOT NULL").count() == 0
+
+
+def test_export_files_ingest_like_the_lines_table(spark, tmp_path):
+    files = tmp_path / "exports"
+    files.mkdir()
+    body = "".join(t + "\n" for t in DIRTY)
+    (files / "a.csv").write_text(body)
+    (files / "b.csv").write_text(body + "7,ARSON,Sunday,3/4/2016,23:59,EAST,-122.5,37.7")
+    from_files = ij.ingest_export_files(spark, str(files), output_dir=str(tmp_path / "out-files"))
+    lines = csv_lines.read_export_lines(spark, str(files))
+    table = tmp_path / "table"
+    lines.write.parquet(str(table / "incident_lines.parquet"))
+    from_table = ij.incident_csv_ingest(spark, str(table), output_dir=str(tmp_path / "out-table"))
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
+    by_line = {(r["file_name"].rsplit("/", 1)[-1], r["line_no"]) for r in from_files.collect()}
+    assert by_line == {(f, n) for f in ("a.csv", "b.csv") for n in (2, 4, 7, 9)} | {("b.csv", 10)}
+    bad = {(r["file_name"].rsplit("/", 1)[-1], r["line_no"])
+           for r in ij.read_quarantine(spark, str(tmp_path / "out-files")).collect()}
+    assert bad == {(f, n) for f in ("a.csv", "b.csv") for n in (6, 8)}
