@@ -59,20 +59,35 @@ def _nearest_block(lat: np.ndarray, lon: np.ndarray, ids, clat, clon):
 
 
 
-def nearest(lat: Column | str, lon: Column | str, centroids: Centroids) -> Column:
+def nearest(lat: Column | str, lon: Column | str, centroids: Centroids,
+            previous: Centroids | None = None) -> Column:
     """Struct ``(cluster, d2)`` of the nearest centroid; ties go to the smaller cluster.
 
-    ``cluster`` is NULL when the centroid set is empty.
+    ``cluster`` is NULL when the centroid set is empty. With ``previous``, the
+    struct also holds ``previous``: the nearest cluster of that second set,
+    found in the same pass over each batch.
     """
     ids, clat, clon = _arrays(centroids)
+    prev = _arrays(previous) if previous is not None else None
+    out_type = "struct<cluster:int,d2:double>" if prev is None else \
+        "struct<cluster:int,d2:double,previous:int>"
 
-    @F.pandas_udf("struct<cluster:int,d2:double>")
+    def empty(n: int):
+        return pd.array([None] * n, dtype="Int32")
+
+    @F.pandas_udf(out_type)
     def nearest_centroid(la: pd.Series, lo: pd.Series) -> pd.DataFrame:
+        a, o = la.to_numpy(np.float64), lo.to_numpy(np.float64)
         if len(ids) == 0:
-            return pd.DataFrame({"cluster": pd.array([None] * len(la), dtype="Int32"),
-                                 "d2": np.full(len(la), np.nan)})
-        i, d2 = _nearest_block(la.to_numpy(np.float64), lo.to_numpy(np.float64), ids, clat, clon)
-        return pd.DataFrame({"cluster": ids[i], "d2": d2})
+            cols = {"cluster": empty(len(la)), "d2": np.full(len(la), np.nan)}
+        else:
+            i, d2 = _nearest_block(a, o, ids, clat, clon)
+            cols = {"cluster": ids[i], "d2": d2}
+        if prev is not None:
+            p_ids, p_lat, p_lon = prev
+            cols["previous"] = (p_ids[_nearest_block(a, o, p_ids, p_lat, p_lon)[0]]
+                                if len(p_ids) else empty(len(la)))
+        return pd.DataFrame(cols)
 
     return nearest_centroid(_col(lat), _col(lon))
 

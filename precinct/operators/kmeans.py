@@ -116,11 +116,12 @@ def _weighted_coords(points_w: DataFrame) -> tuple[Column, Column]:
 def _pass_aggregate(points_w: DataFrame, centroids: Centroids,
                     previous: Centroids | None) -> list:
     """One job: assign to ``centroids``, sum per cluster; count moves from ``previous``."""
-    df = points_w.withColumn("_b", nearest("lat", "lon", centroids))
+    # With ``previous``, one kernel call finds both nearest centroids.
+    df = points_w.withColumn("_b", nearest("lat", "lon", centroids, previous))
     moved = F.lit(None).cast("bigint")
     if previous is not None:
-        df = df.withColumn("_p", nearest("lat", "lon", previous).getField("cluster"))
-        moved = F.sum(F.when(F.col("_p") != F.col("_b.cluster"), F.col("w")).otherwise(F.lit(0)))
+        moved = F.sum(F.when(F.col("_b.previous") != F.col("_b.cluster"), F.col("w"))
+                      .otherwise(F.lit(0)))
     latw, lonw = _weighted_coords(points_w)
     agg = df.groupBy(F.col("_b.cluster").alias("cluster")).agg(
         F.sum(latw).alias("slat"),
