@@ -1,4 +1,4 @@
-"""Hand-computed results on eleven clustered rows: hotspot scores, both classifiers, ISO weeks."""
+"""Hand-computed results: dirty export files, hotspot scores, both classifiers, ISO weeks."""
 
 from __future__ import annotations
 
@@ -125,3 +125,46 @@ def test_iso_weeks_at_year_ends(spark, tmp_path, date, week, split):
     spark.createDataFrame([row], CLUSTERED_INCIDENTS).write.parquet(str(path))
     got = cj.week_parity_split(spark, str(tmp_path)).first()
     assert (got["iso_week"], got["split"]) == (week, split)
+
+
+# Made-up raw export files: a mid-file header, a part without header, empty and NaN coordinates.
+PART_0 = """Id,Category,DayOfWeek,Date,Time,District,X,Y
+1,THEFT,Friday,01/02/2015,07:00,NORTH,-122.41,37.79
+2,"FRAUD, CARD",Friday,1/2/2015,7:30,NORTH,-122.41,37.79
+Id,Category,DayOfWeek,Date,Time,District,X,Y
+3,THEFT,Friday,01/02/2015,08:00,NORTH,-122.41,
+4,THEFT,Friday,01/02/2015,08:00,NORTH,,37.79
+5,THEFT,Friday,01/02/2015,08:00,NORTH,-122.41,NaN
+"""
+PART_1 = "6,ASSAULT,Monday,02/30/2015,23:59,SOUTH,-122.42,37.72\n"
+
+
+def test_dirty_export_parts_load_and_attach(spark, tmp_path):
+    import datetime
+
+    from precinct.plans import clustering_jobs as cl
+    from precinct.plans import ingest_jobs as ij
+    from precinct.schemas import AREA_ASSIGNMENTS, INCIDENTS
+
+    parts = tmp_path / "parts"
+    parts.mkdir()
+    (parts / "part-0.csv").write_text(PART_0)
+    (parts / "part-1.csv").write_text(PART_1)
+    loaded = {r["incident_id"]: r for r in
+              ij.ingest_export_files(spark, str(parts), str(tmp_path / "out")).collect()}
+    assert sorted(loaded) == [1, 2, 3, 4, 5, 6]
+    assert loaded[2]["category"] == "FRAUD, CARD"
+    assert loaded[1]["hour"] == loaded[2]["hour"] == 7
+    assert loaded[6]["incident_date"] is None
+    usable = sorted(i for i, r in loaded.items() if r["lat"] is not None and r["lon"] is not None)
+    assert usable == [1, 2, 6]
+
+    when = datetime.datetime(2015, 1, 2)
+    incidents = spark.createDataFrame(
+        [(i, 1, r["category"], "d", r["day_of_week"], "01/02/2015", r["time"], r["district"], "NONE",
+          "a", r["lon"], r["lat"], when) for i, r in loaded.items()], INCIDENTS)
+    # Assignment rows repeat per point, as saved by a fit.
+    assignments = spark.createDataFrame(
+        [(1, 37.79, -122.41), (1, 37.79, -122.41), (2, 37.72, -122.42)], AREA_ASSIGNMENTS)
+    merged = cl.attach_clusters(incidents, assignments).collect()
+    assert sorted((r["incident_id"], r["cluster"]) for r in merged) == [(1, 1), (2, 1), (6, 2)]
