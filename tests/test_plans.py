@@ -35,7 +35,8 @@ def read_schemas(plan: str) -> list[str]:
 def test_relational_jobs_stay_in_the_jvm(spark):
     sf = data_dir("sf0.001")
     for job in (hj.hotspot_report_job, hj.hotspot_all_categories, hj.category_counts,
-                cj.contingency_counts, rj.category_monthly_trend, rj.incident_validation_report):
+                hj.hotspot_report_by_year, hj.hotspot_report_by_district, cj.contingency_counts,
+                rj.category_monthly_trend, rj.incident_validation_report):
         plan = plan_of(job(spark, sf))
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
 
