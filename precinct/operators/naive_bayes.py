@@ -71,11 +71,18 @@ class CategoricalNB:
     alpha: float = 1.0
     _cached: list[DataFrame] = field(default_factory=list, repr=False)
 
-    def base(self) -> list[float]:
+    def base(self, names: list[str] | None = None) -> list[float]:
+        """Per class: log prior plus each feature's log likelihood of an unseen value.
+
+        ``names`` restricts the model to some of its features: the counts of
+        the others are unchanged by leaving a feature out, so a model fitted
+        once scores every subset of its features exactly.
+        """
+        used = [self.cardinality[n] for n in (names if names is not None else self.cardinality)]
         out = []
         for n_c in self.class_counts:
             b = math.log(n_c / self.total)
-            for v in self.cardinality.values():
+            for v in used:
                 b += math.log(self.alpha) - math.log(n_c + self.alpha * v)
             out.append(b)
         return out
@@ -145,6 +152,9 @@ def with_class_scores(df: DataFrame, model: CategoricalNB, features: Mapping[str
                       decimals: int | None = None) -> DataFrame:
     """Add ``log_scores``: ARRAY<DOUBLE> of one log score per class, in class order.
 
+    ``features`` may be any subset of the model's features; the scores are
+    then those of the model fitted on that subset.
+
     Each feature's lookup carries ``ln(1 + n(c, f, x) / alpha)`` per class
     (NULL for values never seen in training, which add nothing), so a row's
     score for a class is a sum of five numbers. With ``where``, scores are
@@ -155,7 +165,7 @@ def with_class_scores(df: DataFrame, model: CategoricalNB, features: Mapping[str
     names = list(features)
     for name in names:
         scored = _lookup(scored, model, name, features[name], f"_c_{name}")
-    base = F.array(*[F.lit(float(b)) for b in model.base()])
+    base = F.array(*[F.lit(float(b)) for b in model.base(names)])
 
     def add_terms(b: Column, i: Column) -> Column:
         total = b

@@ -316,21 +316,28 @@ def nb_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     whose removal costs little accuracy adds little to the model. Returns
     ``(dropped, features, correct, total, accuracy_pct)``: ``dropped`` is
     'none' for the full model, ``features`` the features used, comma-joined.
-    The classifier rows are derived once, kept for the five fits and
-    released once the summary is computed.
+    The model is fitted once: leaving a feature out changes none of the
+    other counts, so each variant is the full model scored on fewer
+    features. The classifier rows are derived once, kept for the five
+    scorings and released once the summary is computed.
     """
     rows = classifier_input(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     full = nb_features()
     variants = [("none", full)] + [(name, {k: c for k, c in full.items() if k != name})
                                    for name in full]
+    # One fit serves every variant: leaving a feature out changes no other count.
+    model = nb.fit_categorical_nb(rows.filter(F.col("split") == feat.TRAIN), full)
+    test = F.col("split") == feat.TEST
     out = None
     for dropped, features in variants:
-        preds = categorical_predictions(rows, features=features)
-        acc = evaluation.accuracy(preds.filter(F.col("split") == feat.TEST)).select(
+        preds = nb.predict(rows, model, features, where=test).filter(test)
+        acc = evaluation.accuracy(preds.select(F.col("category").alias("actual"), "predicted")).select(
             F.lit(dropped).alias("dropped"), F.lit(",".join(features)).alias("features"),
             "correct", "total", "accuracy_pct")
         out = acc if out is None else out.unionByName(acc)
-    return _release_after(spark, out, rows)
+    table = _release_after(spark, out, rows)
+    model.release()
+    return table
 
 
 def _release_after(spark: SparkSession, result: DataFrame, kept: DataFrame) -> DataFrame:
