@@ -69,3 +69,19 @@ def test_latest_versions_reduces_before_the_shuffle(spark):
     plan = plan_of(latest_versions(rows))
     assert nodes(plan, "WindowGroupLimit") == 2 and "Partial" in plan
     assert nodes(plan, "Exchange") == 1
+
+
+def test_location_join_broadcasts_under_its_bound(spark):
+    from precinct.sources.tables import read_assignments, read_incidents
+
+    sf = data_dir("sf0.001")
+    incidents, assignments = read_incidents(spark, sf), read_assignments(spark, sf)
+    # Spark's own size-based broadcast is off, so the plans show the library's choice.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = plan_of(cl.attach_clusters(incidents, assignments))
+        big = plan_of(cl.attach_clusters(incidents, assignments, broadcast_rows=0))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert nodes(small, "BroadcastHashJoin") == 1 and nodes(small, "SortMergeJoin") == 0
+    assert nodes(big, "SortMergeJoin") + nodes(big, "ShuffledHashJoin") == 1
