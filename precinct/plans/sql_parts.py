@@ -1,4 +1,4 @@
-"""DuckDB expressions shared by the statements that state what the jobs return.
+"""DuckDB expressions shared by the SQL statements that describe each job's result.
 
 Each job module keeps, beside its Spark plan, a SQL statement that states
 what the job returns; tests run it in DuckDB over the same tables and compare.
