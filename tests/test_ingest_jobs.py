@@ -139,3 +139,16 @@ def test_export_files_ingest_like_the_lines_table(spark, tmp_path):
     bad = {(r["file_name"].rsplit("/", 1)[-1], r["line_no"])
            for r in ij.read_quarantine(spark, str(tmp_path / "out-files")).collect()}
     assert bad == {(f, n) for f in ("a.csv", "b.csv") for n in (6, 8)}
+
+
+def test_ingest_of_headers_and_junk_only(spark, tmp_path):
+    from precinct.schemas import PARSED_INCIDENTS
+
+    files = tmp_path / "exports"
+    files.mkdir()
+    # Made-up export holding no data line: headers, a blank line and cut-short lines.
+    (files / "empty.csv").write_text(csv_lines.HEADER + "\n\n" + csv_lines.HEADER + "\r\n1,THEFT\n2,\n")
+    out = str(tmp_path / "out")
+    typed = ij.ingest_export_files(spark, str(files), out)
+    assert typed.count() == 0 and typed.schema.fieldNames() == PARSED_INCIDENTS.fieldNames()
+    assert sorted(r["line_no"] for r in ij.read_quarantine(spark, out).collect()) == [4, 5]
