@@ -79,6 +79,22 @@ def join_texts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return data, np.concatenate([[0], np.cumsum(sizes)])
 
 
+class Sums:
+    """Hashes of any byte ranges of one block in constant time each, from running sums."""
+
+    def __init__(self, data: np.ndarray, table: np.ndarray = _symbols):
+        up = _powers(_BASE, max(len(data), 1))[:len(data)]
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(table[data] * up)])
+        self._down = _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
+
+    def of(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[begin]) * self._down[begin] + (end - begin).astype(np.uint64))
+
+    def grams(self, n: int) -> np.ndarray:
+        """Hash of each ``n`` consecutive bytes."""
+        return mix((self._sums[n:] - self._sums[:-n]) * self._down[:len(self._sums) - n]) if len(self._sums) > n else self._sums[:0]
+
+
 def find_words(texts: list[bytes | None], separators: np.ndarray, lower: bool) -> Words:
     """Words of each text: maximal runs of bytes that are no separators. Null texts have none."""
     data, starts = join_texts(texts)
@@ -88,11 +104,7 @@ def find_words(texts: list[bytes | None], separators: np.ndarray, lower: bool) -
     inside = np.concatenate([[False], ~separators[data]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     begin, end = edges[::2], edges[1::2]
-    up = _powers(_BASE, len(data))
-    table = _symbols[_LOWER] if lower else _symbols
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(table[data] * up)])
-    down = _powers(pow(_BASE, -1, 1 << 64), len(data))
-    code = mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
+    code = Sums(data, _symbols[_LOWER] if lower else _symbols).of(begin, end)
     return Words(begin, end, code, np.searchsorted(begin, starts))
 
 
@@ -122,13 +134,9 @@ def sliding_minimum(x: np.ndarray, n: int) -> np.ndarray:
 
 
 def leftmost_minimum(x: np.ndarray, n: int) -> np.ndarray:
-    """Position of the first minimum among each ``n`` consecutive values."""
-    least = sliding_minimum(x, n)
-    at = np.arange(len(least), dtype=np.int64)
-    where = at + n - 1
-    for j in range(n - 2, -1, -1):
-        np.copyto(where, at + j, where=x[j:j + len(least)] == least)
-    return where
+    """Position of the first minimum among each ``n`` consecutive hashes, judged by their upper half."""
+    low = np.uint64(0xFFFFFFFF)
+    return (sliding_minimum((x & ~low) | np.arange(len(x), dtype=np.uint64), n) & low).astype(np.int64)
 
 
 def covered(begin: np.ndarray, n: np.ndarray | int, size: int) -> np.ndarray:
