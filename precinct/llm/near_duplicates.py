@@ -9,10 +9,12 @@ left out, and the two meet under one of the forty keys. A pair of similarity
 0.75 misses all of them with probability 1.5e-6.
 
 Documents with equal sets are collapsed first. Under each key, members are
-compared with one chosen member instead of with each other, on their full sets;
-what stays apart from the largest component of its key is then compared with all
-other members there whose signature is near enough. Every pair that shares a
-key is thus compared or already connected, without listing all pairs of a group.
+compared with the most central one instead of with each other, on their full sets:
+the original of a group of edited copies shares more keys than any copy does. What
+stays apart from the largest component of its key then meets the members of that
+key's groups in blocks of bounded size, which count common shingles and report one
+link between two components. Every pair that shares a key is thus compared or
+already connected, and no list of a group's pairs is ever made.
 """
 
 from __future__ import annotations
@@ -28,10 +30,10 @@ from precinct.session import checkpoint_root
 
 SHINGLE = 5
 CHUNKS, VALUES = 10, 4
-# Signatures of a linked pair differ in more values than this once in five million pairs.
-FARTHEST = 24
+# Shingles on either side of a block in which separate members meet.
+BLOCK_SHINGLES = 300_000
 
-_SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, signature array<long>"
+_SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
 
 
 def shingles(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -60,8 +62,8 @@ def shingles(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return code[new], np.bincount(owner[new], minlength=len(texts))
 
 
-def _signatures(code: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Two set digests, keys and packed signature for each text that has shingles."""
+def _signatures(code: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two set digests and the signature's keys for each text that has shingles."""
     begin = (np.cumsum(sizes) - sizes)[sizes > 0]
     digest = np.stack([np.add.reduceat(ts.mix(code + np.uint64(k)), begin) for k in (1, 2)], 1)
     least = np.empty((len(begin), CHUNKS * VALUES), np.uint64)
@@ -69,13 +71,12 @@ def _signatures(code: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nda
         least[:, k] = np.minimum.reduceat(code * factor, begin)
     value = (ts.mix(least) & np.uint64(0xFFFF)).reshape(len(begin), CHUNKS, VALUES)
     place = np.uint64(1) << np.arange(0, 64, 16, dtype=np.uint64)
-    packed = (value * place).sum(2, dtype=np.uint64)
     keys = np.empty((len(begin), CHUNKS, VALUES), np.uint64)
     for out in range(VALUES):
         rest = [j for j in range(VALUES) if j != out]
         keys[:, :, out] = (value[:, :, rest] * place[:3]).sum(2, dtype=np.uint64)
     keys |= (np.arange(CHUNKS * VALUES, dtype=np.uint64) << np.uint64(48)).reshape(CHUNKS, VALUES)
-    return digest, keys.reshape(len(begin), -1), packed
+    return digest, keys.reshape(len(begin), -1)
 
 
 def _sign(batches):
@@ -83,17 +84,16 @@ def _sign(batches):
         ids, texts = batch.column(0), ts.bytes_column(batch, "text")
         for a, b in ts.blocks(texts):
             code, sizes = shingles(texts[a:b])
-            digest, keys, packed = np.zeros((b - a, 2), np.int64), [None] * (b - a), [None] * (b - a)
+            digest, keys = np.zeros((b - a, 2), np.int64), [None] * (b - a)
             if len(code):
                 some = np.flatnonzero(sizes)
-                marks, own, signature = _signatures(code, sizes)
+                marks, own = _signatures(code, sizes)
                 digest[some] = marks.view(np.int64)
-                for i, k, s in zip(some.tolist(), own.view(np.int64), signature.view(np.int64)):
-                    keys[i], packed[i] = k, s
+                for i, k in zip(some.tolist(), own.view(np.int64)):
+                    keys[i] = k
             yield pa.record_batch([ids.slice(a, b - a), pa.array(sizes, pa.int64()), pa.array(digest[:, 0]),
-                                   pa.array(digest[:, 1]), pa.array(keys, pa.list_(pa.int64())),
-                                   pa.array(packed, pa.list_(pa.int64()))],
-                                  names=["doc_id", "n_shingles", "set_a", "set_b", "keys", "signature"])
+                                   pa.array(digest[:, 1]), pa.array(keys, pa.list_(pa.int64()))],
+                                  names=["doc_id", "n_shingles", "set_a", "set_b", "keys"])
 
 
 def _similar(percent: int):
@@ -123,6 +123,53 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return rows.select("a", "b", "text_a", "text_b").mapInArrow(_similar(percent), "a long, b long")
 
 
+def _meet(percent: int):
+    """Links between members that ask and members of other components in one block."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        texts = table["text"].cast(pa.large_binary()).to_pylist()
+        ids, component, asks = (table[c].to_numpy() for c in ("id", "component", "asks"))
+        code, sizes = shingles(texts)
+        first = np.concatenate([[0], np.cumsum(sizes)])
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        theirs = ~asks[owner]
+        order = np.argsort(code[theirs], kind="stable")
+        known, holder = code[theirs][order], owner[theirs][order]
+        links = []
+        for i in np.flatnonzero(asks).tolist():
+            own = code[first[i]:first[i + 1]]
+            low = np.searchsorted(known, own)
+            many = np.searchsorted(known, own, side="right") - low
+            at = np.repeat(low - np.cumsum(many) + many, many) + np.arange(int(many.sum()))
+            both = np.bincount(holder[at], minlength=len(texts))
+            near = np.flatnonzero((both > 0) & (100 * both >= percent * (sizes[i] + sizes - both))
+                                  & (component != component[i]))
+            links += [(ids[i], ids[near[k]]) for k in np.unique(component[near], return_index=True)[1].tolist()]
+        links = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return compare
+
+
+def _separate_links(split: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links of members outside the largest component of a key, from ``split(main, id, component, size)``."""
+    roles = split.groupBy("main", "id").agg(F.max("component").alias("component"), F.max("size").alias("size"))
+    roles = roles.withColumn("apart", F.col("component") != F.col("main"))
+    parts = lambda size: F.ceil(F.sum(size) / BLOCK_SHINGLES).cast("int")
+    blocks = roles.groupBy("main").agg(parts(F.col("size")).alias("rows"),
+                                       parts(F.when(F.col("apart"), F.col("size")).otherwise(0)).alias("columns"))
+    roles = roles.join(blocks, "main")
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    there = roles.select("main", "id", "component", F.lit(False).alias("asks"), own("rows").alias("row"),
+                         every("columns").alias("column"))
+    asking = roles.where("apart").select("main", "id", "component", F.lit(True).alias("asks"),
+                                         every("rows").alias("row"), own("columns").alias("column"))
+    met = there.unionByName(asking).join(texts.select(F.col("doc_id").alias("id"), "text"), "id")
+    return met.groupBy("main", "row", "column").applyInArrow(_meet(percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Groups of documents linked by similar sets of five-word shingles.
 
@@ -136,13 +183,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = texts.mapInArrow(_sign, _SIGNED).checkpoint()
     sets = (signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
-            .agg(F.min(F.struct("doc_id", "keys", "signature")).alias("one"))
-            .select("set_a", "set_b", "n_shingles", F.col("one.doc_id").alias("id"), "one.keys", "one.signature"))
+            .agg(F.min(F.struct("doc_id", "keys")).alias("one"))
+            .select("set_a", "set_b", "n_shingles", F.col("one.doc_id").alias("id"), "one.keys"))
     entries = sets.select("id", F.explode("keys").alias("key"))
-    order = F.struct(F.xxhash64("id").alias("rank"), F.col("id").alias("hub"))
-    hubs = entries.groupBy("key").agg(F.count("*").alias("n"), F.min(order).alias("first")).where("n > 1")
-    members = entries.join(hubs.select("key", "first.hub"), "key").checkpoint()
-    tested = members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = entries.join(shared, "key").checkpoint()
+    central = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    hubs = (members.join(central, "id").groupBy("key")
+            .agg(F.min(F.struct((-F.col("weight")).alias("rank"), F.col("id").alias("hub"))).alias("first")))
+    tested = (members.join(hubs.select("key", "first.hub"), "key").where("id <> hub")
+              .select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct().checkpoint())
     links = _confirm(tested, texts, percent).checkpoint()
     groups = connected_components(links)
 
@@ -151,15 +201,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = (parts.groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top"))
             .where("parts > 1").select("key", F.col("top.component").alias("main")))
-    split = (placed.join(main, "key").join(sets.select("id", "signature"), "id").checkpoint())
-    few = split.where("component <> main").select("key", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "signature")))
-    away = F.expr(f"""aggregate(zip_with(signature, signature_a, (x, y) -> x ^ y), 0, (n, d) -> n
-        + if(d & 65535 = 0, 0, 1) + if(shiftright(d, 16) & 65535 = 0, 0, 1)
-        + if(shiftright(d, 32) & 65535 = 0, 0, 1) + if(shiftright(d, 48) & 65535 = 0, 0, 1)) <= {FARTHEST}""")
-    rest = (split.join(few, "key").where((F.col("component") != F.col("component_a")) & away)
-            .select(F.greatest("id", "id_a").alias("a"), F.least("id", "id_a").alias("b")).distinct()
-            .join(tested.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    groups = connected_components(links.unionByName(_confirm(rest, texts, percent)))
+    split = placed.join(main, "key").join(sets.select("id", F.col("n_shingles").alias("size")), "id")
+    groups = connected_components(links.unionByName(_separate_links(split, texts, percent)))
 
     member_of = (sets.select("set_a", "set_b", "n_shingles", "id").join(groups, "id", "left")
                  .select("set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component")))
