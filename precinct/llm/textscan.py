@@ -8,6 +8,7 @@ are cut by bytes, not rows: a few very long texts do not raise memory.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -147,6 +148,11 @@ def covered(begin: np.ndarray, n: np.ndarray | int, size: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
+def process_cache() -> dict:
+    """Values that later tasks of the same Python worker may use again."""
+    return vars(sys).setdefault("_text_operator_cache", {})
+
+
 def bytes_column(batch, name: str) -> list[bytes | None]:
     """A string column of an Arrow batch as UTF-8 bytes."""
     import pyarrow as pa
