@@ -155,9 +155,10 @@ def sample_and_fit(docs: DataFrame, learn: Column, per_language: int = 300, long
     The sample is drawn by a hash of the id among texts of at most ``longest`` bytes.
     """
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    rows = (docs.where(learn & F.col("lang").isNotNull() & F.octet_length("text").between(1, longest))
-            .select("doc_id", "lang", "text").withColumn("place", place).where(F.col("place") <= per_language)
-            .select("lang", "text").collect())
+    # Only ids are ranked; the texts of the few chosen ones are read afterwards.
+    chosen = (docs.where(learn & F.col("lang").isNotNull() & F.octet_length("text").between(1, longest))
+              .select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= per_language))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text").collect()
     return fit([r.text.encode() for r in rows], [r.lang for r in rows]) if rows else None
 
 

@@ -104,10 +104,9 @@ def sample_and_fit(docs: DataFrame, labels: DataFrame, most: int = 4000, longest
     ``labels(doc_id, quality)`` says 1 for good and 0 for bad; null labels are left out.
     """
     chosen = (labels.select("doc_id", "quality").where("quality IS NOT NULL AND doc_id IS NOT NULL")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * most))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .where(F.octet_length("text") <= longest).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-            .select("text", "quality").collect())
+            .where(F.octet_length("text") <= longest).select("text", "quality").collect())
     return fit([r.text.encode() for r in rows], np.array([r.quality == 1 for r in rows])) if rows else None
 
 
