@@ -1,6 +1,6 @@
 """Secrets in documents: candidate strings, and a random forest that removes false positives.
 
-Candidates are long runs of letters, digits and a few signs that hold a digit. What
+Candidates are long runs of letters, digits and a few signs that hold a digit or are all capitals. What
 tells a credential from a phone number, an address or a version is how it is built
 and where it stands: its length, how often its characters change class, how much of
 it dictionary words cover, the path before it in the same word and the words
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from precinct.session import checkpoint_root
 
-_RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*+"
+_RUN = r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*+|[A-Z]{16,}+)"
 _HINT = r"(?i)passw|pwd|secret|token|api.?key|auth|cred|bearer|private"
 FEATURES = ["size", "changes", "digits", "capitals", "variety", "dictionary", "path_size", "path_hint", "hint", "marks"]
 
@@ -33,7 +33,7 @@ def find_candidates(docs: DataFrame, least: int = 12) -> DataFrame:
     """
     words = docs.select("doc_id", F.split("text", r"[ \t\n\x0B\f\r]+").alias("words"))
     found = F.expr(rf"""transform(
-        filter(transform(words, (w, i) -> if(length(w) >= {least} AND w RLIKE '[0-9]', i, NULL)), i -> i IS NOT NULL),
+        filter(transform(words, (w, i) -> if(length(w) >= {least} AND w RLIKE '[0-9]|[A-Z]{{16}}', i, NULL)), i -> i IS NOT NULL),
         i -> named_struct('word', i, 'full', words[i],
                           'before', concat_ws(' ', if(i > 1, words[i - 2], ''), if(i > 0, words[i - 1], ''))))""")
     rows = words.select("doc_id", F.explode(found).alias("x")).select("doc_id", "x.*")
