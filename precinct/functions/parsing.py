@@ -84,6 +84,11 @@ def usable_point(x: Column | str = "x", y: Column | str = "y") -> Column:
     return xc.isNotNull() & yc.isNotNull() & ~F.isnan(xc) & ~F.isnan(yc)
 
 
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """Exact seconds between two times without a zone, whatever the session's time zone."""
+    return (_col(later) - _col(earlier)).cast("interval second").cast("decimal(20,6)")
+
+
 def two_digits(n: Column | str) -> Column:
     """Zero-padded two-digit text of a small integer ('7' -> '07')."""
     return F.lpad(_col(n).cast("string"), 2, "0")
@@ -91,7 +96,8 @@ def two_digits(n: Column | str) -> Column:
 
 # CSV with double-quote quoting: a field is either quoted (doubled quotes
 # inside stand for one quote) or a run of characters without commas and quotes.
-_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive repeats keep no way back, so the length of a field is no limit.
+_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 
 def csv_line_pattern(n_fields: int) -> str:

@@ -23,6 +23,7 @@ renumbered 1..k' in their previous order.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
@@ -39,8 +40,8 @@ from precinct.session import checkpoint_root
 
 Centroids = list[tuple[int, float, float]]
 
-# Exact coordinate sums: |degrees| < 1e5 kept to 1e-15, weights below 1e12.
-_COORD = "decimal(20,15)"
+# Exact coordinate sums: values below 1e10 kept to 1e-15, weights below 1e12.
+COORDINATE = "decimal(25,15)"
 _WEIGHT = "decimal(12,0)"
 
 
@@ -103,7 +104,7 @@ _LATW, _LONW = "_latw", "_lonw"
 
 def _exact_weighted(lat: str = "lat", lon: str = "lon", w: str = "w") -> tuple[Column, Column]:
     w_dec = F.col(w).cast(_WEIGHT)
-    return F.col(lat).cast(_COORD) * w_dec, F.col(lon).cast(_COORD) * w_dec
+    return F.col(lat).cast(COORDINATE) * w_dec, F.col(lon).cast(COORDINATE) * w_dec
 
 
 def _weighted_coords(points_w: DataFrame) -> tuple[Column, Column]:
@@ -147,13 +148,14 @@ def _advance(rows: list) -> tuple[Centroids, dict[int, int], dict[int, int]]:
     return new, renumber, sizes
 
 
-def lloyd(points_w: DataFrame, start: Centroids, max_passes: int, *,
+def lloyd(points_w: DataFrame, start: Centroids, max_passes: int | None, *,
           until_stable: bool = False, track_moves: bool = False, first_pass: int = 1,
           on_pass: Callable[[int, Centroids], None] | None = None) -> KMeansResult:
     """Run Lloyd passes from ``start`` over weighted points ``(lat, lon, w)``.
 
     ``until_stable`` stops after the first pass in which no point changes
-    centroid. ``on_pass(p, centroids)`` is called after every pass (to save
+    centroid. Without ``max_passes`` it also stops if rounding makes the
+    centroids return to an earlier state, which would repeat for ever. ``on_pass(p, centroids)`` is called after every pass (to save
     state). ``first_pass`` numbers passes when resuming.
 
     Sums are exact, so a pass that gives back the centroids it started from
@@ -166,7 +168,8 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int, *,
     previous = None
     trace: list[PassStats] = []
     sizes: dict[int, int] = {}
-    last = first_pass + max_passes - 1
+    last = first_pass + (sys.maxsize // 2 if max_passes is None else max_passes) - 1
+    states = {tuple(current)}
     passes_run = first_pass - 1
     need_moves = until_stable or track_moves
     for p in range(first_pass, last + 1):
@@ -203,8 +206,10 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int, *,
             break
         if on_pass is not None:
             on_pass(p, current)
-        if not current:
+        if not current or max_passes is None and tuple(current) in states:
             break
+        if max_passes is None:
+            states.add(tuple(current))
     return KMeansResult(current, passes_run, sizes, trace, origins)
 
 

@@ -29,6 +29,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from precinct.session import checkpoint_root
+
 # A feature table is broadcast when it has at most this many rows; above it the
 # join falls back to a shuffle join, which is exact at any size.
 BROADCAST_ROWS = 200_000
@@ -140,7 +142,8 @@ def fit_categorical_nb(train: DataFrame, features: Mapping[str, Column],
 
 def _lookup(df: DataFrame, model: CategoricalNB, name: str, value: Column, out: str) -> DataFrame:
     table = model.tables[name].select(F.col("value").alias(f"_v_{name}"), F.col("terms").alias(out))
-    if model.table_rows[name] <= BROADCAST_ROWS:
+    # Each row holds one number per class.
+    if model.table_rows[name] * max(len(model.classes), 1) <= BROADCAST_ROWS:
         table = F.broadcast(table)
     return (df.withColumn(f"_k_{name}", value.cast("string"))
               .join(table, F.col(f"_k_{name}") == F.col(f"_v_{name}"), "left")
@@ -205,9 +208,9 @@ def predict(df: DataFrame, model: CategoricalNB, features: Mapping[str, Column],
     combos = wanted.select(*keys).distinct()
     scored = with_class_scores(combos, model, {n: F.col(k) for k, n in zip(keys, names)},
                                "_scores", None, TIE_DECIMALS)
-    preds = (scored.select(*[F.col(k).alias(f"_p{k}") for k in keys],
-                           predicted_class(model, F.col("_scores")).alias("_pred"))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
+    checkpoint_root(df.sparkSession)
+    preds = scored.select(*[F.col(k).alias(f"_p{k}") for k in keys],
+                          predicted_class(model, F.col("_scores")).alias("_pred")).checkpoint()
     if preds.count() <= BROADCAST_ROWS:
         preds = F.broadcast(preds)
     cond = None

@@ -9,8 +9,6 @@ joins the test rows to the small per-feature tables without shuffling them.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +18,9 @@ from precinct.operators import evaluation, features as feat, multinomial as mn,
 from precinct.plans.sql_parts import DATE, HOUR
 from precinct.schemas import CLUSTERED_INCIDENTS
 from precinct.sources.tables import read_clustered
-from precinct.session import scratch_path
+from precinct.session import scratch_path, stored
 from precinct.sources.writers import write_headerless_csv
 
-log = logging.getLogger(__name__)
-
 ROW_VALUES = [f.name for f in CLUSTERED_INCIDENTS.fields]
 SEED = 2300
 
@@ -295,17 +291,17 @@ def categorical_nb_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The full categorical classifier job: split with top-up, fit, predict, measure.
 
     Writes the test rows' ``actual,predicted`` pairs as headerless CSV to
-    ``output_dir`` (or a fresh folder under the checkpoint folder) and logs
-    the accuracy. Returns one row per used row: ``(incident_id, split,
-    actual, predicted)``, kept in memory for the caller.
+    ``output_dir`` (or a fresh folder under the checkpoint folder) and their
+    accuracy as a one-row table beside it, in a folder of the same name ending
+    in ``-accuracy``. Returns one row per used row: ``(incident_id, split,
+    actual, predicted)``, as stored under the checkpoint folder.
     """
     preds = categorical_predictions(classifier_input(spark, data_dir), top_up, seed)
-    preds = preds.select("incident_id", "split", "actual", "predicted").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    preds = stored(preds.select("incident_id", "split", "actual", "predicted"), "nb-rows")
+    target = (output_dir or scratch_path(spark, "nb-predictions")).rstrip("/")
     test = preds.filter(F.col("split") == feat.TEST)
-    write_headerless_csv(test.select("actual", "predicted"),
-                         output_dir or scratch_path(spark, "nb-predictions"))
-    _report_accuracy("categorical Naive Bayes", test)
+    write_headerless_csv(test.select("actual", "predicted"), target)
+    evaluation.accuracy(test).write.parquet(f"{target}-accuracy")
     return preds
 
 
@@ -437,12 +433,6 @@ def nb_top_up_sweep(spark: SparkSession, data_dir: str, shares=TOP_UP_SHARES,
     return _release_after(spark, result, rows)
 
 
-def _report_accuracy(model: str, test: DataFrame) -> None:
-    acc = evaluation.accuracy(test).first()
-    log.info("%s accuracy: %s%% (%s of %s test rows)", model, acc["accuracy_pct"],
-             acc["correct"], acc["total"])
-
-
 # -- multinomial Naive Bayes on hashed tokens ------------------------------------------------
 
 
@@ -485,29 +475,37 @@ def multinomial_predictions(rows: DataFrame, top_up: float = 0.0, seed: int = SE
     """Fit on the training rows, predict the test rows: ``(incident_id, split, actual, predicted)``.
 
     Odd weeks train and even weeks test; ``top_up`` moves a seeded share of
-    even-week rows into training, as the categorical job does.
+    even-week rows into training, as the categorical job does. Without a
+    training row there is no model and every prediction is NULL.
     """
     if top_up > 0:
         rows = feat.top_up_training(rows, top_up, seed, value_cols=ROW_VALUES)
     hashed = (mn.hash_features(rows).select("incident_id", "category", "split", "features")
               .persist(StorageLevel.MEMORY_AND_DISK))
     labels = mn.index_labels(hashed)
+    train = hashed.filter((F.col("split") == feat.TRAIN) & F.col("category").isNotNull())
+    if train.isEmpty():
+        hashed.unpersist()
+        return hashed.select("incident_id", "split", F.col("category").alias("actual"),
+                             F.lit(None).cast("string").alias("predicted"))
     train = hashed.filter(F.col("split") == feat.TRAIN)
     fitted = mn.fit_multinomial_nb(train, labels)
+    hashed.unpersist()
     test = mn.predict_multinomial_nb(hashed.filter(F.col("split") == feat.TEST), fitted)
     both = train.withColumn("predicted", F.lit(None).cast("string")).unionByName(
         test, allowMissingColumns=True)
     return both.select("incident_id", "split", F.col("category").alias("actual"), "predicted")
 
 
-def multinomial_nb_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def multinomial_nb_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and test the hashed multinomial model on the week-parity split (no top-up).
 
-    Logs the accuracy on the test rows and returns one row per used row.
+    Returns one row per used row, as stored under the checkpoint folder, and writes
+    the accuracy on the test rows to ``output_dir`` (or a fresh folder there).
     """
-    preds = multinomial_predictions(classifier_input(spark, data_dir)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    _report_accuracy("multinomial Naive Bayes", preds.filter(F.col("split") == feat.TEST))
+    preds = stored(multinomial_predictions(classifier_input(spark, data_dir)), "multinomial-rows")
+    evaluation.accuracy(preds.filter(F.col("split") == feat.TEST)).write.parquet(
+        output_dir or scratch_path(spark, "multinomial-accuracy"))
     return preds
 
 

@@ -8,9 +8,6 @@ Spark job that returns only ``k`` rows to the driver.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +19,7 @@ from precinct.operators.counts import row_count as count_rows
 from precinct.operators.joins import BROADCAST_ROWS, lookup_join
 from precinct.plans.sql_parts import USABLE_POINT
 from precinct.schemas import AREA_ASSIGNMENTS
-from precinct.session import scratch_path
+from precinct.session import path_kind, scratch_path, stored
 from precinct.sources import writers
 from precinct.sources.tables import read_assignments, read_centroids, read_incidents
 
@@ -91,8 +88,8 @@ def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """One k-means update from the saved centroids: mean point of each centroid's nearest points."""
     df = _saved_assignment(spark, data_dir)
     return df.groupBy(F.col("_b.cluster").alias("cluster")).agg(
-        (F.sum(F.col("lat").cast("decimal(20,15)")) / F.count(F.lit(1))).cast("double").alias("lat"),
-        (F.sum(F.col("lon").cast("decimal(20,15)")) / F.count(F.lit(1))).cast("double").alias("lon"),
+        (F.sum(F.col("lat").cast(km.COORDINATE)) / F.count(F.lit(1))).cast("double").alias("lat"),
+        (F.sum(F.col("lon").cast(km.COORDINATE)) / F.count(F.lit(1))).cast("double").alias("lon"),
         F.count(F.lit(1)).alias("n"))
 
 
@@ -147,7 +144,7 @@ def kmeans_area_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     fit = km.lloyd(points_w, start, passes)
     points_w.unpersist()
     rows = km.points_of(read_incidents(spark, data_dir), keep=["incident_id"])
-    out = km.assign(rows, fit.centroids, out="area").select("incident_id", "lat", "lon", "area")
+    out = stored(km.assign(rows, fit.centroids, out="area").select("incident_id", "lat", "lon", "area"), "areas")
     target = output_dir or scratch_path(spark, "area-assignments")
     writers.write_headerless_csv(out.select("area", "lat", "lon"), target)
     return out
@@ -156,39 +153,27 @@ def kmeans_area_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 class _PassStore:
     """Centroids saved after every pass as a small table, so a stopped fit resumes.
 
-    Saves run on a background thread while the next pass computes; a stop
-    loses at most the saves still in flight, and the resumed run repeats
-    those passes with the same (exact) result.
+    Each save is complete before the next pass begins, so a failed one stops the fit.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self._pool = ThreadPoolExecutor(max_workers=1)
-        self._pending: list = []
 
-    def latest(self) -> tuple[int, km.Centroids] | None:
-        try:
-            saved = self.spark.read.parquet(self.state_dir)
-        except Exception:  # no pass saved yet
+    def latest(self, up_to: int) -> tuple[int, km.Centroids] | None:
+        """The last saved pass not beyond ``up_to``."""
+        if path_kind(self.spark, self.state_dir) is None:
             return None
-        last = saved.agg(F.max("pass").alias("p")).first()["p"]
+        saved = self.spark.read.schema("cluster int, lat double, lon double, pass int").parquet(self.state_dir)
+        last = saved.filter(F.col("pass") <= up_to).agg(F.max("pass").alias("p")).first()["p"]
         if last is None:
             return None
         return int(last), km.collect_centroids(saved.filter(F.col("pass") == last))
 
-    def _write(self, pass_no: int, centroids: km.Centroids) -> None:
+    def save(self, pass_no: int, centroids: km.Centroids) -> None:
         df = km.centroids_frame(self.spark, centroids).coalesce(1)
         df.write.mode("overwrite").parquet(f"{self.state_dir}/pass={pass_no}")
 
-    def save(self, pass_no: int, centroids: km.Centroids) -> None:
-        self._pending.append(self._pool.submit(self._write, pass_no, list(centroids)))
-
-    def flush(self) -> None:
-        for f in self._pending:
-            f.result()
-        self._pending.clear()
-
 
 def kmeans_resume_job(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                       passes: int = 30) -> DataFrame:
@@ -200,7 +185,7 @@ def kmeans_resume_job(spark: SparkSession, data_dir: str, state_dir: str | None
     ``(area, lat, lon, n)`` with ``n`` the points nearest to each final centroid.
     """
     store = _PassStore(spark, state_dir or scratch_path(spark, "kmeans-state"))
-    saved = store.latest()
+    saved = store.latest(passes)
     if saved is None:
         done, start = 0, km.collect_centroids(read_centroids(spark, data_dir))
     else:
@@ -208,7 +193,6 @@ def kmeans_resume_job(spark: SparkSession, data_dir: str, state_dir: str | None
     points_w = _weighted(spark, data_dir)
     if done < passes:
         fit = km.lloyd(points_w, start, passes - done, first_pass=done + 1, on_pass=store.save)
-        store.flush()
         final = fit.centroids
     else:
         final = start
@@ -228,16 +212,11 @@ def kmeans_until_stable(spark: SparkSession, data_dir: str, max_passes: int = 10
     return out.withColumn("passes", F.lit(fit.passes).cast("int"))
 
 
-def kmeans_converged_fit(spark: SparkSession, data_dir: str, k: int = 40, seed: int = SEED,
-                         max_passes: int = 1000) -> DataFrame:
-    """Fit ``k`` centroids from data seeds until the assignment no longer changes.
-
-    Lloyd's algorithm reaches a fixed point in finitely many passes; ``max_passes``
-    only guards against pathological inputs.
-    """
+def kmeans_converged_fit(spark: SparkSession, data_dir: str, k: int = 40, seed: int = SEED) -> DataFrame:
+    """Fit ``k`` centroids from data seeds until the assignment no longer changes."""
     points_w = _weighted(spark, data_dir)
     start = km.collect_centroids(km.seed_centroids(points_w, k, seed))
-    fit = km.lloyd(points_w, start, max_passes, until_stable=True)
+    fit = km.lloyd(points_w, start, None, until_stable=True)
     sizes = km.nearest_sizes(points_w, fit.centroids)
     points_w.unpersist()
     return km.centroids_frame(spark, fit.centroids, sizes)
@@ -346,17 +325,17 @@ def attach_clusters(incidents: DataFrame, assignments: DataFrame,
 
 
 def attach_clusters_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                        parts: int | None = 4) -> DataFrame:
+                        parts: int | None = None) -> DataFrame:
     """Merge saved areas into the incidents by location and write the clustered export.
 
     Writes CSV parts with a header line to ``output_dir`` (or a fresh folder
-    under the checkpoint folder) and returns the merged rows.
+    under the checkpoint folder), one per partition unless ``parts`` is given,
+    and returns the merged rows as written.
     """
     merged = attach_clusters(read_incidents(spark, data_dir), read_assignments(spark, data_dir))
-    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
     target = output_dir or scratch_path(spark, "clustered-export")
     writers.write_clustered_parts(merged, target, parts)
-    return merged
+    return writers.read_clustered_parts(spark, target)
 
 
 ATTACH_CLUSTERS_JOB_SQL = f"""

@@ -6,17 +6,13 @@ text line of the export files) from that folder.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from precinct.session import scratch_path
+from precinct.session import path_kind, scratch_path
 from precinct.sources import csv_lines
 from precinct.sources.tables import read_lines
 
-log = logging.getLogger(__name__)
-
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line except copies of the header, with one final carriage return removed."""
@@ -97,8 +93,8 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, target: str) -> DataFram
     ``table=incidents`` holds the typed rows and ``table=quarantine`` the
     malformed lines (``file_name``, ``line_no`` and the raw ``line``; their
     typed columns are NULL). Header copies and empty lines are dropped.
-    Logs the counts of lines read, loaded and quarantined and returns the
-    typed table as written.
+    The counts of lines read, loaded and quarantined are kept beside them (see
+    :func:`read_line_counts`). Returns the typed table as written.
     """
     target = target.rstrip("/")
     # Line counts are gathered while the table is written (no extra scan).
@@ -109,7 +105,8 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, target: str) -> DataFram
         F.count_if(F.col("status") == "malformed").alias("quarantined"))
     out = csv_lines.ingest_rows(classified)
     out.write.mode("overwrite").partitionBy("table").parquet(target)
-    log.info("export lines: %s", seen.get)
+    spark.createDataFrame([seen.get], "read long, loaded long, quarantined long").coalesce(1).write.parquet(
+        f"{target}/_line_counts")
     return read_ingested(spark, target)
 
 
@@ -117,18 +114,24 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The typed incident table written by :func:`incident_csv_ingest` under ``target``."""
     from precinct.schemas import PARSED_INCIDENTS
 
-    try:
-        return spark.read.parquet(f"{target}/table=incidents").drop("line")
-    except Exception:  # no line was loaded
-        return spark.createDataFrame([], PARSED_INCIDENTS)
+    return _read(spark, f"{target}/table=incidents", PARSED_INCIDENTS)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """``(file_name, line_no, line)`` of the lines :func:`incident_csv_ingest` set aside."""
-    try:
-        return spark.read.parquet(f"{target}/table=quarantine").select("file_name", "line_no", "line")
-    except Exception:  # no line was malformed
-        return spark.createDataFrame([], "file_name string, line_no bigint, line string")
+    return _read(spark, f"{target}/table=quarantine", "file_name string, line_no bigint, line string")
+
+
+def read_line_counts(spark: SparkSession, target: str) -> DataFrame:
+    """``(read, loaded, quarantined)``: the line counts of the load into ``target``."""
+    return spark.read.parquet(f"{target}/_line_counts")
+
+
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A part of the dataset, empty where no line belonged to it."""
+    if path_kind(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 INCIDENT_CSV_INGEST_SQL = f"""

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from precinct.functions.parsing import WEEKDAYS, date_of, hour_of, occurred_at, usable_point
+from precinct.functions.parsing import WEEKDAYS, date_of, hour_of, occurred_at, seconds_between, usable_point
 from precinct.operators import sketches
 from precinct.operators.joins import BROADCAST_ROWS
 from precinct.operators.versions import OFFENCE_KEY, latest_versions
@@ -182,8 +182,7 @@ def approx_report_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     """Approximate median, 90th and 99th percentile of reporting delay in hours, per category."""
     df = read_incidents(spark, data_dir).filter(date_of("date_text").isNotNull())
     occurred = occurred_at("date_text", "time_text")
-    delay = (F.unix_micros(F.col("reported_at").cast("timestamp"))
-             - F.unix_micros(occurred.cast("timestamp"))) / F.lit(3.6e9)
+    delay = seconds_between(occurred, "reported_at").cast("double") / F.lit(3600.0)
     q = sketches.approx_quantiles(delay, [0.5, 0.9, 0.99])
     out = df.groupBy("category").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
     return out.select("category", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),

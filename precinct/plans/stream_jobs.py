@@ -1,7 +1,7 @@
 """Streaming jobs over the incident tables, run until all available files are processed.
 
 Each job takes ``(spark, data_dir)``, streams the named table's files from
-that folder (one file per micro-batch), keeps its progress and state in a
+that folder, keeps its progress and state in a
 checkpoint under the session's checkpoint folder, and returns its result
 table. ``out`` and ``checkpoint`` may be given to resume an earlier run.
 """
@@ -18,8 +18,8 @@ from precinct.functions.parsing import usable_point
 from precinct.plans import classifier_jobs as cj
 from precinct.plans.sql_parts import DATE, HOUR, MINUTES, USABLE_POINT
 from precinct.schemas import CLUSTERED_INCIDENTS, INCIDENT_LINES, INCIDENTS
-from precinct.session import scratch_path
-from precinct.sources.tables import read_assignments, read_centroids, read_clustered
+from precinct.session import path_kind, scratch_path
+from precinct.sources.tables import read_assignments, read_centroids, read_clustered, table_path
 from precinct.streaming import incidents as st
 from precinct.streaming.runner import file_stream
 
@@ -29,15 +29,20 @@ def _paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | No
     return (out or f"{base}/out").rstrip("/"), (checkpoint or f"{base}/checkpoint").rstrip("/")
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame:
-    return file_stream(spark, data_dir, schema, glob=f"{table}.parquet")
+def _stream(spark: SparkSession, data_dir: str, table: str, schema,
+            files_per_batch: int | None = None) -> DataFrame:
+    """Stream a table that is a folder of part files, or a single file beside other tables."""
+    path = table_path(data_dir, table)
+    if path_kind(spark, path) == "file":  # a stream's path must be a folder
+        return file_stream(spark, data_dir, schema, f"{table}.parquet", files_per_batch)
+    return file_stream(spark, path, schema, None, files_per_batch)
 
 
 def incident_stream_ingest(spark: SparkSession, data_dir: str, out: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
     """Typed incidents from export lines streamed a file at a time (bad lines quarantined)."""
     out, checkpoint = _paths(spark, "stream-ingest", out, checkpoint)
-    st.ingest_lines(_stream(spark, data_dir, "incident_lines", INCIDENT_LINES), out, checkpoint)
+    st.ingest_lines(_stream(spark, data_dir, "incident_lines", INCIDENT_LINES, 1), out, checkpoint)
     return st.read_ingested(spark, out)
 
 

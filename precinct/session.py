@@ -9,9 +9,10 @@ storage, so it is the operator's setting, not ours.
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins and
 # partition counts from runtime sizes, and splits skewed join partitions.
@@ -45,14 +46,16 @@ def build_session(app_name: str = "precinct", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Taken from the session (``spark.checkpoint.dir``). Where it is unset, the
-    session's warehouse folder, the cluster's shared location for managed
-    tables, gets a ``_checkpoints`` folder that becomes the checkpoint folder.
+    Taken from the session (``spark.checkpoint.dir``). A cluster must set it to
+    shared storage. Only a local session without it falls back to a
+    ``_checkpoints`` folder under its warehouse.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not re.match(r"local(\[|$)", spark.sparkContext.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             root = f"{warehouse.rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
@@ -60,6 +63,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the checkpoint folder and read back, to be used several times."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``folder``, ``file``, or None where nothing lies; failures to look are raised."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        return None
+    return "folder" if files.getFileStatus(where).isDirectory() else "file"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -9,15 +9,11 @@ operators, so a streamed result equals the batch job over the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from precinct.functions.geometry import Centroids, nearest
-from precinct.functions.parsing import date_of, hour_of, occurred_at, usable_point
+from precinct.functions.parsing import date_of, hour_of, occurred_at, seconds_between, usable_point
 from precinct.operators.versions import OFFENCE_KEY, latest_versions
 from precinct.schemas import INCIDENTS, PARSED_INCIDENTS
 from precinct.sources import csv_lines
@@ -118,8 +114,7 @@ def read_hotspot_hours(spark: SparkSession, out: str) -> DataFrame:
 def late_reports(incidents: DataFrame, out: str, checkpoint: str, days: float = 30.0) -> None:
     """Append rows reported more than ``days`` after the incident (rows without a date skipped)."""
     occurred = occurred_at("date_text", "time_text")
-    delay = ((F.unix_micros(F.col("reported_at").cast("timestamp"))
-              - F.unix_micros(occurred.cast("timestamp"))) / F.lit(86_400_000_000.0))
+    delay = seconds_between(occurred, "reported_at").cast("double") / F.lit(86_400.0)
     flagged = (incidents.filter(date_of("date_text").isNotNull())
                .select("incident_id", "offence_no", "category", occurred.alias("occurred"),
                        "reported_at", delay.alias("delay_days"))
@@ -175,54 +170,28 @@ def compact_offences(spark: SparkSession, out: str, target: str) -> None:
     read_current_offences(spark, out).write.mode("overwrite").parquet(target)
 
 
-_DELTA_SCHEMA = "day int, category string, delta int"
-_STATE_SCHEMA = "ts long, day int, category string"
-
-
-def _version_deltas(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one offence: -1 for its previous latest version, +1 for a newer one."""
-    best = None
-    for pdf in batches:
-        row = pdf.loc[pdf["ts"].idxmax()]
-        if best is None or row["ts"] > best["ts"]:
-            best = row
-    old = state.get if state.exists else None
-    if best is None or (old is not None and best["ts"] <= old[0]):
-        return
-    out = []
-    if old is not None and old[1] is not None:
-        out.append((old[1], old[2], -1))
-    day = None if pd.isna(best["day"]) else int(best["day"])
-    category = None if pd.isna(best["category"]) else best["category"]
-    if day is not None:
-        out.append((day, category, 1))
-    state.update((int(best["ts"]), day, category))
-    if out:
-        yield pd.DataFrame(out, columns=["day", "category", "delta"])
+_VERSION_SCHEMA = ("incident_id bigint, offence_no int, reported_at timestamp_ntz, "
+                   "incident_date date, category string")
 
 
 def daily_offence_counts(incidents: DataFrame, out: str, checkpoint: str) -> None:
     """Keep per-day offence counts correct under late rows and revisions.
 
-    Operator state holds each offence's latest version; when a newer version
-    arrives the offence's old (day, category) loses one and the new one gains
-    one. The deltas are appended exactly once; the counts are their sums.
+    Operator state holds each offence's latest version. Every batch appends the
+    offences it touched, and the counts are taken over the latest entry of each.
     """
-    keyed = incidents.select(
-        *OFFENCE_KEY, F.unix_micros(F.col("reported_at").cast("timestamp")).alias("ts"),
-        F.unix_date(date_of("date_text")).alias("day"), "category")
-    deltas = keyed.groupBy(*OFFENCE_KEY).applyInPandasWithState(
-        _version_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    run_available(deltas.writeStream.outputMode("append").foreachBatch(batch_sink(out)), checkpoint)
+    latest = (incidents.select(*OFFENCE_KEY, "reported_at", date_of("date_text").alias("incident_date"), "category")
+              .groupBy(*OFFENCE_KEY)
+              .agg(F.max("reported_at").alias("reported_at"),
+                   F.max_by(F.struct("incident_date", "category"), "reported_at").alias("now"))
+              .select(*OFFENCE_KEY, "reported_at", "now.*"))
+    run_available(latest.writeStream.outputMode("update").foreachBatch(batch_sink(out)), checkpoint)
 
 
 def read_daily_offence_counts(spark: SparkSession, out: str) -> DataFrame:
-    deltas = read_batches(spark, out, _DELTA_SCHEMA)
-    counts = deltas.groupBy("day", "category").agg(F.sum("delta").alias("offences"))
-    return (counts.filter(F.col("offences") > 0)
-                  .select(F.date_from_unix_date("day").alias("day"), "category",
-                          F.col("offences").cast("bigint")))
+    current = latest_versions(read_batches(spark, out, _VERSION_SCHEMA))
+    return (current.filter(F.col("incident_date").isNotNull())
+            .groupBy(F.col("incident_date").alias("day"), "category").agg(F.count(F.lit(1)).alias("offences")))
 
 
 # -- scoring arriving incidents ----------------------------------------------------------------

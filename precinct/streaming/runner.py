@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from precinct.session import path_kind
+
 BATCH = "batch_id"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
-                files_per_batch: int | None = 1) -> DataFrame:
+                files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``folder`` (optionally those matching ``glob``) as they arrive."""
     reader = spark.readStream.schema(schema)
     if glob:
@@ -49,18 +51,17 @@ def batch_sink(path: str) -> Callable[[DataFrame, int], None]:
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows written by a batch sink (without the batch column); empty if none yet."""
-    try:
-        return spark.read.parquet(path).drop(BATCH)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
+    return _read_all(spark, path, schema).drop(BATCH)
+
+
+def _read_all(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    empty = spark.createDataFrame([], schema).withColumn(BATCH, F.lit(None).cast("long"))
+    return spark.read.schema(empty.schema).parquet(path) if path_kind(spark, path) else empty
 
 
 def read_latest_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows of the newest batch partition: for sinks that write a full result per batch."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
+    df = _read_all(spark, path, schema)
     last = df.agg(F.max(BATCH)).first()[0]
     return df.filter(F.col(BATCH) == F.lit(last)).drop(BATCH)
 
