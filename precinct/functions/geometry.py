@@ -3,11 +3,8 @@
 Finding the nearest of k centroids is the inner loop of every k-means pass,
 so it runs as a vectorised NumPy kernel over Arrow batches (a pandas UDF):
 each batch computes a (rows x k) squared-distance matrix and its row-wise
-argmin. Measured on 36k points, one pass over 10 centroid sets (550
-centroids) takes 0.5 s this way against 6.6 s with Spark's interpreted
-higher-order functions and over 100 s with unrolled expressions. Spark still
-partitions the points and aggregates the result; only the distance kernel
-is NumPy.
+argmin. Spark still partitions the points and aggregates the result; only the
+distance kernel is NumPy.
 
 Centroid sets are small (k rows) and travel with the function. Centroids
 are ordered by cluster number, and ``argmin`` returns the first minimum, so
