@@ -7,8 +7,10 @@ and the likeness expected of a neighbour, and cells are visited in the order of
 product of these chances until enough of it is covered. Candidates of all tables
 are merged and ranked by their exact inner product.
 
-Vectors and probes meet by cell. Cells grow in number with the table, and crowded
-ones are split into blocks, so no task holds more than a bounded number of vectors.
+Cells grow in number with the table. Vectors and queries meet in districts of
+neighbouring cells, to which a query goes once however many of their cells it visits.
+Crowded districts are split into blocks of vectors and of queries, so that no task
+holds more than a bounded number of either.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 TABLES = 2
 WIDTH = 1.5
 CELLS = 7  # of each projection, the outer ones open
-BLOCK = 4000  # vectors of a cell that one task ranks at once
+BLOCK = 10_000  # vectors, and queries, of a district that one task holds at once
 
 
 def _projections(table: int, dims: int, hashes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,8 +57,12 @@ def probes(points: np.ndarray, turn: np.ndarray, shift: np.ndarray, likeness: fl
     return [c[:n] for c, n in zip(cell, count.tolist())]
 
 
-def _place(dims: int, hashes: int, longest: float, seed: int, likeness: float, cover: float):
-    """Rows of each vector by table and cell, on a sphere where the nearest point has the largest product."""
+def _place(dims: int, hashes: int, districts: int, longest: float, seed: int, likeness: float, cover: float):
+    """Each vector with its cell, or the cells that it visits, once for each table and district.
+
+    Vectors lie on a sphere where the nearest point has the largest product. The
+    first projections, with ``districts`` cells between them, name the district.
+    """
 
     def run(batches):
         tables = [_projections(t, dims + 1, hashes, seed) for t in range(TABLES)]
@@ -72,44 +78,62 @@ def _place(dims: int, hashes: int, longest: float, seed: int, likeness: float, c
                 some = np.flatnonzero(asks)
                 for i, own in zip(some.tolist(), probes(points[some], turn, shift, likeness, cover)):
                     visited[i] = own
+                cell = np.concatenate(visited) if visited else np.zeros(0, np.int64)
                 row = np.repeat(np.arange(len(asks)), [len(v) for v in visited])
-                for a in range(0, len(row), 20_000):
-                    part = pa.array(row[a:a + 20_000])
+                order = np.lexsort((cell, cell % districts, row))
+                cell, row = cell[order], row[order]
+                start = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(cell % districts, prepend=-1))
+                end = np.append(start[1:], len(cell))
+                for a in range(0, len(start), 10_000):
+                    first, last = start[a:a + 10_000], end[a:a + 10_000]
+                    own = pa.ListArray.from_arrays(pa.array(np.append(first, last[-1]) - first[0], pa.int32()),
+                                                   pa.array(cell[first[0]:last[-1]]))
+                    part = pa.array(row[first])
                     yield pa.record_batch([pa.array(np.full(len(part), t), pa.int32()),
-                                           pa.array(np.concatenate(visited)[a:a + 20_000]),
+                                           pa.array(cell[first] % districts), own,
                                            *(batch.column(i).take(part) for i in range(3))],
-                                          names=["table", "cell", "vec_id", "vector", "asks"])
+                                          names=["table", "district", "cells", "vec_id", "vector", "asks"])
 
     return run
 
 
+def _best(ids: np.ndarray, vectors: np.ndarray, asking: np.ndarray, here: np.ndarray, count: int):
+    """Rows ``asking`` with the best ``count`` of the rows ``here`` for each, and their inner products."""
+    near = vectors[asking] @ vectors[here].T
+    near[ids[asking][:, None] == ids[here]] = -np.inf
+    few = min(2 * count + 1, len(here))
+    best = np.argpartition(-near, few - 1, 1)[:, :few]
+    exact = (vectors[asking][:, None, :] * vectors[here][best]).sum(2)  # one order of sums, so that copies tie
+    exact[np.isneginf(np.take_along_axis(near, best, 1))] = -np.inf
+    order = np.lexsort((ids[here][best], -exact), axis=1)[:, :count]
+    exact = np.take_along_axis(exact, order, 1)
+    good = ~np.isneginf(exact)
+    return (np.broadcast_to(asking[:, None], exact.shape)[good],
+            here[np.take_along_axis(best, order, 1)][good], exact[good])
+
+
 def _rank(count: int):
-    """The best ``count`` vectors of a block for each query that visits it."""
+    """The best ``count`` vectors of a block for each query, from the cells that it visits."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        asks = table["asks"].to_numpy()
-        ids = table["vec_id"].to_numpy()
+        asks, ids = table["asks"].to_numpy(), table["vec_id"].to_numpy()
         vectors = np.array(table["vector"].combine_chunks().flatten().to_numpy(), float).reshape(len(ids), -1)
-        here, known = np.flatnonzero(~asks), vectors[~asks]
-        rows = np.flatnonzero(asks)
-        query, vec, score = [], [], []
-        for a in range(0, len(rows) if len(here) else 0, 1000):
-            part = rows[a:a + 1000]
-            near = vectors[part] @ known.T
-            near[ids[part][:, None] == ids[here]] = -np.inf
-            few = min(2 * count + 1, len(here))
-            best = np.argpartition(-near, few - 1, 1)[:, :few]
-            exact = (vectors[part][:, None, :] * known[best]).sum(2)  # one order of sums, so that copies tie
-            exact[np.isneginf(np.take_along_axis(near, best, 1))] = -np.inf
-            order = np.lexsort((ids[here][best], -exact), axis=1)[:, :count]
-            keep = np.take_along_axis(exact, order, 1)
-            good = ~np.isneginf(keep)
-            query.append(np.broadcast_to(ids[part][:, None], keep.shape)[good])
-            vec.append(ids[here][np.take_along_axis(best, order, 1)][good])
-            score.append(keep[good])
-        join = lambda x, kind: np.concatenate(x) if x else np.zeros(0, kind)
-        return pa.table({"query_id": join(query, np.int64), "vec_id": join(vec, np.int64), "score": join(score, float)})
+        cells = table["cells"].combine_chunks()
+        row = np.repeat(np.arange(len(ids)), np.diff(cells.offsets.to_numpy()))
+        cell = cells.flatten().to_numpy()
+        order = np.argsort(cell, kind="stable")
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for rows in np.split(row[order], np.flatnonzero(np.diff(cell[order])) + 1):
+            here, asking = rows[~asks[rows]], rows[asks[rows]]
+            for a in range(0, len(asking) if len(here) else 0, 500):
+                found.append(_best(ids, vectors, asking[a:a + 500], here, count))
+        query, vec, score = (np.concatenate(part) for part in zip(*found))
+        order = np.lexsort((ids[vec], -score, query))
+        query, vec, score = query[order], vec[order], score[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        keep = rank < count
+        return pa.table({"query_id": ids[query[keep]], "vec_id": ids[vec[keep]], "score": score[keep]})
 
     return run
 
@@ -140,16 +164,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     copies = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     known = known.withColumn("copy", copies).where(F.col("copy") <= count + 1).drop("copy")
     hashes = max(2, round(math.log(max(n / 500, 1), 3)))
+    districts = CELLS ** max(1, min(hashes, round(math.log(max(n / BLOCK, 1), 3))))
     placed = (known.unionByName(asking).where(F.size("vector") == dims)
-              .mapInArrow(_place(dims, hashes, longest, seed, likeness, cover),
-                          "table int, cell long, vec_id long, vector array<double>, asks boolean"))
-    blocks = (placed.where("NOT asks").groupBy("table", "cell")
-              .agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
-    own = F.array(F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    met = placed.join(blocks, ["table", "cell"]).withColumn(
-        "block", F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)))
-    found = (met.groupBy("table", "cell", "block").applyInArrow(_rank(count), "query_id long, vec_id long, score double")
-             .distinct())
+              .mapInArrow(_place(dims, hashes, districts, longest, seed, likeness, cover),
+                          "table int, district long, cells array<long>, vec_id long, vector array<double>, asks boolean"))
+    blocks = placed.groupBy("table", "district").agg(
+        F.ceil(F.count_if(~F.col("asks")) / BLOCK).cast("int").alias("held"),
+        F.ceil(F.count_if("asks") / BLOCK).cast("int").alias("asked")).where("held > 0 AND asked > 0")
+    # A row lies in one block of its own kind and meets every block of the other kind.
+    own = lambda parts: F.array(F.pmod(F.xxhash64("vec_id"), F.col(parts)).cast("int"))
+    every = lambda parts: F.sequence(F.lit(0), F.col(parts) - 1)
+    met = (placed.join(blocks, ["table", "district"])
+           .withColumn("part", F.explode(F.when(F.col("asks"), every("held")).otherwise(own("held"))))
+           .withColumn("turn", F.explode(F.when(F.col("asks"), own("asked")).otherwise(every("asked")))))
+    found = (met.groupBy("table", "district", "part", "turn")
+             .applyInArrow(_rank(count), "query_id long, vec_id long, score double").distinct())
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
