@@ -19,7 +19,7 @@ from precinct.plans.sql_parts import DATE, HOUR
 from precinct.schemas import CLUSTERED_INCIDENTS
 from precinct.sources.tables import read_clustered
 from precinct.session import scratch_path, stored
-from precinct.sources.writers import write_headerless_csv
+from precinct.sources.writers import read_headerless_csv, write_headerless_csv
 
 ROW_VALUES = [f.name for f in CLUSTERED_INCIDENTS.fields]
 SEED = 2300
@@ -392,11 +392,11 @@ def categorical_nb_saved_predictions(spark: SparkSession, data_dir: str,
     Runs the job with its output in ``output_dir`` (or a fresh folder under
     the checkpoint folder), reads the headerless ``actual,predicted`` CSV
     back and measures ``(correct, total, accuracy_pct)`` from the file alone,
-    as a consumer of the file would; it equals the accuracy the job logs.
+    as a consumer of the file would; it equals the accuracy that the job stores.
     """
     target = output_dir or scratch_path(spark, "nb-predictions")
-    categorical_nb_job(spark, data_dir, output_dir=target, top_up=top_up, seed=seed).unpersist()
-    saved = spark.read.schema(PREDICTION_FILE_SCHEMA).option("header", "false").csv(target)
+    categorical_nb_job(spark, data_dir, output_dir=target, top_up=top_up, seed=seed)
+    saved = read_headerless_csv(spark, target, PREDICTION_FILE_SCHEMA)
     return evaluation.accuracy(saved)
 
 
