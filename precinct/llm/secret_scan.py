@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from precinct.session import checkpoint_root
 
-_RUN = r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*+|[A-Z]{16,}+)"
+_RUN = "[A-Za-z0-9+/_-]"
+_BUILT = "[0-9]|[A-Z]{16}"
 _HINT = r"(?i)passw|pwd|secret|token|api.?key|auth|cred|bearer|private"
 FEATURES = ["size", "changes", "digits", "capitals", "variety", "dictionary", "path_size", "path_hint", "hint", "marks"]
 
@@ -27,21 +28,25 @@ def find_candidates(docs: DataFrame, least: int = 12) -> DataFrame:
     """Strings that may be secrets, with their surroundings.
 
     Takes ``docs(doc_id, text)``; other columns are ignored. Returns a row for each
-    word that holds a candidate of at least ``least`` characters: ``doc_id``,
-    ``word`` (its number from 0), ``value``, ``path`` (the word up to the value) and
-    ``before`` (the two words before). Null and empty texts have none.
+    candidate of at least ``least`` characters, of which a word may hold many:
+    ``doc_id``, ``word`` (its number from 0), ``run`` (the candidate's number among the
+    word's long runs), ``value``, ``path`` (the word up to the value, from the long run
+    before it on) and ``before`` (the ends of the two words before). Null and empty
+    texts have none.
     """
     words = docs.select("doc_id", F.split("text", r"[ \t\n\x0B\f\r]+").alias("words"))
     found = F.expr(rf"""transform(
-        filter(transform(words, (w, i) -> if(length(w) >= {least} AND w RLIKE '[0-9]|[A-Z]{{16}}', i, NULL)), i -> i IS NOT NULL),
+        filter(transform(words, (w, i) -> if(length(w) >= {least} AND w RLIKE '{_BUILT}', i, NULL)), i -> i IS NOT NULL),
         i -> named_struct('word', i, 'full', words[i],
-                          'before', concat_ws(' ', if(i > 1, words[i - 2], ''), if(i > 0, words[i - 1], ''))))""")
+                          'before', concat_ws(' ', if(i > 1, right(words[i - 2], 100), ''), if(i > 0, right(words[i - 1], 100), ''))))""")
     rows = words.select("doc_id", F.explode(found).alias("x")).select("doc_id", "x.*")
-    # The longest of the word's first runs with a digit; a leading key such as "name=" is no part of it.
-    runs = F.regexp_extract_all("full", F.lit(f"({_RUN})"), F.lit(1))
-    value = F.aggregate(runs, F.lit(""), lambda best, x: F.when(F.length(x) > F.length(best), x).otherwise(best))
-    return (rows.withColumn("value", value).where(F.length("value") >= least)
-            .select("doc_id", "word", "value", F.expr("substring(full, 1, locate(value, full) - 1)").alias("path"), "before"))
+    # Each match goes on where the last one ended. A path reaches back to one run only, so that long words stay linear.
+    part = lambda group: F.regexp_extract_all("full", F.lit(rf"(?s)\G(.*?)({_RUN}{{{least},}}+)"), F.lit(group))
+    rows = rows.select("doc_id", "word", "before", part(1).alias("gaps"), part(2).alias("runs"))
+    runs = F.arrays_zip(F.concat(F.array(F.lit("")), "runs").alias("last"), F.col("gaps").alias("gap"), F.col("runs").alias("value"))
+    return (rows.select("doc_id", "word", "before", F.posexplode(runs).alias("run", "x"))
+            .select("doc_id", "word", "run", "x.value", F.concat("x.last", "x.gap").alias("path"), "before")
+            .where(F.col("value").rlike(_BUILT)))
 
 
 def common_words(docs: DataFrame, most: int = 300, sample: int = 2000) -> list[str]:
@@ -85,7 +90,7 @@ def seed_labels(candidates: DataFrame) -> DataFrame:
 
 def fit_forest(findings: DataFrame, most: int = 20_000) -> RandomForestClassificationModel | None:
     """Fit the forest to at most ``most`` described findings with a ``label`` of 1 (secret) or 0, drawn by a hash."""
-    rows = (findings.where("label IS NOT NULL").orderBy(F.xxhash64("value", "doc_id", "word"), "doc_id", "word").limit(most)
+    rows = (findings.where("label IS NOT NULL").orderBy(F.xxhash64("value", "doc_id", "word", "run"), "doc_id", "word", "run").limit(most)
             .select(*FEATURES, "label").checkpoint())
     if rows.select("label").distinct().count() < 2:
         return None
@@ -106,13 +111,13 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
     ``labelled`` holds reviewed findings as ``find_candidates`` returns them, with a
     ``label``; without it, findings are labelled by strict formats. Returns
-    ``doc_id``, ``word``, ``value``, ``path`` and ``chance``.
+    ``doc_id``, ``word``, ``run``, ``value``, ``path`` and ``chance``.
     """
     checkpoint_root(docs.sparkSession)
     dictionary = common_words(docs)
     found = seed_labels(describe(find_candidates(docs), dictionary)).checkpoint()
     model = fit_forest(describe(labelled, dictionary) if labelled is not None else found)
-    return judge(found, model).select("doc_id", "word", "value", "path", "chance")
+    return judge(found, model).select("doc_id", "word", "run", "value", "path", "chance")
 
 
 def redact(docs: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataFrame:
@@ -127,5 +132,5 @@ def redact(docs: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataF
 def document_secrets(spark, data_dir: str) -> DataFrame:
     """Every candidate in every document, judged; values are given as digests."""
     found = find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return found.select("doc_id", "word", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("size"),
+    return found.select("doc_id", "word", "run", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("size"),
                         "chance", (F.col("chance") >= 0.5).alias("is_secret"))
