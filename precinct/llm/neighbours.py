@@ -7,7 +7,7 @@ and the likeness expected of a neighbour, and cells are visited in the order of
 product of these chances until enough of it is covered. Candidates of all tables
 are merged and ranked by their exact inner product.
 
-Cells grow in number with the table. Vectors and queries meet in districts of
+Cells grow in number with the table, as long as a query can weigh all of them. Vectors and queries meet in districts of
 neighbouring cells, to which a query goes once however many of their cells it visits.
 Crowded districts are split into blocks of vectors and of queries, so that no task
 holds more than a bounded number of either.
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 TABLES = 2
 WIDTH = 1.5
 CELLS = 7  # of each projection, the outer ones open
+HASHES = 5  # at most; more cells than these would not spare a query any more vectors
 BLOCK = 10_000  # vectors, and queries, of a district that one task holds at once
 
 
@@ -38,8 +39,12 @@ def _cells(points: np.ndarray, turn: np.ndarray, shift: np.ndarray) -> np.ndarra
     return place @ CELLS ** np.arange(turn.shape[1])
 
 
-def probes(points: np.ndarray, turn: np.ndarray, shift: np.ndarray, likeness: float, cover: float,
-           most: int = 4096) -> list[np.ndarray]:
+def hash_count(vectors: int) -> int:
+    """Projections of each table; they grow with the number of vectors up to ``HASHES``."""
+    return min(HASHES, max(2, round(math.log(max(vectors / 500, 1), 3))))
+
+
+def probes(points: np.ndarray, turn: np.ndarray, shift: np.ndarray, likeness: float, cover: float) -> list[np.ndarray]:
     """Cells that each unit query visits, likeliest first, until they hold a neighbour with chance ``cover``."""
     edge = (np.arange(1, CELLS) - CELLS // 2) * WIDTH
     spread = math.sqrt(2 * (1 - likeness ** 2))
@@ -51,8 +56,8 @@ def probes(points: np.ndarray, turn: np.ndarray, shift: np.ndarray, likeness: fl
         shape = len(points), chance.shape[1] * CELLS
         chance = (chance[:, :, None] * own[:, None, :]).reshape(shape)
         cell = (cell[:, :, None] + np.arange(CELLS) * CELLS ** i).reshape(shape)
-        best = np.argsort(-chance, 1)[:, :most]
-        chance, cell = np.take_along_axis(chance, best, 1), np.take_along_axis(cell, best, 1)
+    best = np.argsort(-chance, 1)
+    chance, cell = np.take_along_axis(chance, best, 1), np.take_along_axis(cell, best, 1)
     count = (np.cumsum(chance, 1) < cover).sum(1) + 1
     return [c[:n] for c, n in zip(cell, count.tolist())]
 
@@ -76,8 +81,10 @@ def _place(dims: int, hashes: int, districts: int, longest: float, seed: int, li
             for t, (turn, shift) in enumerate(tables):
                 visited = [c[None] for c in _cells(points, turn, shift)]
                 some = np.flatnonzero(asks)
-                for i, own in zip(some.tolist(), probes(points[some], turn, shift, likeness, cover)):
-                    visited[i] = own
+                for a in range(0, len(some), 100):  # every cell is weighed for each query
+                    few = some[a:a + 100]
+                    for i, own in zip(few.tolist(), probes(points[few], turn, shift, likeness, cover)):
+                        visited[i] = own
                 cell = np.concatenate(visited) if visited else np.zeros(0, np.int64)
                 row = np.repeat(np.arange(len(asks)), [len(v) for v in visited])
                 order = np.lexsort((cell, cell % districts, row))
@@ -163,7 +170,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     # Of equal vectors only the smallest ids can be ranked.
     copies = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     known = known.withColumn("copy", copies).where(F.col("copy") <= count + 1).drop("copy")
-    hashes = max(2, round(math.log(max(n / 500, 1), 3)))
+    hashes = hash_count(n)
     districts = CELLS ** max(1, min(hashes, round(math.log(max(n / BLOCK, 1), 3))))
     placed = (known.unionByName(asking).where(F.size("vector") == dims)
               .mapInArrow(_place(dims, hashes, districts, longest, seed, likeness, cover),
