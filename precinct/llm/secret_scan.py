@@ -1,6 +1,7 @@
 """Secrets in documents: candidate strings, and a random forest that removes false positives.
 
-Candidates are long runs of letters, digits and a few signs that hold a digit or are all capitals. What
+Candidates are long runs of letters, digits and a few signs that hold a digit, many capitals or mixed case, or
+that are assigned to the name of a credential. What
 tells a credential from a phone number, an address or a version is how it is built
 and where it stands: its length, how often its characters change class, how much of
 it dictionary words cover, the path before it in the same word and the words
@@ -13,15 +14,19 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from precinct.session import checkpoint_root
 
 _RUN = "[A-Za-z0-9+/_-]"
 _BUILT = "[0-9]|[A-Z]{16}"
+_MIXED = "[a-z][A-Z]"
 _HINT = r"(?i)passw|pwd|secret|token|api.?key|auth|cred|bearer|private"
-FEATURES = ["size", "changes", "digits", "capitals", "variety", "dictionary", "path_size", "path_hint", "hint", "marks"]
+# The name of a credential and what assigns a value to it, at the end of the text before the value.
+_ASSIGNED = (r"(?i)(?:(?:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key|auth|credentials?|private[_-]?key)"
+             r"(?:[_-]?key|[_.-][a-z0-9]{1,20}){0,3}[\"'\])]*\s*(?:=>|[:=])|bearer)\s*[\"'(\[]*$")
+FEATURES = ["size", "changes", "digits", "capitals", "variety", "dictionary", "path_size", "path_hint", "hint", "assigned", "marks"]
 
 
 def find_candidates(docs: DataFrame, least: int = 12) -> DataFrame:
@@ -36,7 +41,9 @@ def find_candidates(docs: DataFrame, least: int = 12) -> DataFrame:
     """
     words = docs.select("doc_id", F.split("text", r"[ \t\n\x0B\f\r]+").alias("words"))
     found = F.expr(rf"""transform(
-        filter(transform(words, (w, i) -> if(length(w) >= {least} AND w RLIKE '{_BUILT}', i, NULL)), i -> i IS NOT NULL),
+        filter(transform(words, (w, i) -> if(w RLIKE '{_RUN}{{{least}}}' AND (w RLIKE '{_BUILT}|{_MIXED}' OR
+            concat_ws(' ', if(i > 1, right(words[i - 2], 100), ''), if(i > 0, right(words[i - 1], 100), ''), w) RLIKE '{_HINT}'), i, NULL)),
+            i -> i IS NOT NULL),
         i -> named_struct('word', i, 'full', words[i],
                           'before', concat_ws(' ', if(i > 1, right(words[i - 2], 100), ''), if(i > 0, right(words[i - 1], 100), ''))))""")
     rows = words.select("doc_id", F.explode(found).alias("x")).select("doc_id", "x.*")
@@ -46,7 +53,11 @@ def find_candidates(docs: DataFrame, least: int = 12) -> DataFrame:
     runs = F.arrays_zip(F.concat(F.array(F.lit("")), "runs").alias("last"), F.col("gaps").alias("gap"), F.col("runs").alias("value"))
     return (rows.select("doc_id", "word", "before", F.posexplode(runs).alias("run", "x"))
             .select("doc_id", "word", "run", "x.value", F.concat("x.last", "x.gap").alias("path"), "before")
-            .where(F.col("value").rlike(_BUILT)))
+            .where(F.col("value").isNotNull() & (F.col("value").rlike(f"{_BUILT}|{_MIXED}") | _assigned())))
+
+
+def _assigned() -> Column:
+    return F.concat_ws(" ", "before", "path").rlike(_ASSIGNED)
 
 
 def common_words(docs: DataFrame, most: int = 300, sample: int = 2000) -> list[str]:
@@ -73,6 +84,7 @@ def describe(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
         "path_size": F.length("path").cast("double"),
         "path_hint": flag("path", _HINT),
         "hint": flag("before", _HINT),
+        "assigned": _assigned().cast("double"),
         "marks": flag("path", "[@/:.]"),
     })
 
@@ -80,11 +92,13 @@ def describe(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
 def seed_labels(candidates: DataFrame) -> DataFrame:
     """Label findings by strict formats where no reviewed ones exist.
 
-    Known key prefixes with the right length, and random-looking values right after
-    the name of a credential, are secrets; everything else is a false positive.
+    Known key prefixes with the right length, random-looking values right after the
+    name of a credential, and letters assigned to such a name are secrets; everything
+    else is a false positive.
     """
     known = F.col("value").rlike("^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abpr]-[A-Za-z0-9-]{20,}$")
-    named = (F.col("path").rlike(_HINT) | F.col("before").rlike(_HINT)) & F.col("value").rlike("^[A-Za-z0-9+/_-]{16,}$")
+    near = F.col("value").rlike(_BUILT) & (F.col("path").rlike(_HINT) | F.col("before").rlike(_HINT))
+    named = (near | _assigned()) & F.col("value").rlike("^[A-Za-z0-9+/_-]{16,}$")
     return candidates.withColumn("label", (known | named).cast("double"))
 
 
