@@ -103,9 +103,14 @@ def seed_labels(candidates: DataFrame) -> DataFrame:
 
 
 def fit_forest(findings: DataFrame, most: int = 20_000) -> RandomForestClassificationModel | None:
-    """Fit the forest to at most ``most`` described findings with a ``label`` of 1 (secret) or 0, drawn by a hash."""
-    rows = (findings.where("label IS NOT NULL").orderBy(F.xxhash64("value", "doc_id", "word", "run"), "doc_id", "word", "run").limit(most)
-            .select(*FEATURES, "label").checkpoint())
+    """Fit the forest to described findings with a ``label`` of 1 (secret) or 0.
+
+    At most half of ``most`` findings of each label are drawn, by a hash, so that rare
+    secrets are not lost among many numbers.
+    """
+    order = F.xxhash64("value", "doc_id", "word", "run"), "doc_id", "word", "run"
+    drawn = [findings.where(F.col("label") == label).orderBy(*order).limit(most // 2) for label in (0, 1)]
+    rows = drawn[0].unionByName(drawn[1]).select(*FEATURES, "label").checkpoint()
     if rows.select("label").distinct().count() < 2:
         return None
     table = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
