@@ -60,11 +60,9 @@ def _assigned() -> Column:
     return F.concat_ws(" ", "before", "path").rlike(_ASSIGNED)
 
 
-def common_words(docs: DataFrame, most: int = 300, sample: int = 2000) -> list[str]:
-    """The ``most`` frequent words of three to twelve ASCII letters in ``sample`` documents, drawn by a hash of the id."""
-    chosen = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    words = texts.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")).where("length(word) BETWEEN 3 AND 12")
+def common_words(docs: DataFrame, most: int = 300) -> list[str]:
+    """The ``most`` frequent words of three to twelve ASCII letters in all documents."""
+    words = docs.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")).where("length(word) BETWEEN 3 AND 12")
     return [r.word for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()]
 
 
