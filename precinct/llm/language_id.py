@@ -13,6 +13,7 @@ so that changes of language occur in training.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ SLOTS = 1 << 16  # hashed features of each kind
 # ASCII letters and all bytes outside ASCII belong to a word.
 _NO_LETTER = np.ones(256, bool)
 _NO_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
+_PLAIN_LETTER = re.compile(rb"[A-Za-z]")
 
 
 class Field(NamedTuple):
@@ -182,7 +184,7 @@ def identify_languages(docs: DataFrame, field: Field | None) -> DataFrame:
                 best = share.argmax(1)
                 score = share[np.arange(b - a), best]
                 for i in np.flatnonzero(score > 0).tolist():  # bytes outside ASCII need not be letters
-                    if not part[i][:64].isascii() and not any(c.isalpha() for c in part[i].decode("utf-8", "replace")):
+                    if not _PLAIN_LETTER.search(part[i]) and not any(c.isalpha() for c in part[i].decode("utf-8", "replace")):
                         score[i] = 0
                 names = [own.languages[j] if s > 0 else "und" for j, s in zip(best.tolist(), score.tolist())]
                 yield pa.record_batch([batch.column(0).slice(a, b - a), pa.array(names, pa.string()), pa.array(score),
