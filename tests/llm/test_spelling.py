@@ -28,6 +28,7 @@ def misspelt():
         once = _edited(draw, word)
         for form, n in ((word, draw.randint(30, 190)), (once, draw.randint(5, 36)), (_edited(draw, once), draw.randint(3, 7))):
             out += [f"{form.upper() if draw.random() < 0.2 else form}, 12 short!"] * n
+    out += ["a wonderful sight"] * 200 + ["wonderfull"] * 26 + ["wonderfull, wonderfulll"] * 5
     return [*out, None, "", "123 --", out[0]]
 
 
