@@ -6,9 +6,10 @@ is no fingerprint of the benchmark cannot occur in it; the few others are
 extended to the whole window and compared. Every shared span of at least
 thirteen words is therefore found. Items of fewer words are one window each.
 
-Text is scanned once and nothing but the hits leaves the scan. The benchmark's
+Documents are read once and nothing but the hits leaves the scan. The benchmark's
 windows travel to the tasks in blocks of bounded size, counted before they are
-built; a larger benchmark takes more blocks, not more memory.
+built. Each block has a Python process of its own in every task, and the texts pass
+from one to the next.
 """
 
 from __future__ import annotations
@@ -89,20 +90,24 @@ def _find(texts: list[bytes | None], index: dict) -> tuple[np.ndarray, list, lis
     return np.diff(words.first), spans, [sorted(x) for x in items]
 
 
-def _scan(docs: DataFrame, index: dict) -> DataFrame:
+def _scan(docs: DataFrame, index: dict, last: bool) -> DataFrame:
+    """Add what one block of the benchmark hits; the text stays for the next block."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
+    kinds = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])), pa.list_(pa.string())
 
     def scan(batches):
         for batch in batches:
-            ids, texts = batch.column(0), ts.bytes_column(batch, "text")
+            texts = ts.bytes_column(batch, "text")
             for a, b in ts.blocks(texts):
-                n, spans, items = _find(texts[a:b], shared.value)
-                yield pa.record_batch([ids.slice(a, b - a), pa.array(n, pa.int64()),
-                                       pa.array(spans, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))),
-                                       pa.array(items, pa.list_(pa.string()))],
-                                      names=["doc_id", "n_words", "spans", "items"])
+                n, *found = _find(texts[a:b], shared.value)
+                if batch.num_columns > 2:  # hits of earlier blocks
+                    found = [[x + y for x, y in zip(batch.column(name).slice(a, b - a).to_pylist(), own)]
+                             for name, own in zip(("spans", "items"), found)]
+                kept = [] if last else [batch.column("text").slice(a, b - a)]
+                yield pa.record_batch([batch.column("doc_id").slice(a, b - a), pa.array(n, pa.int64()), *map(pa.array, found, kinds), *kept],
+                                      names=["doc_id", "n_words", "spans", "items", "text"][:4 + len(kept)])
 
-    return docs.mapInArrow(scan, _HITS)
+    return docs.mapInArrow(scan, _HITS if last else _HITS + ", text string")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, block_text: int = BLOCK_TEXT) -> DataFrame:
@@ -113,25 +118,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block_text: int =
     inside a benchmark window), ``spans`` (word ranges hit, from 0) and ``items``
     (ids found, sorted as text). Null and empty texts have no words and no hits;
     items without words match nothing; an item without id counts towards hits but
-    is not listed; rows with equal ``doc_id`` must be equal.
+    is not listed; repeated rows and rows without ``doc_id`` stay as they are.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text IS NOT NULL")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // block_text) or 1
-    hits = None
     for k in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == k).collect()
-        part = _scan(docs, fingerprints([r.item for r in rows], [r.text.encode() for r in rows]))
-        hits = part if hits is None else hits.unionByName(part)
-    if parts > 1:
-        hits = hits.groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
-                                          F.flatten(F.collect_list("spans")).alias("spans"),
-                                          F.flatten(F.collect_list("items")).alias("items"))
+        docs = _scan(docs, fingerprints([r.item for r in rows], [r.text.encode() for r in rows]), k == parts - 1)
     n_hit = F.expr("""aggregate(array_sort(spans), named_struct('n', 0L, 'upto', 0L),
         (a, s) -> named_struct('n', a.n + greatest(0L, s.end - greatest(a.upto, s.begin)),
                                'upto', greatest(a.upto, s.end)), a -> a.n)""")
-    return hits.select("doc_id", "n_words", n_hit.alias("n_hit"), "spans",
+    return docs.select("doc_id", "n_words", n_hit.alias("n_hit"), "spans",
                        F.array_sort(F.array_distinct("items")).alias("items"))
 
 

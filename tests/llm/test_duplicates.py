@@ -97,6 +97,15 @@ def test_benchmark_windows_are_found_in_blocks_of_any_size(spark, docs, no_docs,
     assert find_contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_every_row_is_searched_once_whatever_its_id(spark, texts):
+    item = " ".join(texts[41].split()[5:40])
+    benchmark = spark.createDataFrame([(1, item), (2, texts[2]), (3, texts[4])], "item_id long, text string")
+    rows = spark.createDataFrame([(1, item), (1, item), (1, "other"), (None, item), (None, None)], "doc_id long, text string")
+    want = sorted([("1", 35, ["1"])] * 2 + [("1", 0, []), ("None", 35, ["1"]), ("None", 0, [])])
+    for block in (8_000_000, 100):
+        assert sorted((str(r.doc_id), r.n_hit, r["items"]) for r in find_contamination(rows, benchmark, block).collect()) == want
+
+
 def test_components_of_long_chains_and_loops(spark):
     links = [(i, i + 1) for i in range(50)] + [(60, 60), (70, 71), (71, 70), (None, 3)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
