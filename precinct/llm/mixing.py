@@ -45,7 +45,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total: float | None = None,
     row a source. Weights count in proportion; null, negative or missing ones as 0,
     which leaves a source out. The mix holds about ``total`` documents, by default as
     many as ``docs``. Returns the columns of ``docs`` and ``copy``, the repeat's
-    number from 1. Null sources go by the name ''; equal rows are drawn alike.
+    number from 1, which takes the place of a column of that name. Null sources go by the name ''; equal rows are drawn alike.
     """
     counts = source_counts(docs)
     asked = weights.select(F.coalesce("source", F.lit("")).alias("source"),
@@ -54,16 +54,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total: float | None = None,
     sums = known.agg(F.sum("weight").alias("weight"), F.count("*").alias("sources")).first()
     size = total if total is not None else counts.agg(F.sum("n")).first()[0] or 0
     rate = F.col("weight") * F.lit(float(size) / (sums.weight or 1.0)) / F.col("n")
-    rates = known.select(F.col("source").alias("_source"), _distribution(rate).alias("_chances"))
+    rates = known.select("source", _distribution(rate).alias("chances"))
     if sums.sources <= MOST_SOURCES:
         rates = F.broadcast(rates)
-    draw = lambda k, *more: F.xxhash64(F.lit(seed + k), "doc_id", *more)
+    draw = lambda k, *more: F.xxhash64(F.lit(seed + k), "doc.doc_id", *more)
     uniform = (F.shiftrightunsigned(draw(0), 11).cast("double") + 0.5) / float(1 << 53)
-    repeats = F.size(F.filter("_chances", lambda c: c < uniform))
-    copies = (docs.join(rates, F.coalesce("source", F.lit("")) == F.col("_source"))
-              .withColumn("_n", repeats).where("_n > 0")
-              .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy")))
-    return copies.orderBy(draw(1, F.col("copy")))
+    repeats = F.size(F.filter("chances", lambda c: c < uniform))
+    copies = (docs.select(F.struct("*").alias("doc"), F.coalesce("source", F.lit("")).alias("source")).join(rates, "source")
+              .select("doc", repeats.alias("n")).where("n > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy")))
+    return copies.orderBy(draw(1, F.col("copy"))).select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "copy"], "copy")
 
 
 def mixed_documents(spark, data_dir: str) -> DataFrame:
