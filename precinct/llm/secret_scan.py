@@ -112,7 +112,8 @@ def fit_forest(findings: DataFrame, most: int = 20_000) -> RandomForestClassific
     if rows.select("label").distinct().count() < 2:
         return None
     table = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    return RandomForestClassifier(numTrees=30, maxDepth=7, seed=3, featureSubsetStrategy="onethird").fit(table)
+    # The copy leaves out the training summary, which holds the session and could not be sent to tasks.
+    return RandomForestClassifier(numTrees=30, maxDepth=7, seed=3, featureSubsetStrategy="onethird").fit(table).copy()
 
 
 def judge(described: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
@@ -139,9 +140,10 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
 def redact(docs: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with each value in ``secrets(doc_id, value)`` replaced by ``mark`` in its document's text."""
-    own = (secrets.groupBy(F.col("doc_id").alias("_of")).agg(F.sort_array(F.collect_set("value"), asc=False).alias("_values"))
+    own = (secrets.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("value").alias("_values"))
            .checkpoint())
-    text = F.aggregate("_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
+    longest_first = F.array_sort("_values", lambda a, b: F.length(b) - F.length(a))  # one value may hold another
+    text = F.aggregate(longest_first, F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
     return (docs.join(own, F.col("doc_id") == F.col("_of"), "left")
             .withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(text)).select(*docs.columns))
 
