@@ -17,6 +17,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from precinct.llm import textscan as ts
 from precinct.session import stored
 
+# How byte-level tokenizers cut text before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A container ends at so much text or so many documents, whichever comes first.
 CONTAINER_TEXT = 8_000_000
 CONTAINER_DOCUMENTS = 1 << 16
@@ -37,15 +40,20 @@ _ROWS = f"container long, slot int, {_DOCUMENT}, a int, b int, digit int, packed
 
 
 def _byte_level_tokens(definition: str) -> list[bytes]:
-    """Bytes of each token of a byte-level tokenizer file, by id."""
+    """Bytes of each token of a byte-level tokenizer file, by id; special tokens have none."""
+    spec = json.loads(definition)
+    cuts, ids = spec["pre_tokenizer"] or {}, spec["model"]["vocab"]
+    merged = [ids[m.replace(" ", "") if isinstance(m, str) else "".join(m)] for m in spec["model"]["merges"]]
+    if spec["normalizer"] or cuts.get("type") != "ByteLevel" or not cuts.get("use_regex", True) or merged != sorted(merged):
+        raise ValueError("not a plain byte-level tokenizer whose tokens are numbered in the order of their merges")
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # these bytes stand for themselves
     letters = {chr(b): b for b in shown}
     letters |= {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*shown}))}
-    spec = json.loads(definition)
-    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    special = {t["content"] for t in spec.get("added_tokens", [])}
     out = [b""] * (max(ids.values()) + 1)
     for token, i in ids.items():
-        out[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+        if token not in special:
+            out[i] = bytes(letters[c] for c in token)
     return out
 
 
@@ -55,55 +63,74 @@ def _piece_tokens(model) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces]
 
 
+class _Spelling:
+    """Writes out long runs of numbered strings at once."""
+
+    def __init__(self, strings: list[bytes]):
+        self._letters = np.frombuffer(b"".join(strings), np.uint8)
+        self.sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+        self._begin = np.cumsum(self.sizes) - self.sizes
+
+    def write(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The strings one after the other, and where each ends."""
+        sizes = self.sizes[ids]
+        end = np.cumsum(sizes)
+        return self._letters[np.repeat(self._begin[ids] - end + sizes, sizes) + np.arange(end[-1] if len(end) else 0)], end
+
+
 class Aligner:
     """Both tokenizers, and what a block of texts gives: groups and links of tokens."""
 
     def __init__(self, definition: str, model: bytes):
         import sentencepiece
-        import tokenizers
+        import tiktoken
 
-        self._first = tokenizers.Tokenizer.from_str(definition)
-        self._first.encode_special_tokens = True  # written out in a text, they are text
         self._second = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.tokens = _byte_level_tokens(definition), _piece_tokens(self._second)
-        self._sizes = [np.fromiter(map(len, own), np.int64, len(own)) for own in self.tokens]
+        ranks = {token: i for i, token in enumerate(self.tokens[0]) if token}
+        self._first = tiktoken.Encoding("first", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self._spelt = [_Spelling(own) for own in self.tokens]
         # Each id as text with what follows it: a token of its group, the other side, or the next group.
-        self._shown = [b"%d%s" % (i, mark) for own, last in zip(self.tokens, (b"|", b";")) for mark in (b",", last) for i in range(len(own))]
+        self._shown = _Spelling([b"%d%s" % (i, mark) for own, last in zip(self.tokens, (b"|", b";")) for mark in (b",", last) for i in range(len(own))])
 
-    def _encode(self, texts: list[bytes]) -> list[tuple[list[int], list[int]]]:
-        """Ids of both tokenizers; none where the tokens of one do not spell the text."""
+    def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of each tokenizer and their number in every text; none where those of one do not spell the text."""
         words = [t.decode("utf-8", "replace") for t in texts]
-        first = [e.ids for e in self._first.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        out = []
-        for text, *both in zip(texts, first, self._second.encode(words, num_threads=1)):
-            spelt = all(b"".join(map(own.__getitem__, ids)) == b" " + text for own, ids in zip(self.tokens, both))
-            out.append(tuple(both) if text and spelt else ([], []))
-        return out
+        both = [self._first.encode_ordinary(" " + w) for w in words], self._second.encode(words, num_threads=1)
+        found, good = [], np.array([len(t) > 0 for t in texts], bool)
+        for own, spelt in zip(both, self._spelt):
+            count = np.fromiter(map(len, own), np.int64, len(own))
+            ids = np.fromiter(chain.from_iterable(own), np.int64, count.sum())
+            letters, end = spelt.write(ids)
+            stop = np.append(0, end)[np.cumsum(count)].tolist()
+            good &= [letters[a:b].tobytes() == b" " + text for text, a, b in zip(texts, [0, *stop], stop)]
+            found.append((ids, count))
+        return [(ids[np.repeat(good, count)], count * good) for ids, count in found]
 
     def align(self, texts: list[bytes | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Per text the numbers of tokens, groups and links and a digest of its groups; per link its text and ids."""
-        both = self._encode([t or b"" for t in texts])
-        ids, text, end = [], [], []
-        for k, sizes in enumerate(self._sizes):
-            lengths = [len(pair[k]) for pair in both]
-            ids.append(np.fromiter((i for pair in both for i in pair[k]), np.int64, sum(lengths)))
-            text.append(np.repeat(np.arange(len(texts)), lengths))
-            end.append(np.cumsum(sizes[ids[k]]))
-        cuts = np.union1d(*end)  # between two cuts lies what one pair of tokens shares
-        link = [np.searchsorted(e, cuts) for e in end]
-        closed = [np.isin(e, other) for e, other in (end, end[::-1])]
+        ids, lengths = zip(*self.encode([t or b"" for t in texts]))
+        text = [np.repeat(np.arange(len(texts)), own) for own in lengths]
+        end = [np.cumsum(spelt.sizes[own]) for own, spelt in zip(ids, self._spelt)]
+        # Between two places where either tokenizer cuts lies what one pair of tokens shares.
+        cut = np.zeros(max((int(e[-1]) for e in end if len(e)), default=0) + 1, np.uint8)
+        cut[end[0]] = 1
+        cut[end[1]] += 2
+        sides = cut[cut > 0]
+        link = [np.cumsum(own) - own for own in (sides & 1, sides >> 1)]
+        closed = [cut[e] == 3 for e in end]
         group = [np.cumsum(c) - c for c in closed]
+        upto = [np.flatnonzero(c) + 1 for c in closed]
         # Groups are shown as their first tokens, then their second ones.
         base, shown = 0, np.zeros(sum(map(len, ids)), np.int64)
-        for k, side in enumerate(("left", "right")):
-            before = np.searchsorted(group[1 - k], group[k], side)
+        for k, before in enumerate((np.append(0, upto[1])[group[0]], upto[0][group[1]])):
             shown[np.arange(len(ids[k])) + before] = base + closed[k] * len(self.tokens[k]) + ids[k]
             base += 2 * len(self.tokens[k])
         count = lambda where: np.bincount(where, minlength=len(texts))
-        numbers = np.stack([count(text[0]), count(text[1]), count(text[0][closed[0]]), count(text[0][link[0]])])
-        stop = np.cumsum(numbers[0] + numbers[1])
-        digests = [hashlib.sha256(b"".join(map(self._shown.__getitem__, shown[a:b].tolist()))[:-1]).hexdigest() if b > a else ""
-                   for a, b in zip([0, *stop.tolist()], stop.tolist())]
+        numbers = np.stack([*lengths, count(text[0][closed[0]]), count(text[0][link[0]])])
+        letters, end = self._shown.write(shown)
+        stop = np.append(0, end)[np.cumsum(numbers[0] + numbers[1])].tolist()
+        digests = [hashlib.sha256(letters[a:b - 1].tobytes()).hexdigest() if b > a else "" for a, b in zip([0, *stop], stop)]
         return numbers, digests, text[0][link[0]], ids[0][link[0]], ids[1][link[1]]
 
 
@@ -176,7 +203,6 @@ def _index(shared):
     """Rows of an inverted index for a task's documents: one for each document, and the bitmaps of each container."""
 
     def run(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         cache = ts.process_cache()
         if cache.get("aligned") != shared.value:
             cache["aligned"], cache["aligner"] = shared.value, Aligner(*shared.value)

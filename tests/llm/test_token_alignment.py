@@ -18,7 +18,7 @@ from .conftest import frame
 
 @pytest.fixture(scope="module")
 def files():
-    for library in ("tokenizers", "sentencepiece"):
+    for library in ("tiktoken", "sentencepiece"):
         pytest.importorskip(library)
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
@@ -28,7 +28,7 @@ def files():
 
 def _plain_links(aligner: ta.Aligner, text: str) -> tuple[list, list, str]:
     """Links, groups and the groups' notation of one text."""
-    (ids,) = aligner._encode([text.encode()])
+    ids = [own.tolist() for own, _ in aligner.encode([text.encode()])]
     spans = []
     for own, tokens in zip(aligner.tokens, ids):
         ends = np.cumsum([len(own[i]) for i in tokens]).tolist()
@@ -62,6 +62,18 @@ def test_alignment_equals_a_walk_over_all_pairs_of_tokens(spark, texts, files):
     assert rows and [r.n_a for r in rows if r.doc_id == len(some) - 1] == [0]
 
 
+def test_ids_equal_those_of_the_file_s_own_library(texts, files):
+    tokenizers = pytest.importorskip("tokenizers")
+    library = tokenizers.Tokenizer.from_str(files[0])
+    library.encode_special_tokens = True
+    some = [t for t in texts if t] + ["<|endoftext|> don't  \u2003x\u0085 １２ ½ \r\n"]
+    aligner = ta.Aligner(*files)
+    for text in some:
+        assert aligner.encode([text.encode()])[0][0].tolist() == library.encode(" " + text, add_special_tokens=False).ids
+    with pytest.raises(ValueError, match="byte-level"):
+        ta._byte_level_tokens(files[0].replace('"normalizer":null', '"normalizer":{"type":"NFC"}').replace('"normalizer": null', '"normalizer": {"type": "NFC"}'))
+
+
 def test_pairs_count_documents_and_links_over_many_containers(spark, texts, files):
     some = [t for t in texts if t][:60] * 2  # repeated rows count repeatedly
     aligner = ta.Aligner(*files)
