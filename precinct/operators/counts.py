@@ -28,6 +28,15 @@ def over_all_groups() -> Window:
     return Window.partitionBy()
 
 
+def joint_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """How many rows share each combination of ``keys``: one row each with their number ``n``.
+
+    Combined in every task before the shuffle. Keys from small domains give a table whose
+    size does not grow with the rows, and from which other counts follow.
+    """
+    return rows.groupBy(*keys).agg(F.count("*").alias("n"))
+
+
 def row_count(incidents: DataFrame) -> DataFrame:
     """One row: all rows, rows with a usable point, distinct non-null incident ids."""
     return incidents.agg(

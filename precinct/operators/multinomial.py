@@ -58,10 +58,13 @@ class MultinomialNB:
 
 
 def fit_multinomial_nb(train: DataFrame, labels: StringIndexerModel,
-                       smoothing: float = 1.0) -> MultinomialNB:
-    """Train on hashed rows of ``train`` (which carry ``features``)."""
-    examples = labeled_examples(train, labels)
-    model = NaiveBayes(smoothing=smoothing, modelType="multinomial").fit(examples)
+                       smoothing: float = 1.0, times: str | None = None) -> MultinomialNB:
+    """Train on hashed rows of ``train`` (which carry ``features``).
+
+    Rows may stand for several equal ones, whose number is in the column ``times``.
+    """
+    examples = labels.transform(train).select("label", "features", (F.col(times) if times else F.lit(1)).alias("times"))
+    model = NaiveBayes(smoothing=smoothing, modelType="multinomial", weightCol="times").fit(examples)
     seen = {r[0] for r in train.select("category").distinct().collect() if r[0] is not None}
     train_classes = [c for c in labels.labels if c in seen]
     return MultinomialNB(model, labels, train_classes)

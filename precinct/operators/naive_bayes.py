@@ -96,17 +96,20 @@ class CategoricalNB:
 
 
 def fit_categorical_nb(train: DataFrame, features: Mapping[str, Column],
-                       label: str = "category", alpha: float = 1.0) -> CategoricalNB:
-    """Fit on ``train`` (rows with a non-null label). One scan of the training rows."""
+                       label: str = "category", alpha: float = 1.0, times: str | None = None) -> CategoricalNB:
+    """Fit on ``train`` (rows with a non-null label). One scan of the training rows.
+
+    Rows may stand for several equal ones, whose number is in the column ``times``.
+    """
     rows = train.filter(F.col(label).isNotNull())
     exploded = rows.select(
-        F.col(label).alias("category"),
+        F.col(label).alias("category"), (F.col(times) if times else F.lit(1)).alias("_times"),
         F.inline(F.array_append(feature_values(features),
                                 F.struct(F.lit(CLASS_TOTAL).alias("feature"),
                                          F.lit("").alias("value")))))
     counts = (exploded.filter(F.col("value").isNotNull())
                       .groupBy("category", "feature", "value")
-                      .agg(F.count(F.lit(1)).alias("n"))
+                      .agg(F.sum("_times").alias("n"))
                       .persist(StorageLevel.MEMORY_AND_DISK))
     class_rows = (counts.filter(F.col("feature") == CLASS_TOTAL)
                         .select("category", "n").collect())

@@ -117,7 +117,7 @@ def category_model_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(_numbers()), outputCol="features"),
         RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed),
-    ]).fit(labels.transform(train))
+    ]).fit(labels.transform(train)).copy()  # without the training summary, which would not go to tasks with it
     model.write().save(f"{target}/model")
 
     best = F.col("prediction").cast("int")

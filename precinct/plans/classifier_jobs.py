@@ -5,16 +5,23 @@ month, hour and area. Rows need a valid date and hour. Odd ISO weeks train and
 even ISO weeks test; the full job also moves a seeded 40% of even-week rows
 into training. Fitting is one aggregation over the training rows; scoring
 joins the test rows to the small per-feature tables without shuffling them.
+
+Models and measures depend only on how many rows share a split, a category and
+feature values. Jobs that return measures count these combinations in one scan of
+the input and derive everything else from the counts.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from precinct.functions.draws import uniform_draw
 from precinct.functions.parsing import iso_week_year
 from precinct.operators import evaluation, features as feat, multinomial as mn, naive_bayes as nb
+from precinct.operators.counts import joint_counts
 from precinct.plans.sql_parts import DATE, HOUR
 from precinct.schemas import CLUSTERED_INCIDENTS
 from precinct.sources.tables import read_clustered
@@ -213,14 +220,24 @@ def categorical_predictions(rows: DataFrame, top_up: float = 0.0, seed: int = SE
                          "incident_date")
 
 
-def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = categorical_predictions(classifier_input(spark, data_dir))
-    return preds.filter(F.col("split") == feat.TEST)
+def _counted(rows: DataFrame, *more: str) -> DataFrame:
+    """Classifier rows that are alike, with their number ``n``; ``more`` columns keep rows apart too."""
+    keys = ["split", "category", "day_of_week", "month", "hour", "cluster", *more]
+    return stored(joint_counts(rows, keys), "classifier-counts")
+
+
+def _predict_counted(counts: DataFrame, features: dict[str, Column] | None = None) -> DataFrame:
+    """Fit on the training rows among ``counts`` and predict the test rows: ``actual``, ``predicted``, ``n`` and the rest."""
+    features = features if features is not None else nb_features()
+    model = nb.fit_categorical_nb(counts.filter(F.col("split") == feat.TRAIN), features, times="n")
+    test = counts.filter(F.col("split") == feat.TEST)
+    return nb.predict(test, model, features).withColumnRenamed("category", "actual")
 
 
 def predict_categorical_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted category of every even-week test row (model trained on odd weeks)."""
-    return _test_predictions(spark, data_dir).select("incident_id", "actual", "predicted")
+    preds = categorical_predictions(classifier_input(spark, data_dir))
+    return preds.filter(F.col("split") == feat.TEST).select("incident_id", "actual", "predicted")
 
 
 PREDICT_CATEGORICAL_NB_SQL = _NB_SCORES + """
@@ -230,7 +247,7 @@ SELECT incident_id, actual, predicted FROM preds
 
 def categorical_nb_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the categorical model on the even-week rows."""
-    return evaluation.accuracy(_test_predictions(spark, data_dir))
+    return evaluation.accuracy(_predict_counted(_counted(classifier_input(spark, data_dir))), times="n")
 
 
 CATEGORICAL_NB_ACCURACY_SQL = _NB_SCORES + """
@@ -243,7 +260,7 @@ FROM preds
 
 def nb_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of (actual, predicted) over the even-week test rows."""
-    return evaluation.confusion_matrix(_test_predictions(spark, data_dir))
+    return evaluation.confusion_matrix(_predict_counted(_counted(classifier_input(spark, data_dir))), times="n")
 
 
 NB_CONFUSION_MATRIX_SQL = _NB_SCORES + """
@@ -253,7 +270,7 @@ SELECT actual, predicted, count(*) AS n FROM preds GROUP BY actual, predicted
 
 def nb_per_category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support, precision and recall per category on the even-week test rows."""
-    return evaluation.per_class_metrics(_test_predictions(spark, data_dir))
+    return evaluation.per_class_metrics(_predict_counted(_counted(classifier_input(spark, data_dir))), times="n")
 
 
 NB_PER_CATEGORY_METRICS_SQL = _NB_SCORES + """,
@@ -272,10 +289,10 @@ FROM cats c CROSS JOIN preds p GROUP BY c.category
 
 def nb_accuracy_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the categorical model per ISO week of the test rows."""
-    preds = _test_predictions(spark, data_dir).withColumns({
+    rows = classifier_input(spark, data_dir).withColumns({
         "iso_year": iso_week_year("incident_date"),
         "iso_week": F.weekofyear("incident_date").cast("int")})
-    return evaluation.accuracy(preds, ["iso_year", "iso_week"])
+    return evaluation.accuracy(_predict_counted(_counted(rows, "iso_year", "iso_week")), ["iso_year", "iso_week"], times="n")
 
 
 NB_ACCURACY_BY_WEEK_SQL = _NB_SCORES + """
@@ -314,39 +331,26 @@ def nb_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     'none' for the full model, ``features`` the features used, comma-joined.
     The model is fitted once: leaving a feature out changes none of the
     other counts, so each variant is the full model scored on fewer
-    features. The classifier rows are derived once, kept for the five
-    scorings and released once the summary is computed.
+    features, over the counts of alike rows from one scan.
     """
-    rows = classifier_input(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = _counted(classifier_input(spark, data_dir))
     full = nb_features()
     variants = [("none", full)] + [(name, {k: c for k, c in full.items() if k != name})
                                    for name in full]
     # One fit serves every variant: leaving a feature out changes no other count.
-    model = nb.fit_categorical_nb(rows.filter(F.col("split") == feat.TRAIN), full)
-    test = F.col("split") == feat.TEST
+    model = nb.fit_categorical_nb(counts.filter(F.col("split") == feat.TRAIN), full, times="n")
+    test = counts.filter(F.col("split") == feat.TEST).withColumnRenamed("category", "actual")
     out = None
     for dropped, features in variants:
-        preds = nb.predict(rows, model, features, where=test).filter(test)
-        acc = evaluation.accuracy(preds.select(F.col("category").alias("actual"), "predicted")).select(
+        acc = evaluation.accuracy(nb.predict(test, model, features), times="n").select(
             F.lit(dropped).alias("dropped"), F.lit(",".join(features)).alias("features"),
             "correct", "total", "accuracy_pct")
         out = acc if out is None else out.unionByName(acc)
-    table = _release_after(spark, out, rows)
+    table = stored(out, "feature-ablation")
     model.release()
     return table
 
 
-def _release_after(spark: SparkSession, result: DataFrame, kept: DataFrame) -> DataFrame:
-    """Compute a small result now, then drop ``kept`` from the cache.
-
-    For summaries (a few rows) built from several fits over one kept input:
-    the caller gets a plain table and the input is not left cached.
-    """
-    table = spark.createDataFrame(result.collect(), result.schema)
-    kept.unpersist()
-    return table
-
-
 def _ablation_sql(features: dict[str, str]) -> str:
     """Accuracy rows of the textbook model over each feature subset of the ablation."""
     variants = [("none", list(features))] + [(d, [f for f in features if f != d]) for d in features]
@@ -411,26 +415,26 @@ def nb_top_up_sweep(spark: SparkSession, data_dir: str, shares=TOP_UP_SHARES,
     draws are fixed by the rows' values, so a larger share keeps every row a
     smaller one moved); the rest of the even-week rows are the test set.
     Shows how much a little same-period training data helps the model.
-    Returns ``(top_up, train_rows, correct, total, accuracy_pct)``; the
-    classifier rows are derived once, kept for all shares and released
-    once the summary is computed.
+    Returns ``(top_up, train_rows, correct, total, accuracy_pct)``. Alike rows are
+    counted once for all shares, by the smallest share that moves them.
     """
-    rows = classifier_input(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    shares = sorted(float(share) for share in shares)
+    rows = classifier_input(spark, data_dir)
+    draw = uniform_draw(seed, *ROW_VALUES)
+    stays = sum((F.when(draw >= share, 1).otherwise(0) for share in shares), F.lit(0))
+    counts = _counted(rows.withColumn("stays", F.when(F.col("split") == feat.TEST, stays).otherwise(0)), "stays")
     parts = []
-    for share in shares:
-        preds = categorical_predictions(rows, share, seed)
-        counts = preds.agg(
-            F.count_if(F.col("split") == feat.TRAIN).alias("train_rows"),
-            F.count_if((F.col("split") == feat.TEST) & (F.col("actual") == F.col("predicted")))
-            .alias("correct"),
-            F.count_if(F.col("split") == feat.TEST).alias("total"))
-        parts.append(counts.withColumn("top_up", F.lit(float(share))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for k, share in enumerate(shares):
+        moved = F.when(F.col("stays") <= k, feat.TRAIN).otherwise(F.col("split"))
+        own = counts.withColumn("split", moved)
+        trained = own.filter(F.col("split") == feat.TRAIN).withColumnRenamed("category", "actual")
+        preds = _predict_counted(own).unionByName(trained, allowMissingColumns=True)
+        number = lambda where: F.coalesce(F.sum(F.when(where, F.col("n"))), F.lit(0))
+        test = F.col("split") == feat.TEST
+        parts.append(preds.agg(F.lit(share).alias("top_up"), number(~test).alias("train_rows"),
+                               number(test & (F.col("actual") == F.col("predicted"))).alias("correct"), number(test).alias("total")))
     pct = F.try_divide(F.col("correct") * F.lit(100.0), F.col("total").cast("double"))
-    result = out.select("top_up", "train_rows", "correct", "total", pct.alias("accuracy_pct"))
-    return _release_after(spark, result, rows)
+    return reduce(DataFrame.unionByName, parts).withColumn("accuracy_pct", pct)
 
 
 # -- multinomial Naive Bayes on hashed tokens ------------------------------------------------
@@ -471,30 +475,31 @@ def fit_multinomial_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     return mn.model_table(spark, fitted)
 
 
+def _fit_counted_multinomial(counts: DataFrame) -> mn.MultinomialNB | None:
+    """The multinomial model of the training rows among counted rows; None without any that has a category."""
+    train = counts.filter((F.col("split") == feat.TRAIN) & F.col("category").isNotNull())
+    if train.isEmpty():
+        return None
+    return mn.fit_multinomial_nb(mn.hash_features(train), mn.index_labels(counts), times="n")
+
+
 def multinomial_predictions(rows: DataFrame, top_up: float = 0.0, seed: int = SEED) -> DataFrame:
     """Fit on the training rows, predict the test rows: ``(incident_id, split, actual, predicted)``.
 
     Odd weeks train and even weeks test; ``top_up`` moves a seeded share of
     even-week rows into training, as the categorical job does. Without a
-    training row there is no model and every prediction is NULL.
+    training row there is no model and every prediction is NULL. The model is
+    fitted on counts of alike rows, so ``rows`` are scanned twice and kept nowhere.
     """
     if top_up > 0:
         rows = feat.top_up_training(rows, top_up, seed, value_cols=ROW_VALUES)
-    hashed = (mn.hash_features(rows).select("incident_id", "category", "split", "features")
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    labels = mn.index_labels(hashed)
-    train = hashed.filter((F.col("split") == feat.TRAIN) & F.col("category").isNotNull())
-    if train.isEmpty():
-        hashed.unpersist()
-        return hashed.select("incident_id", "split", F.col("category").alias("actual"),
-                             F.lit(None).cast("string").alias("predicted"))
-    train = hashed.filter(F.col("split") == feat.TRAIN)
-    fitted = mn.fit_multinomial_nb(train, labels)
-    hashed.unpersist()
-    test = mn.predict_multinomial_nb(hashed.filter(F.col("split") == feat.TEST), fitted)
-    both = train.withColumn("predicted", F.lit(None).cast("string")).unionByName(
-        test, allowMissingColumns=True)
-    return both.select("incident_id", "split", F.col("category").alias("actual"), "predicted")
+    fitted = _fit_counted_multinomial(_counted(rows))
+    if fitted is None:
+        predicted = rows.withColumn("predicted", F.lit(None).cast("string"))
+    else:
+        predicted = mn.predict_multinomial_nb(mn.hash_features(rows), fitted)
+    return predicted.select("incident_id", "split", F.col("category").alias("actual"),
+                            F.when(F.col("split") == feat.TEST, F.col("predicted")).alias("predicted"))
 
 
 def multinomial_nb_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -512,8 +517,13 @@ def multinomial_nb_job(spark: SparkSession, data_dir: str, output_dir: str | Non
 def compare_nb_models(spark: SparkSession, data_dir: str, top_up: float = 0.0) -> DataFrame:
     """Accuracy of the categorical and the multinomial model on the same split (no top-up by default)."""
     rows = classifier_input(spark, data_dir)
-    cat = categorical_predictions(rows, top_up).filter(F.col("split") == feat.TEST)
-    mul = multinomial_predictions(rows, top_up).filter(F.col("split") == feat.TEST)
-    a = evaluation.accuracy(cat).withColumn("model", F.lit("categorical"))
-    b = evaluation.accuracy(mul).withColumn("model", F.lit("multinomial"))
-    return a.unionByName(b).select("model", "correct", "total", "accuracy_pct")
+    if top_up > 0:
+        rows = feat.top_up_training(rows, top_up, SEED, value_cols=ROW_VALUES)
+    counts = _counted(rows)
+    test = counts.filter(F.col("split") == feat.TEST).withColumnRenamed("category", "actual")
+    fitted = _fit_counted_multinomial(counts)
+    multinomial = (test.withColumn("predicted", F.lit(None).cast("string")) if fitted is None
+                   else mn.predict_multinomial_nb(mn.hash_features(test), fitted))
+    models = {"categorical": _predict_counted(counts), "multinomial": multinomial}
+    parts = [evaluation.accuracy(preds, times="n").select(F.lit(name).alias("model"), "*") for name, preds in models.items()]
+    return parts[0].unionByName(parts[1])
