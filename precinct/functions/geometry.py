@@ -30,7 +30,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _arrays(centroids: Centroids) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def centroid_arrays(centroids: Centroids) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ordered = sorted(centroids, key=lambda c: c[0])
     ids = np.array([c[0] for c in ordered], dtype=np.int32)
     lat = np.array([c[1] for c in ordered], dtype=np.float64)
@@ -38,12 +38,12 @@ def _arrays(centroids: Centroids) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, lat, lon
 
 
-def _nearest_block(lat: np.ndarray, lon: np.ndarray, ids, clat, clon):
+def nearest_block(lat: np.ndarray, lon: np.ndarray, clat: np.ndarray, clon: np.ndarray):
     """Index and squared distance of the nearest centroid for every point."""
     n = len(lat)
     best = np.empty(n, dtype=np.int64)
     d2 = np.empty(n, dtype=np.float64)
-    step = max(1, _BLOCK_CELLS // len(ids))
+    step = max(1, _BLOCK_CELLS // len(clat))
     for s in range(0, n, step):
         dlat = lat[s:s + step, None] - clat[None, :]
         dlon = lon[s:s + step, None] - clon[None, :]
@@ -54,64 +54,31 @@ def _nearest_block(lat: np.ndarray, lon: np.ndarray, ids, clat, clon):
     return best, d2
 
 
+def nearest_two(lat: np.ndarray, lon: np.ndarray, clat: np.ndarray, clon: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index of the nearest centroid for every point, the distance to it and that to the next one."""
+    best, d2 = nearest_block(lat, lon, clat, clon)
+    after = np.full(len(lat), np.inf)
+    step = max(1, _BLOCK_CELLS // len(clat))
+    for s in range(0, len(lat) if len(clat) > 1 else 0, step):
+        d = (lat[s:s + step, None] - clat) ** 2 + (lon[s:s + step, None] - clon) ** 2
+        d[np.arange(len(d)), best[s:s + step]] = np.inf
+        after[s:s + step] = d.min(1)
+    return best, np.sqrt(d2), np.sqrt(after)
 
 
-def nearest(lat: Column | str, lon: Column | str, centroids: Centroids,
-            previous: Centroids | None = None) -> Column:
+def nearest(lat: Column | str, lon: Column | str, centroids: Centroids) -> Column:
     """Struct ``(cluster, d2)`` of the nearest centroid; ties go to the smaller cluster.
 
-    ``cluster`` is NULL when the centroid set is empty. With ``previous``, the
-    struct also holds ``previous``: the nearest cluster of that second set,
-    found in the same pass over each batch.
+    ``cluster`` is NULL when the centroid set is empty.
     """
-    ids, clat, clon = _arrays(centroids)
-    prev = _arrays(previous) if previous is not None else None
-    out_type = "struct<cluster:int,d2:double>" if prev is None else \
-        "struct<cluster:int,d2:double,previous:int>"
+    ids, clat, clon = centroid_arrays(centroids)
 
-    def empty(n: int):
-        return pd.array([None] * n, dtype="Int32")
-
-    @F.pandas_udf(out_type)
+    @F.pandas_udf("struct<cluster:int,d2:double>")
     def nearest_centroid(la: pd.Series, lo: pd.Series) -> pd.DataFrame:
         a, o = la.to_numpy(np.float64), lo.to_numpy(np.float64)
         if len(ids) == 0:
-            cols = {"cluster": empty(len(la)), "d2": np.full(len(la), np.nan)}
-        else:
-            i, d2 = _nearest_block(a, o, ids, clat, clon)
-            cols = {"cluster": ids[i], "d2": d2}
-        if prev is not None:
-            p_ids, p_lat, p_lon = prev
-            cols["previous"] = (p_ids[_nearest_block(a, o, p_ids, p_lat, p_lon)[0]]
-                                if len(p_ids) else empty(len(la)))
-        return pd.DataFrame(cols)
+            return pd.DataFrame({"cluster": pd.array([None] * len(la), dtype="Int32"), "d2": np.full(len(la), np.nan)})
+        i, d2 = nearest_block(a, o, clat, clon)
+        return pd.DataFrame({"cluster": ids[i], "d2": d2})
 
     return nearest_centroid(_col(lat), _col(lon))
-
-
-def nearest_in_sets(lat: Column | str, lon: Column | str, sets: Sequence[Centroids],
-                    distances: bool = False) -> Column:
-    """ARRAY of the nearest cluster (or squared distance) in each of several centroid sets.
-
-    The kernel returns one plain column per set (columnar Arrow transfer);
-    they are gathered into an array afterwards.
-    """
-    prepared = [_arrays(s) for s in sets]
-    kind = "double" if distances else "int"
-    fields = [f"s{i}" for i in range(len(prepared))]
-    out_type = "struct<" + ",".join(f"{f}:{kind}" for f in fields) + ">"
-
-    @F.pandas_udf(out_type)
-    def nearest_many(la: pd.Series, lo: pd.Series) -> pd.DataFrame:
-        a, o = la.to_numpy(np.float64), lo.to_numpy(np.float64)
-        cols = {}
-        for name, (ids, clat, clon) in zip(fields, prepared):
-            if len(ids) == 0:
-                cols[name] = np.full(len(a), np.nan) if distances else np.full(len(a), -1, np.int32)
-                continue
-            i, d2 = _nearest_block(a, o, ids, clat, clon)
-            cols[name] = d2 if distances else ids[i]
-        return pd.DataFrame(cols, index=la.index)
-
-    packed = nearest_many(_col(lat), _col(lon))
-    return F.array(*[packed[f] for f in fields])

@@ -6,11 +6,11 @@ Design for scale:
   (one shuffle of distinct points, combined map-side), and persisted. A
   location that holds a tenth of all rows becomes one weighted row, and
   every pass scans the (usually much smaller) distinct set.
-* A pass is one Spark job: every point finds its nearest centroid from a
-  literal array of ``k`` centroids inside the scan stage, and the aggregate
-  by cluster is combined map-side, so only ``k`` partial rows per task are
-  shuffled and ``k`` rows reach the driver.
-* Coordinate sums are exact decimals, so a pass gives the same centroids
+* A pass is one Spark job: every task finds its points' nearest centroids and
+  adds the points up, so only ``k`` rows per task are shuffled and ``k`` rows
+  reach the driver. Points keep bounds between passes, so that most of them
+  are compared with one centroid only.
+* Coordinate sums are exact, so a pass gives the same centroids
   whatever the partitioning or the order in which partial sums arrive. A
   recomputed partition after an executor loss, or a run resumed from saved
   centroids, reproduces an unbroken run exactly.
@@ -28,21 +28,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from precinct.functions.draws import seeded_order
-from precinct.functions.geometry import nearest, nearest_in_sets
+from precinct.functions.draws import seeded_order, uniform_draw
+from precinct.functions.geometry import nearest
 from precinct.functions.parsing import usable_point
+from precinct.operators.kmeans_passes import ClusterSum, run_pass, with_bounds, with_exact_parts
 from precinct.session import checkpoint_root
 
 Centroids = list[tuple[int, float, float]]
 
 # Exact coordinate sums: values below 1e10 kept to 1e-15, weights below 1e12.
 COORDINATE = "decimal(25,15)"
-_WEIGHT = "decimal(12,0)"
+# Bounds are renewed after a pass that compared more than this share of the points with all centroids,
+# but not again within so many passes.
+RENEWED_SHARE, RENEWED_AFTER = 0.3, 3
 
 
 def points_of(incidents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -70,6 +74,38 @@ def seed_centroids(distinct_points: DataFrame, k: int, seed: int = 2300) -> Data
     return numbered.select(F.col("cluster").cast("int"), "lat", "lon")
 
 
+def seed_distant(points_w: DataFrame, k: int, seed: int = 2300, rounds: int = 5) -> Centroids:
+    """Up to ``k`` starting centroids that lie far from each other, drawn by weighted oversampling.
+
+    From one point on, each round draws about ``2 * k`` further points, each with a
+    chance in proportion to its weight and its squared distance from those drawn
+    before. The candidates, some ``10 * k`` points weighted by how many others they
+    are nearest to, are then reduced to ``k`` on the driver, again by distance. The
+    draws depend only on the seed and the points. Points have to be distinct.
+    """
+    first = seed_centroids(points_w, 1, seed).first()
+    if first is None:
+        return []
+    drawn = [(first["lat"], first["lon"])]
+    for turn in range(rounds):
+        d2 = nearest("lat", "lon", [(i, *point) for i, point in enumerate(drawn)]).getField("d2") * F.col("w")
+        far = points_w.select("lat", "lon", d2.alias("cost"))
+        total = far.agg(F.sum("cost")).first()[0]
+        if not total:
+            break
+        chance = F.col("cost") * (2 * k / total)
+        new = far.where(uniform_draw(seed + turn + 1, "lat", "lon") < chance).select("lat", "lon").orderBy("lat", "lon").collect()
+        drawn += [(r["lat"], r["lon"]) for r in new]
+    (near,) = run_pass(with_exact_parts(points_w), [[(i, *point) for i, point in enumerate(drawn)]])
+    points, weight = np.array([drawn[r.cluster] for r in near]), np.array([float(r.n) for r in near])
+    draw, chosen, cost = np.random.default_rng(seed), [], np.ones(len(points))
+    while len(chosen) < k and (cost * weight).any():
+        chosen.append(int(draw.choice(len(points), p=cost * weight / (cost * weight).sum())))
+        away = ((points - points[chosen[-1]]) ** 2).sum(1)
+        cost = away if len(chosen) == 1 else np.minimum(cost, away)
+    return [(i + 1, float(points[c, 0]), float(points[c, 1])) for i, c in enumerate(chosen)]
+
+
 def collect_centroids(df: DataFrame) -> Centroids:
     """Driver-side centroid list from a small ``(cluster, lat, lon)`` table, ordered by cluster."""
     rows = df.select("cluster", "lat", "lon").orderBy("cluster").collect()
@@ -98,58 +134,19 @@ class KMeansResult:
     origins: dict[int, int] = field(default_factory=dict)
 
 
-# Exact weighted coordinates, stored with persisted points (see persist_points).
-_LATW, _LONW = "_latw", "_lonw"
-
-
-def _exact_weighted(lat: str = "lat", lon: str = "lon", w: str = "w") -> tuple[Column, Column]:
-    w_dec = F.col(w).cast(_WEIGHT)
-    return F.col(lat).cast(COORDINATE) * w_dec, F.col(lon).cast(COORDINATE) * w_dec
-
-
-def _weighted_coords(points_w: DataFrame) -> tuple[Column, Column]:
-    """``lat * w`` and ``lon * w`` as exact decimals: stored columns when present."""
-    if _LATW in points_w.columns:
-        return F.col(_LATW), F.col(_LONW)
-    return _exact_weighted()
-
-
-def _pass_aggregate(points_w: DataFrame, centroids: Centroids,
-                    previous: Centroids | None) -> list:
-    """One job: assign to ``centroids``, sum per cluster; count moves from ``previous``."""
-    # With ``previous``, one kernel call finds both nearest centroids.
-    df = points_w.withColumn("_b", nearest("lat", "lon", centroids, previous))
-    moved = F.lit(None).cast("bigint")
-    if previous is not None:
-        moved = F.sum(F.when(F.col("_b.previous") != F.col("_b.cluster"), F.col("w"))
-                      .otherwise(F.lit(0)))
-    latw, lonw = _weighted_coords(points_w)
-    agg = df.groupBy(F.col("_b.cluster").alias("cluster")).agg(
-        F.sum(latw).alias("slat"),
-        F.sum(lonw).alias("slon"),
-        F.sum("w").alias("n"),
-        F.sum(F.col("_b.d2") * F.col("w")).alias("sse"),
-        F.sum(F.sqrt(F.col("_b.d2")) * F.col("w")).alias("sd"),
-        moved.alias("moved"))
-    return agg.collect()
-
-
 def _mean(total: Decimal, n: int) -> float:
     return float(total / Decimal(n))
 
 
-def _advance(rows: list) -> tuple[Centroids, dict[int, int], dict[int, int]]:
+def _advance(rows: list[ClusterSum]) -> tuple[Centroids, dict[int, int], dict[int, int]]:
     """New centroids renumbered 1..k' by previous id; also old-id -> new-id and sizes."""
-    live = sorted((r for r in rows if r["n"]), key=lambda r: r["cluster"])
-    renumber = {int(r["cluster"]): i + 1 for i, r in enumerate(live)}
-    new = [(renumber[int(r["cluster"])], _mean(r["slat"], int(r["n"])), _mean(r["slon"], int(r["n"])))
-           for r in live]
-    sizes = {renumber[int(r["cluster"])]: int(r["n"]) for r in live}
-    return new, renumber, sizes
+    renumber = {r.cluster: i + 1 for i, r in enumerate(rows)}
+    new = [(renumber[r.cluster], _mean(r.lat, r.n), _mean(r.lon, r.n)) for r in rows]
+    return new, renumber, {renumber[r.cluster]: r.n for r in rows}
 
 
 def lloyd(points_w: DataFrame, start: Centroids, max_passes: int | None, *,
-          until_stable: bool = False, track_moves: bool = False, first_pass: int = 1,
+          until_stable: bool = False, track_moves: bool = False, first_pass: int = 1, keep_bounds: bool = True,
           on_pass: Callable[[int, Centroids], None] | None = None) -> KMeansResult:
     """Run Lloyd passes from ``start`` over weighted points ``(lat, lon, w)``.
 
@@ -162,7 +159,13 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int | None, *,
     is a fixed point: every later pass makes the same assignment and the
     same centroids. The remaining passes are then recorded without running
     them (no point moves in them), which leaves every result unchanged.
+
+    With ``keep_bounds``, points keep the distances to their nearest two centroids,
+    and later passes compare a point with all centroids only where these have moved
+    far enough to matter. Bounds are renewed when too few points profit from them.
     """
+    points_w = with_exact_parts(points_w)
+    bounded, anchor, distinct, renew = None, None, 0, first_pass + RENEWED_AFTER - 1
     current = list(start)
     origins = {c: c for c, _, _ in current}
     previous = None
@@ -173,14 +176,16 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int | None, *,
     passes_run = first_pass - 1
     need_moves = until_stable or track_moves
     for p in range(first_pass, last + 1):
-        rows = _pass_aggregate(points_w, current, previous if need_moves else None)
+        (rows,) = run_pass(points_w if bounded is None else bounded, [current], previous if need_moves else None, origins, anchor)
+        searched = sum(r.searched for r in rows)
+        distinct = max(distinct, searched)
         new, renumber, sizes_p = _advance(rows)
         origins = {renumber[c]: origins[c] for c in renumber}
-        points = sum(int(r["n"]) for r in rows)
-        sse = float(sum(r["sse"] or 0.0 for r in rows))
-        sd = float(sum(r["sd"] or 0.0 for r in rows))
+        points = sum(r.n for r in rows)
+        sse = float(sum(r.sse for r in rows))
+        sd = float(sum(r.sd for r in rows))
         if need_moves:
-            moved = points if previous is None else int(sum(r["moved"] or 0 for r in rows))
+            moved = points if previous is None else sum(r.moved for r in rows)
         else:
             moved = None
         stats = PassStats(p, len(new), points, sse, sd / points if points else None, moved)
@@ -210,6 +215,14 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int | None, *,
             break
         if max_passes is None:
             states.add(tuple(current))
+        if keep_bounds and renew <= p < last - 1 and searched > RENEWED_SHARE * distinct:
+            renew = p + RENEWED_AFTER
+            if bounded is not None:
+                bounded.unpersist()
+            bounded, anchor = with_bounds(points_w, current, origins)
+            bounded = bounded.persist(StorageLevel.MEMORY_AND_DISK)
+    if bounded is not None:
+        bounded.unpersist()
     return KMeansResult(current, passes_run, sizes, trace, origins)
 
 
@@ -251,26 +264,16 @@ def lloyd_many(points_w: DataFrame, starts: dict[int, Centroids], max_passes: in
 
     A fit stops moving once a pass leaves its centroids unchanged.
     """
+    points_w = with_exact_parts(points_w)
     current = {k: list(c) for k, c in starts.items()}
     active = set(current)
     for _ in range(max_passes):
         if not active:
             break
         keys = sorted(active)
-        clusters = nearest_in_sets("lat", "lon", [current[k] for k in keys])
-        key_array = F.array(*[F.lit(k) for k in keys])
-        latw, lonw = _weighted_coords(points_w)
-        long = (points_w.withColumn("_c", clusters)
-                .select(latw.alias("_sa"), lonw.alias("_so"), "w",
-                        F.inline(F.arrays_zip(key_array.alias("k"), F.col("_c").alias("cluster")))))
-        rows = long.groupBy("k", "cluster").agg(
-            F.sum("_sa").alias("slat"), F.sum("_so").alias("slon"),
-            F.sum("w").alias("n")).collect()
-        by_k: dict[int, list] = {k: [] for k in keys}
-        for r in rows:
-            by_k[int(r["k"])].append(r)
+        sums = dict(zip(keys, run_pass(points_w, [current[k] for k in keys])))
         for k in keys:
-            new, _, _ = _advance(by_k[k])
+            new, _, _ = _advance(sums[k])
             if new == current[k]:
                 active.discard(k)
             current[k] = new
@@ -280,11 +283,8 @@ def lloyd_many(points_w: DataFrame, starts: dict[int, Centroids], max_passes: in
 def mean_distances(points_w: DataFrame, fits: dict[int, Centroids]) -> dict[int, float | None]:
     """Mean plain distance from the points to their nearest centroid, for every fit, in one job."""
     keys = sorted(fits)
-    d2 = points_w.withColumn("_d2", nearest_in_sets("lat", "lon", [fits[k] for k in keys], distances=True))
-    aggs = [(F.sum(F.sqrt(F.col("_d2")[i]) * F.col("w")) / F.sum("w")).alias(f"d{k}")
-            for i, k in enumerate(keys)]
-    row = d2.agg(*aggs).first()
-    return {k: (float(row[f"d{k}"]) if row[f"d{k}"] is not None else None) for k in keys}
+    sums = run_pass(with_exact_parts(points_w), [fits[k] for k in keys])
+    return {k: sum(r.sd for r in own) / sum(r.n for r in own) if own else None for k, own in zip(keys, sums)}
 
 
 # Partitions of the persisted point set: a pass costs about 20 ns per point
@@ -313,16 +313,15 @@ def fit_kmeans_library(points_w: DataFrame, k: int, seed: int = 2300,
 def persist_points(points_w: DataFrame) -> DataFrame:
     """Keep weighted points for the passes, in partitions sized to the point count.
 
-    Each point also keeps its exact weighted coordinates (``lat * w`` and
-    ``lon * w`` as decimals), computed once here instead of in every pass.
+    Each point also keeps the exact parts of its coordinates, computed once
+    here instead of in every pass.
     The point set is first written to the session's checkpoint folder, so a
     block lost with an executor during the passes is rebuilt from those
     files rather than from a new scan of the whole input; the lineage does
     not grow with the passes, which all start from this same DataFrame.
     """
     checkpoint_root(points_w.sparkSession)
-    latw, lonw = _exact_weighted()
-    saved = points_w.withColumns({_LATW: latw, _LONW: lonw}).checkpoint(eager=True)
+    saved = with_exact_parts(points_w).checkpoint(eager=True)
     n = saved.count()
     cores = saved.sparkSession.sparkContext.defaultParallelism
     want = max(1, min(-(-n // MIN_ROWS_PER_PARTITION),

@@ -8,6 +8,8 @@ Spark job that returns only ``k`` rows to the driver.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from precinct.operators.counts import row_count as count_rows
 from precinct.operators.joins import BROADCAST_ROWS, lookup_join
 from precinct.plans.sql_parts import USABLE_POINT
 from precinct.schemas import AREA_ASSIGNMENTS
-from precinct.session import path_kind, scratch_path, stored
+from precinct.session import path_kind, run_together, scratch_path, stored
 from precinct.sources import writers
 from precinct.sources.tables import read_assignments, read_centroids, read_incidents
 
@@ -131,6 +133,27 @@ def sample_points(spark: SparkSession, data_dir: str, fraction: float = 0.01,
         "incident_id", F.col("y").alias("lat"), F.col("x").alias("lon"))
 
 
+def compare_area_seeding(spark: SparkSession, data_dir: str, k: int = 40, passes: int = 30,
+                         seed: int = SEED) -> DataFrame:
+    """How well areas fit the incident points, by the way their starting centroids are chosen.
+
+    ``hashed`` seeds are distinct points in a fixed pseudo-random order, as
+    :func:`kmeans_area_job` uses them; ``distant`` ones are drawn far from each other.
+    Returns ``(seeding, areas, passes, start_distortion, distortion, sse)``: the mean distance
+    to the nearest centroid in the first pass, then mean distance and squared error in
+    the last of at most ``passes`` passes.
+    """
+    points_w = _weighted(spark, data_dir)
+    starts = {"hashed": km.collect_centroids(km.seed_centroids(points_w, k, seed)), "distant": km.seed_distant(points_w, k, seed)}
+    rows = []
+    for name, start in starts.items():
+        trace = km.lloyd(points_w, start, passes).trace
+        if trace:
+            rows.append((name, trace[-1].clusters, trace[-1].pass_no, trace[0].distortion, trace[-1].distortion, trace[-1].sse))
+    points_w.unpersist()
+    return spark.createDataFrame(rows, "seeding STRING, areas INT, passes INT, start_distortion DOUBLE, distortion DOUBLE, sse DOUBLE")
+
+
 def kmeans_area_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                     k: int = 40, passes: int = 30, seed: int = SEED) -> DataFrame:
     """Fit ``k`` areas by k-means seeded from the data and give every usable row its area.
@@ -392,9 +415,10 @@ def elbow_curve_library(spark: SparkSession, data_dir: str, ks=ELBOW_KS, seed: i
     Fits run on the weighted distinct points (``weightCol``), so repeated
     locations cost one row. Distortion is the mean plain distance to the
     nearest fitted centre over all points, measured for every k in one pass.
+    The fits run side by side: one alone has too little work for all cores.
     """
     points_w = _weighted(spark, data_dir)
-    fits = {k: km.fit_kmeans_library(points_w, k, seed, max_iter) for k in ks}
+    fits = run_together(spark, {k: partial(km.fit_kmeans_library, points_w, k, seed, max_iter) for k in ks})
     dist = km.mean_distances(points_w, fits)
     points_w.unpersist()
     return spark.createDataFrame([(k, dist[k]) for k in ks], "k INT, distortion DOUBLE")

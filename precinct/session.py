@@ -11,8 +11,14 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Hashable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
+
+Key, Result = TypeVar("Key", bound=Hashable), TypeVar("Result")
 
 # Settings that matter at scale: adaptive execution re-plans joins and
 # partition counts from runtime sizes, and splits skewed join partitions.
@@ -26,6 +32,8 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Checkpoint files of this library's jobs are removed once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Independent jobs that run at the same time share the cores (see run_together).
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
@@ -70,6 +78,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def run_together(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]], at_once: int = 10) -> dict[Key, Result]:
+    """Results of independent jobs that run side by side, each in a scheduler pool of its own.
+
+    Many small stages in sequence leave most cores idle; side by side they fill them.
+    The first failure is raised once the jobs already running have ended.
+    """
+    def run(pool: str, job: Callable[[], Result]) -> Result:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", pool)
+        return job()
+
+    with ThreadPoolExecutor(max(1, min(at_once, len(jobs)))) as threads:
+        started = {key: threads.submit(inheritable_thread_target(spark)(run), f"job-{i}", job)
+                   for i, (key, job) in enumerate(jobs.items())}
+        try:
+            return {key: future.result() for key, future in started.items()}
+        finally:
+            threads.shutdown(cancel_futures=True)
+
+
 def path_kind(spark: SparkSession, path: str) -> str | None:
     """``folder``, ``file``, or None where nothing lies; failures to look are raised."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
