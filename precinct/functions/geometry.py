@@ -54,18 +54,6 @@ def nearest_block(lat: np.ndarray, lon: np.ndarray, clat: np.ndarray, clon: np.n
     return best, d2
 
 
-def nearest_two(lat: np.ndarray, lon: np.ndarray, clat: np.ndarray, clon: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index of the nearest centroid for every point, the distance to it and that to the next one."""
-    best, d2 = nearest_block(lat, lon, clat, clon)
-    after = np.full(len(lat), np.inf)
-    step = max(1, _BLOCK_CELLS // len(clat))
-    for s in range(0, len(lat) if len(clat) > 1 else 0, step):
-        d = (lat[s:s + step, None] - clat) ** 2 + (lon[s:s + step, None] - clon) ** 2
-        d[np.arange(len(d)), best[s:s + step]] = np.inf
-        after[s:s + step] = d.min(1)
-    return best, np.sqrt(d2), np.sqrt(after)
-
-
 def nearest(lat: Column | str, lon: Column | str, centroids: Centroids) -> Column:
     """Struct ``(cluster, d2)`` of the nearest centroid; ties go to the smaller cluster.
 

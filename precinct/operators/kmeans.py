@@ -8,8 +8,7 @@ Design for scale:
   every pass scans the (usually much smaller) distinct set.
 * A pass is one Spark job: every task finds its points' nearest centroids and
   adds the points up, so only ``k`` rows per task are shuffled and ``k`` rows
-  reach the driver. Points keep bounds between passes, so that most of them
-  are compared with one centroid only.
+  reach the driver.
 * Coordinate sums are exact, so a pass gives the same centroids
   whatever the partitioning or the order in which partial sums arrive. A
   recomputed partition after an executor loss, or a run resumed from saved
@@ -37,16 +36,13 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from precinct.functions.draws import seeded_order, uniform_draw
 from precinct.functions.geometry import nearest
 from precinct.functions.parsing import usable_point
-from precinct.operators.kmeans_passes import ClusterSum, run_pass, with_bounds, with_exact_parts
+from precinct.operators.kmeans_passes import ClusterSum, run_pass, with_exact_parts
 from precinct.session import checkpoint_root
 
 Centroids = list[tuple[int, float, float]]
 
 # Exact coordinate sums: values below 1e10 kept to 1e-15, weights below 1e12.
 COORDINATE = "decimal(25,15)"
-# Bounds are renewed after a pass that compared more than this share of the points with all centroids,
-# but not again within so many passes.
-RENEWED_SHARE, RENEWED_AFTER = 0.3, 3
 
 
 def points_of(incidents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -80,8 +76,8 @@ def seed_distant(points_w: DataFrame, k: int, seed: int = 2300, rounds: int = 5)
     From one point on, each round draws about ``2 * k`` further points, each with a
     chance in proportion to its weight and its squared distance from those drawn
     before. The candidates, some ``10 * k`` points weighted by how many others they
-    are nearest to, are then reduced to ``k`` on the driver, again by distance. The
-    draws depend only on the seed and the points. Points have to be distinct.
+    are nearest to, are then reduced to ``k`` on the driver, again by distance, taking
+    the best of a few draws each time. The draws depend only on the seed and the points. Points have to be distinct.
     """
     first = seed_centroids(points_w, 1, seed).first()
     if first is None:
@@ -99,10 +95,14 @@ def seed_distant(points_w: DataFrame, k: int, seed: int = 2300, rounds: int = 5)
     (near,) = run_pass(with_exact_parts(points_w), [[(i, *point) for i, point in enumerate(drawn)]])
     points, weight = np.array([drawn[r.cluster] for r in near]), np.array([float(r.n) for r in near])
     draw, chosen, cost = np.random.default_rng(seed), [], np.ones(len(points))
+    tries = 2 + int(np.log(k))
     while len(chosen) < k and (cost * weight).any():
-        chosen.append(int(draw.choice(len(points), p=cost * weight / (cost * weight).sum())))
-        away = ((points - points[chosen[-1]]) ** 2).sum(1)
-        cost = away if len(chosen) == 1 else np.minimum(cost, away)
+        some = draw.choice(len(points), tries, p=cost * weight / (cost * weight).sum())
+        away = ((points - points[some][:, None]) ** 2).sum(2)
+        left = away if not chosen else np.minimum(cost, away)
+        best = int(np.argmin(left @ weight))
+        chosen.append(int(some[best]))
+        cost = left[best]
     return [(i + 1, float(points[c, 0]), float(points[c, 1])) for i, c in enumerate(chosen)]
 
 
@@ -146,7 +146,7 @@ def _advance(rows: list[ClusterSum]) -> tuple[Centroids, dict[int, int], dict[in
 
 
 def lloyd(points_w: DataFrame, start: Centroids, max_passes: int | None, *,
-          until_stable: bool = False, track_moves: bool = False, first_pass: int = 1, keep_bounds: bool = True,
+          until_stable: bool = False, track_moves: bool = False, first_pass: int = 1,
           on_pass: Callable[[int, Centroids], None] | None = None) -> KMeansResult:
     """Run Lloyd passes from ``start`` over weighted points ``(lat, lon, w)``.
 
@@ -159,13 +159,8 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int | None, *,
     is a fixed point: every later pass makes the same assignment and the
     same centroids. The remaining passes are then recorded without running
     them (no point moves in them), which leaves every result unchanged.
-
-    With ``keep_bounds``, points keep the distances to their nearest two centroids,
-    and later passes compare a point with all centroids only where these have moved
-    far enough to matter. Bounds are renewed when too few points profit from them.
     """
     points_w = with_exact_parts(points_w)
-    bounded, anchor, distinct, renew = None, None, 0, first_pass + RENEWED_AFTER - 1
     current = list(start)
     origins = {c: c for c, _, _ in current}
     previous = None
@@ -176,9 +171,7 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int | None, *,
     passes_run = first_pass - 1
     need_moves = until_stable or track_moves
     for p in range(first_pass, last + 1):
-        (rows,) = run_pass(points_w if bounded is None else bounded, [current], previous if need_moves else None, origins, anchor)
-        searched = sum(r.searched for r in rows)
-        distinct = max(distinct, searched)
+        (rows,) = run_pass(points_w, [current], previous if need_moves else None)
         new, renumber, sizes_p = _advance(rows)
         origins = {renumber[c]: origins[c] for c in renumber}
         points = sum(r.n for r in rows)
@@ -215,14 +208,6 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int | None, *,
             break
         if max_passes is None:
             states.add(tuple(current))
-        if keep_bounds and renew <= p < last - 1 and searched > RENEWED_SHARE * distinct:
-            renew = p + RENEWED_AFTER
-            if bounded is not None:
-                bounded.unpersist()
-            bounded, anchor = with_bounds(points_w, current, origins)
-            bounded = bounded.persist(StorageLevel.MEMORY_AND_DISK)
-    if bounded is not None:
-        bounded.unpersist()
     return KMeansResult(current, passes_run, sizes, trace, origins)
 
 

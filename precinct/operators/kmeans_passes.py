@@ -3,10 +3,6 @@
 A task adds up its points for each centroid and returns one row for each, so the size
 of what leaves it does not depend on its points. Coordinates are added as whole numbers
 of 1e-15 degrees in three parts, which makes sums exact in any order.
-
-Points can keep bounds from an earlier pass: the distance to their nearest centroid and
-to the next one. While the centroids have moved less than these are apart, the nearest
-one is still the same, and a pass computes one distance for the point instead of k.
 """
 
 from __future__ import annotations
@@ -20,20 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from precinct.functions.geometry import Centroids, centroid_arrays, nearest_block, nearest_two
+from precinct.functions.geometry import Centroids, centroid_arrays, nearest_block
 
 _PARTS = [f"_{axis}{k}" for axis in ("lat", "lon") for k in range(3)]
-_POINT = "lat double, lon double, w long, " + ", ".join(f"{part} long" for part in _PARTS)
-_BOUNDS = "_own int, _near double, _next double"
-_WHOLE = ["n", *_PARTS, "moved", "searched"]
+_WHOLE = ["n", *_PARTS, "moved"]
 _SUMS = "fit int, cluster int, " + ", ".join(f"{name} long" for name in _WHOLE) + ", sse double, sd double"
 
 
 class ClusterSum(NamedTuple):
     """What one pass adds up for a centroid: its points, their coordinates and distances.
 
-    ``moved`` counts points that another centroid held before, ``searched`` the distinct
-    points that were compared with every centroid.
+    ``moved`` counts points that another centroid held before.
     """
 
     cluster: int
@@ -41,18 +34,10 @@ class ClusterSum(NamedTuple):
     lat: Decimal
     lon: Decimal
     moved: int
-    searched: int
     sse: float
     sd: float
 
 
-class Anchor(NamedTuple):
-    """Where centroids were when points last kept bounds, by the number each had at the start of the fit."""
-
-    lat: np.ndarray
-    lon: np.ndarray
-
-
 def _exact_parts(coordinate: str) -> list[Column]:
     """A coordinate as whole degrees, 1e-8 and 1e-15 degrees, none of it lost."""
     value = F.col(coordinate).cast("decimal(25,15)")
@@ -68,90 +53,39 @@ def with_exact_parts(points: DataFrame) -> DataFrame:
                          *[part.alias(name) for name, part in zip(_PARTS, _exact_parts("lat") + _exact_parts("lon"))])
 
 
-def _columns(batch: pa.RecordBatch, names: Sequence[str]) -> list[np.ndarray]:
-    return [batch.column(batch.schema.get_field_index(name)).to_numpy(zero_copy_only=False) for name in names]
-
-
-def with_bounds(points: DataFrame, centroids: Centroids, origins: dict[int, int]) -> tuple[DataFrame, Anchor]:
-    """Points with the number at the start of their nearest centroid, the distance to it and to the next one."""
-    ids, clat, clon = centroid_arrays(centroids)
-    first = np.array([origins[int(i)] for i in ids], np.int32)
-    anchor = Anchor(*(np.full(max(origins.values()) + 1, np.nan) for _ in range(2)))
-    anchor.lat[first], anchor.lon[first] = clat, clon
-
-    def run(batches):
-        for batch in batches:
-            best, near, after = nearest_two(*_columns(batch, ["lat", "lon"]), clat, clon)
-            kept = batch.select([field.split()[0] for field in _POINT.split(", ")])
-            yield pa.record_batch([*kept.columns, pa.array(first[best]), pa.array(near), pa.array(after)],
-                                  names=[*kept.schema.names, "_own", "_near", "_next"])
-
-    return points.mapInArrow(run, f"{_POINT}, {_BOUNDS}"), anchor
-
-
-class _Search:
-    """Nearest centroids of a batch, with the help of bounds where the points keep them."""
-
-    def __init__(self, centroids: Centroids, origins: dict[int, int] | None, anchor: Anchor | None):
-        self.ids, self._lat, self._lon = centroid_arrays(centroids)
-        self._anchor = anchor
-        if anchor is None:
-            return
-        first = np.array([origins[int(i)] for i in self.ids], np.int64)
-        self._place = np.full(len(anchor.lat), -1)  # of each starting centroid among the present ones
-        self._place[first] = np.arange(len(first))
-        self._shift = np.full(len(anchor.lat), np.inf)
-        self._shift[first] = np.hypot(self._lat - anchor.lat[first], self._lon - anchor.lon[first])
-        self._most = self._shift[first].max()
-
-    def nearest(self, lat: np.ndarray, lon: np.ndarray, bounds: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every point the place of its centroid, the squared distance and whether all centroids were compared."""
-        if self._anchor is None:
-            return *nearest_block(lat, lon, self._lat, self._lon), np.ones(len(lat), bool)
-        own, near, after = bounds
-        rounding = 16 * np.spacing(max(np.abs(lat).max(initial=0), np.abs(lon).max(initial=0), 1.0))
-        searched = ~(near + self._shift[own] + self._most + rounding < after)
-        best = self._place[own]
-        best[searched] = nearest_block(lat[searched], lon[searched], self._lat, self._lon)[0]
-        dlat, dlon = lat - self._lat[best], lon - self._lon[best]
-        return best, dlat * dlat + dlon * dlon, searched
-
-
-def run_pass(points: DataFrame, fits: Sequence[Centroids], previous: Centroids | None = None,
-             origins: dict[int, int] | None = None, anchor: Anchor | None = None) -> list[list[ClusterSum]]:
+def run_pass(points: DataFrame, fits: Sequence[Centroids], previous: Centroids | None = None) -> list[list[ClusterSum]]:
     """Assign every point to the nearest centroid of each fit, in one job, and add them up.
 
-    Without a point a centroid has no entry. ``previous`` are the centroids that the
-    only fit had before, for counting the points that change. With an ``anchor``, the
-    points keep bounds from it, and ``origins`` gives the starting number of each centroid.
+    Takes points as ``with_exact_parts`` returns them. Without a point a centroid has no
+    entry. ``previous`` are the centroids that the only fit had before, for counting the
+    points that change.
     """
-    searches = [_Search(c, origins, anchor) if c else None for c in fits]
-    before = _Search(previous, origins, anchor) if previous else None
+    sets = [centroid_arrays(c) for c in fits]
+    before = centroid_arrays(previous) if previous else None
     names = ["lat", "lon", "w", *_PARTS]
 
     def run(batches):
         whole = [np.zeros((len(c), len(_WHOLE)), np.int64) for c in fits]
         real = [np.zeros((len(c), 2)) for c in fits]
         for batch in batches:
-            lat, lon, w, *parts = _columns(batch, names)
-            bounds = _columns(batch, ["_own", "_near", "_next"]) if anchor is not None else []
-            for k, search in enumerate(searches):
-                if search is None or not len(lat):
+            lat, lon, w, *parts = (batch.column(batch.schema.get_field_index(name)).to_numpy() for name in names)
+            for k, (ids, clat, clon) in enumerate(sets):
+                if not len(ids) or not len(lat):
                     continue
-                best, d2, searched = search.nearest(lat, lon, bounds)
+                best, d2 = nearest_block(lat, lon, clat, clon)
                 moved = np.zeros(len(lat), np.int64)
                 if before is not None:
-                    moved = w * (before.ids[before.nearest(lat, lon, bounds)[0]] != search.ids[best])
+                    moved = w * (before[0][nearest_block(lat, lon, *before[1:])[0]] != ids[best])
                 order = np.argsort(best, kind="stable")
                 start = np.flatnonzero(np.diff(best[order], prepend=-1))
                 own = best[order][start]
-                values = np.stack([w, *(w * part for part in parts), moved, searched.astype(np.int64)])
+                values = np.stack([w, *(w * part for part in parts), moved])
                 whole[k][own] += np.add.reduceat(values[:, order], start, axis=1).T
                 real[k] += np.stack([np.bincount(best, x * w, len(real[k])) for x in (d2, np.sqrt(d2))], 1)
-        for k, search in enumerate(searches):
-            some = np.flatnonzero(whole[k][:, 0]) if search is not None else np.zeros(0, int)
+        for k, (ids, *_) in enumerate(sets):
+            some = np.flatnonzero(whole[k][:, 0])
             if len(some):
-                yield pa.record_batch([pa.array(np.full(len(some), k, np.int32)), pa.array(search.ids[some]),
+                yield pa.record_batch([pa.array(np.full(len(some), k, np.int32)), pa.array(ids[some]),
                                        *map(pa.array, whole[k][some].T), *map(pa.array, real[k][some].T)],
                                       names=["fit", "cluster", *_WHOLE, "sse", "sd"])
 
@@ -161,5 +95,5 @@ def run_pass(points: DataFrame, fits: Sequence[Centroids], previous: Centroids |
     for r in sums.collect():
         lat, lon = (Decimal(f"{int(r[f'_{axis}0']) * 10 ** 15 + int(r[f'_{axis}1']) * 10 ** 7 + int(r[f'_{axis}2'])}E-15")
                     for axis in ("lat", "lon"))
-        out[r.fit].append(ClusterSum(r.cluster, int(r.n), lat, lon, int(r.moved), int(r.searched), r.sse, r.sd))
+        out[r.fit].append(ClusterSum(r.cluster, int(r.n), lat, lon, int(r.moved), r.sse, r.sd))
     return [sorted(own) for own in out]
