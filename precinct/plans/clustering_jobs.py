@@ -19,6 +19,7 @@ from precinct.functions.parsing import usable_point
 from precinct.operators import kmeans as km
 from precinct.operators.counts import row_count as count_rows
 from precinct.operators.joins import BROADCAST_ROWS, lookup_join
+from precinct.operators.places import areas_of_places, attach_saved_places, save_places
 from precinct.plans.sql_parts import USABLE_POINT
 from precinct.schemas import AREA_ASSIGNMENTS
 from precinct.session import path_kind, run_together, scratch_path, stored
@@ -337,14 +338,9 @@ def attach_clusters(incidents: DataFrame, assignments: DataFrame,
     spreads the rows of very frequent points over several tasks (see
     :func:`precinct.operators.joins.lookup_join`).
     """
-    points = (assignments.filter(usable_point("lon", "lat"))
-              .groupBy(F.col("lat").alias("y"), F.col("lon").alias("x"))
-              .agg(F.min("cluster").alias("cluster")))
-    rows = incidents.filter(usable_point("x", "y")).select(
-        "incident_id", "category", "day_of_week", "date_text", "time_text", "district", "x", "y")
-    joined = lookup_join(rows, points, ["y", "x"], "inner", broadcast_rows)
-    return joined.select("incident_id", "category", "day_of_week", "date_text", "time_text",
-                         "district", "x", "y", "cluster")
+    rows = incidents.filter(usable_point("x", "y")).select(*writers.CLUSTERED_COLUMNS[:-1])
+    joined = lookup_join(rows, areas_of_places(assignments), ["y", "x"], "inner", broadcast_rows)
+    return joined.select(*writers.CLUSTERED_COLUMNS)
 
 
 def attach_clusters_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -361,6 +357,24 @@ def attach_clusters_job(spark: SparkSession, data_dir: str, output_dir: str | No
     return writers.read_clustered_parts(spark, target)
 
 
+def attach_clusters_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The clustered export, merged month by month of reporting from areas that are kept in buckets.
+
+    The areas are written once as a table in buckets by place; each month's incidents are
+    then merged without shuffling the areas again, as a daily or monthly run would do.
+    Writes one folder of Parquet files for each month to ``output_dir`` (or a fresh folder
+    under the checkpoint folder) and returns all merged rows as written.
+    """
+    target = (output_dir or scratch_path(spark, "monthly-exports")).rstrip("/")
+    path = scratch_path(spark, "places")
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    save_places(read_assignments(spark, data_dir), table, path)
+    incidents = read_incidents(spark, data_dir).withColumn("reported_month", F.date_format("reported_at", "yyyy-MM"))
+    merged = attach_saved_places(spark, incidents.select(*writers.CLUSTERED_COLUMNS[:-1], "reported_month"), table)
+    merged.write.partitionBy("reported_month").parquet(target)
+    return spark.read.parquet(target).select(*writers.CLUSTERED_COLUMNS)
+
+
 ATTACH_CLUSTERS_JOB_SQL = f"""
 WITH a AS (SELECT lat, lon, min(cluster) AS cluster FROM area_assignments
            WHERE NOT isnan(lat) AND NOT isnan(lon) GROUP BY lat, lon)

@@ -16,6 +16,7 @@ from precinct.functions.parsing import (
     csv_fields, csv_line_pattern, date_of, finite_double, hour_of, strip_final_cr, unquote,
     whole_number,
 )
+from precinct.session import stored
 
 # The header line of incident exports, as the export tool writes it.
 HEADER = "Id,Category,DayOfWeek,Date,Time,District,X,Y"
@@ -35,8 +36,8 @@ def read_export_lines(spark: SparkSession, paths: str | list[str],
     line. Large files are read in parallel splits: each split's rows keep
     file order, and a line's number is its position in its split plus the
     lines of all earlier splits of the same file (a running sum over the
-    per-split counts). Row ids are positional, so the two reads of the files
-    (counts and lines) agree without caching the text.
+    per-split counts). The files are read once: their lines go to the checkpoint
+    folder, compressed, and are counted and numbered from there.
 
     The per-split table has one row per (file, split). Every file adds at
     most one split beyond those that fill the scan's partitions, so files
@@ -44,9 +45,9 @@ def read_export_lines(spark: SparkSession, paths: str | list[str],
     under ``broadcast_splits`` and shuffle-joined otherwise.
     """
     text = spark.read.option("lineSep", "\n").text(paths)
-    raw = text.select(F.col("_metadata.file_path").alias("file_name"),
-                      F.col("_metadata.file_block_start").alias("_block"),
-                      F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    raw = stored(text.select(F.col("_metadata.file_path").alias("file_name"),
+                             F.col("_metadata.file_block_start").alias("_block"),
+                             F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")), "export-lines")
     most_splits = len(text.inputFiles()) + text.rdd.getNumPartitions()
     blocks = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"),
                                                      F.min("_id").alias("_first"))

@@ -8,7 +8,7 @@ import pytest
 
 from precinct.operators import kmeans as km
 from precinct.plans import clustering_jobs as cl
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, data_dir
 
 SQUARE = [(0.0, 0.0), (0.0, 6.0), (8.0, 0.0), (8.0, 6.0)]
 
@@ -143,3 +143,19 @@ def test_centroid_drift_matches_resumed_fit(spark):
     assert len(drift) == 40
     live = sorted((r for r in drift.values() if r["lat"] is not None), key=lambda r: r["area"])
     assert [(r["lat"], r["lon"], r["n"]) for r in live] == [(r["lat"], r["lon"], r["n"]) for r in resumed]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_distant_seeds_end_no_worse_than_hashed_ones(spark, scale):
+    rows = {r.seeding: r for r in cl.compare_area_seeding(spark, data_dir(scale)).collect()}
+    assert rows["distant"].sse <= rows["hashed"].sse
+    assert rows["distant"].start_distortion < rows["hashed"].start_distortion
+
+
+def test_distant_seeds_are_distinct_points_and_repeat_themselves(spark):
+    pts = _points(spark, SQUARE * 3 + [(100.0, 100.0)])
+    seeds = km.seed_distant(pts, 10)
+    assert sorted((a, o) for _, a, o in seeds) == sorted([*SQUARE, (100.0, 100.0)])
+    assert km.seed_distant(pts.repartition(3), 10) == seeds
+    assert (100.0, 100.0) in [(a, o) for _, a, o in km.seed_distant(pts, 2)]
+    assert km.seed_distant(pts.limit(0), 3) == []

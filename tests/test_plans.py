@@ -11,6 +11,7 @@ from precinct.plans import classifier_jobs as cj
 from precinct.plans import clustering_jobs as cl
 from precinct.plans import hotspot_jobs as hj
 from precinct.plans import report_jobs as rj
+from precinct.sources.csv_lines import read_export_lines
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -85,3 +86,16 @@ def test_location_join_broadcasts_under_its_bound(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert nodes(small, "BroadcastHashJoin") == 1 and nodes(small, "SortMergeJoin") == 0
     assert nodes(big, "SortMergeJoin") + nodes(big, "ShuffledHashJoin") == 1
+
+
+def test_measures_of_the_classifier_come_from_counts(spark):
+    # What is left to run reads only the counts of alike rows, never the export.
+    for job in (cj.categorical_nb_accuracy, cj.nb_confusion_matrix, cj.nb_per_category_metrics, cj.nb_accuracy_by_week):
+        plan = plan_of(job(spark, data_dir("sf0.001")))
+        assert "clustered_incidents" not in plan and "classifier-counts" in plan, job.__name__
+
+
+def test_export_files_are_read_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("one\ntwo\n")
+    plan = plan_of(read_export_lines(spark, str(tmp_path / "a.csv")))
+    assert "Scan text" not in plan and "export-lines" in plan
