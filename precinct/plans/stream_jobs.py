@@ -114,19 +114,19 @@ FROM d GROUP BY rid, incident_id, offence_no, reported_at, lat, lon
 
 
 def stream_current_offences(spark: SparkSession, data_dir: str, out: str | None = None,
-                            checkpoint: str | None = None) -> DataFrame:
-    """Current version of every offence after upserting streamed incident rows."""
+                            checkpoint: str | None = None, table: str = "current_offences") -> DataFrame:
+    """Current version of every offence after upserting streamed incident rows into ``table``."""
     out, checkpoint = _paths(spark, "stream-current", out, checkpoint)
-    st.current_offences(_stream(spark, data_dir, "incidents", INCIDENTS), out, checkpoint)
-    return st.read_current_offences(spark, out)
+    st.current_offences(_stream(spark, data_dir, "incidents", INCIDENTS), out, checkpoint, table)
+    return st.read_current_offences(spark, out, table)
 
 
 def stream_daily_offence_counts(spark: SparkSession, data_dir: str, out: str | None = None,
-                                checkpoint: str | None = None) -> DataFrame:
-    """Offences per day and category, each in its latest version, kept under revisions."""
+                                checkpoint: str | None = None, table: str = "offence_days") -> DataFrame:
+    """Offences per day and category, each in its latest version, kept under revisions in ``table``."""
     out, checkpoint = _paths(spark, "stream-daily", out, checkpoint)
-    st.daily_offence_counts(_stream(spark, data_dir, "incidents", INCIDENTS), out, checkpoint)
-    return st.read_daily_offence_counts(spark, out)
+    st.daily_offence_counts(_stream(spark, data_dir, "incidents", INCIDENTS), out, checkpoint, table)
+    return st.read_daily_offence_counts(spark, out, table)
 
 
 STREAM_DAILY_OFFENCE_COUNTS_SQL = f"""

@@ -18,7 +18,7 @@ from precinct.operators.versions import OFFENCE_KEY, latest_versions
 from precinct.schemas import INCIDENTS, PARSED_INCIDENTS
 from precinct.sources import csv_lines
 from precinct.streaming.runner import (
-    batch_sink, read_batches, read_latest_snapshot, run_available, write_batch,
+    batch_sink, merged_table, merging_sink, read_batches, read_latest_snapshot, run_available, write_batch,
 )
 
 # -- export lines -> typed incidents -------------------------------------------------------
@@ -146,51 +146,36 @@ def read_area_assignment(spark: SparkSession, out: str) -> DataFrame:
 # -- current versions and counts under revisions -------------------------------------------
 
 
-def current_offences(incidents: DataFrame, out: str, checkpoint: str) -> None:
-    """Merge arriving rows into the current-version table, keyed by offence.
+def current_offences(incidents: DataFrame, out: str, checkpoint: str, table: str) -> None:
+    """Merge arriving rows into ``table``, which holds the latest row of each offence.
 
-    Each batch contributes its latest row per offence to a version log; the
-    table's current state is the latest logged row per offence (merge on
-    read), so an older revision arriving late never replaces a newer one and
-    replayed batches change nothing. :func:`compact_offences` rewrites the
-    log as one current row per offence.
+    An older revision that arrives late never replaces a newer one, and replayed
+    batches change nothing. Each batch writes the table anew under ``out`` and then
+    puts it in place at once.
     """
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_versions(batch), batch_id, out)
-
-    run_available(incidents.writeStream.foreachBatch(per_batch), checkpoint)
-
-
-def read_current_offences(spark: SparkSession, out: str) -> DataFrame:
-    return latest_versions(read_batches(spark, out, INCIDENTS))
+    run_available(incidents.writeStream.foreachBatch(merging_sink(out, table, latest_versions)), checkpoint)
 
 
-def compact_offences(spark: SparkSession, out: str, target: str) -> None:
-    """Write the current-version table (one row per offence) to ``target``."""
-    read_current_offences(spark, out).write.mode("overwrite").parquet(target)
+def read_current_offences(spark: SparkSession, out: str, table: str) -> DataFrame:
+    return merged_table(spark, out, table, INCIDENTS)
 
 
 _VERSION_SCHEMA = ("incident_id bigint, offence_no int, reported_at timestamp_ntz, "
                    "incident_date date, category string")
 
 
-def daily_offence_counts(incidents: DataFrame, out: str, checkpoint: str) -> None:
+def daily_offence_counts(incidents: DataFrame, out: str, checkpoint: str, table: str) -> None:
     """Keep per-day offence counts correct under late rows and revisions.
 
-    Operator state holds each offence's latest version. Every batch appends the
-    offences it touched, and the counts are taken over the latest entry of each.
+    ``table`` holds day and category of each offence in its latest version, one row
+    each; the counts follow from it, so that a revision moves its offence.
     """
-    latest = (incidents.select(*OFFENCE_KEY, "reported_at", date_of("date_text").alias("incident_date"), "category")
-              .groupBy(*OFFENCE_KEY)
-              .agg(F.max("reported_at").alias("reported_at"),
-                   F.max_by(F.struct("incident_date", "category"), "reported_at").alias("now"))
-              .select(*OFFENCE_KEY, "reported_at", "now.*"))
-    run_available(latest.writeStream.outputMode("update").foreachBatch(batch_sink(out)), checkpoint)
+    versions = incidents.select(*OFFENCE_KEY, "reported_at", date_of("date_text").alias("incident_date"), "category")
+    run_available(versions.writeStream.foreachBatch(merging_sink(out, table, latest_versions)), checkpoint)
 
 
-def read_daily_offence_counts(spark: SparkSession, out: str) -> DataFrame:
-    current = latest_versions(read_batches(spark, out, _VERSION_SCHEMA))
-    return (current.filter(F.col("incident_date").isNotNull())
+def read_daily_offence_counts(spark: SparkSession, out: str, table: str) -> DataFrame:
+    return (merged_table(spark, out, table, _VERSION_SCHEMA).filter(F.col("incident_date").isNotNull())
             .groupBy(F.col("incident_date").alias("day"), "category").agg(F.count(F.lit(1)).alias("offences")))
 
 

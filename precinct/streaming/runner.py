@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from precinct.session import path_kind
+from precinct.session import folder_names, path_kind
 
 BATCH = "batch_id"
 
@@ -66,6 +66,45 @@ def read_latest_snapshot(spark: SparkSession, path: str, schema: StructType) ->
     return df.filter(F.col(BATCH) == F.lit(last)).drop(BATCH)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Batches whose version of a replaced table is complete, in order."""
+    found = sorted(int(name.split("=")[1]) for name in folder_names(spark, path) if name.startswith("version="))
+    return [n for n in found if path_kind(spark, f"{path}/version={n}/_SUCCESS")]
+
+
+def _point(spark: SparkSession, table: str, where: str) -> None:
+    """Let ``table`` show the files in ``where``: one change of the catalog, which readers see whole or not at all."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{where}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, where, "parquet")
+
+
+def merging_sink(path: str, table: str, merge: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that replaces ``table`` by itself and the batch, merged.
+
+    Every version lies in a folder of its own under ``path``. A batch starts from the
+    version before it, so one that is replayed after a stop gives the same table.
+    """
+    def sink(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        before = [n for n in _versions(spark, path) if n < batch_id]
+        rows = df.unionByName(spark.read.schema(df.schema).parquet(f"{path}/version={before[-1]}")) if before else df
+        merge(rows).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+        _point(spark, table, f"{path}/version={batch_id}")
+    return sink
+
+
+def merged_table(spark: SparkSession, path: str, table: str, schema: StructType | str) -> DataFrame:
+    """The table that a merging sink keeps under ``path``; a session that does not know it yet learns it here."""
+    versions = _versions(spark, path)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    _point(spark, table, f"{path}/version={versions[-1]}")
+    return spark.table(table)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, in as many micro-batches as the source allows, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

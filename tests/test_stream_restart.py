@@ -61,9 +61,31 @@ def test_resume_and_replay(spark, sf, duck, tmp_path, name):
             "counts": (st.category_hour_counts, st.read_category_hour_counts,
                        sj.STREAM_CATEGORY_HOUR_COUNTS_SQL),
         }[name]
+    more = [f"restarted_{name}"] if name in ("daily", "current") else []
     _feed(files[:3], source)
-    run(file_stream(spark, source, schema), out, ckpt)
+    run(file_stream(spark, source, schema), out, ckpt, *more)
     _drop_last_commit(ckpt)
     _feed(files[3:], source)
-    run(file_stream(spark, source, schema), out, ckpt)
-    assert_same_rows(read(spark, out), duck, sql)
+    run(file_stream(spark, source, schema), out, ckpt, *more)
+    assert_same_rows(read(spark, out, *more), duck, sql)
+    if name == "current":  # the table itself has one row for each offence
+        assert_same_rows(spark.table(*more), duck, sql)
+
+
+@pytest.mark.parametrize("job, table, sql", [
+    (sj.stream_area_assignment, "incidents", sj.STREAM_AREA_ASSIGNMENT_SQL),
+    (sj.stream_late_reports, "incidents", sj.STREAM_LATE_REPORTS_SQL),
+    (sj.stream_nb_scoring, "incidents", sj.STREAM_NB_SCORING_SQL),
+    (sj.stream_hotspot_hours, "clustered_incidents", sj.STREAM_HOTSPOT_HOURS_SQL),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_jobs_go_on_where_they_stopped(spark, sf, duck, tmp_path, job, table, sql):
+    folder, out, ckpt = (str(tmp_path / d) for d in ("data", "out", "ckpt"))
+    os.makedirs(folder)
+    for other in {"incidents", "clustered_incidents", "area_centroids", "area_assignments"} - {table}:
+        os.symlink(os.path.join(sf, f"{other}.parquet"), os.path.join(folder, f"{other}.parquet"))
+    files = _staged_files(spark.read.parquet(f"{sf}/{table}.parquet"), str(tmp_path), 4)
+    _feed(files[:2], f"{folder}/{table}.parquet")
+    job(spark, folder, out=out, checkpoint=ckpt)
+    _drop_last_commit(ckpt)
+    _feed(files[2:], f"{folder}/{table}.parquet")
+    assert_same_rows(job(spark, folder, out=out, checkpoint=ckpt), duck, sql)
