@@ -108,15 +108,17 @@ def _best(ids: np.ndarray, vectors: np.ndarray, asking: np.ndarray, here: np.nda
     """Rows ``asking`` with the best ``count`` of the rows ``here`` for each, and their inner products."""
     near = vectors[asking] @ vectors[here].T
     near[ids[asking][:, None] == ids[here]] = -np.inf
-    few = min(2 * count + 1, len(here))
-    best = np.argpartition(-near, few - 1, 1)[:, :few]
-    exact = (vectors[asking][:, None, :] * vectors[here][best]).sum(2)  # one order of sums, so that copies tie
-    exact[np.isneginf(np.take_along_axis(near, best, 1))] = -np.inf
-    order = np.lexsort((ids[here][best], -exact), axis=1)[:, :count]
-    exact = np.take_along_axis(exact, order, 1)
-    good = ~np.isneginf(exact)
-    return (np.broadcast_to(asking[:, None], exact.shape)[good],
-            here[np.take_along_axis(best, order, 1)][good], exact[good])
+    few = min(count, len(here))
+    least = np.partition(near, -few, 1)[:, -few]
+    # Products of matrices are rounded in another order than single ones, so all that may tie are worked out.
+    slack = 1e-12 * np.sqrt((vectors[asking] ** 2).sum(1) * (vectors[here] ** 2).sum(1).max())
+    query, vec = np.nonzero((near >= (least - slack)[:, None]) & (near > -np.inf))
+    exact = np.concatenate([np.zeros(0), *((vectors[asking[query[a:a + 50_000]]] * vectors[here[vec[a:a + 50_000]]]).sum(1)
+                                           for a in range(0, len(query), 50_000))])
+    order = np.lexsort((ids[here[vec]], -exact, query))
+    query, vec, exact = query[order], vec[order], exact[order]
+    keep = np.arange(len(query)) - np.searchsorted(query, query) < count
+    return asking[query[keep]], here[vec[keep]], exact[keep]
 
 
 def _rank(count: int):
