@@ -57,6 +57,14 @@ def features(texts: list[bytes | None]) -> Features:
     return Features(slot[at], begin, (words.hash >> np.uint64(48)).astype(np.int64), words.first)
 
 
+def _features_by_block(texts: list[bytes], limit: int = 200_000) -> Features:
+    """The features of many texts, found for some at a time to spare the driver's memory."""
+    parts = [features(texts[a:b]) for a, b in ts.blocks(texts, limit)]
+    grams, words = (np.cumsum([0, *(len(own) for own in column)]) for column in ([x.gram for x in parts], [x.word for x in parts]))
+    return Features(np.concatenate([x.gram for x in parts]), np.concatenate([x.begin + n for x, n in zip(parts, grams)]),
+                    np.concatenate([x.word for x in parts]), np.concatenate([[0], *(x.first[1:] + n for x, n in zip(parts, words))]))
+
+
 def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers of each chain, and which places are filled."""
     sizes = np.diff(first)
@@ -98,7 +106,7 @@ def fit(texts: list[bytes], labels: list[str], rounds: int = 4, rate: float = 0.
     """Fit the field to texts of one language each, by gradient steps scaled to each weight's history."""
     names = sorted(set(labels))
     k = len(names)
-    x = features(texts)
+    x = _features_by_block(texts)
     truth = np.repeat([names.index(v) for v in labels], np.diff(x.first))
     at, filled = _chains(x.first)
     order = np.random.default_rng(7).permutation(len(at))
