@@ -1,17 +1,27 @@
-"""Exact nearest place for many points, when both sides are too large for one task.
+"""Exact nearest place for many points.
 
-Places lie in a grid of cells that is refined sixteenfold per side and step. A
-point starts with the whole grid and descends: at each step it keeps the cells
-that can still hold its nearest place, because their bounding box begins no
-farther away than the farthest corner of the best box. Boxes are built from the
-places' own coordinates, so rounding never loses a place or a tie.
+Up to a checked number of places, a search tree over them travels to every task, and
+rows get their place where they lie. Beyond it, places lie in a grid of cells that is
+refined sixteenfold per side and step. A point starts with the whole grid and descends:
+at each step it keeps the cells that can still hold its nearest place, because their
+bounding box begins no farther away than the farthest corner of the best box. Boxes are
+built from the places' own coordinates, so rounding never loses a place or a tie.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from precinct.functions.place_tree import PlaceTree
+from precinct.operators.joins import salted_join
+from precinct.session import stored
+
+# Distinct places whose search tree is sent to every task: at most some 60 MB.
+TREE_PLACES = 1_000_000
+
 # Cells per side are 2^BITS, refined by STEP bits at a time.
 BITS, STEP = 24, 4
 
@@ -59,3 +69,25 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     met = reached.join(grid, ["i", "j"])
     found = met.groupBy("x", "y").agg(F.min(F.struct(_squared(x - F.col("px"), y - F.col("py")).alias("d2"), "cluster")).alias("b"))
     return found.select("x", "y", F.col("b.cluster").alias("cluster"), F.sqrt("b.d2").alias("distance"))
+
+
+def attach_nearest(rows: DataFrame, places: DataFrame, most: int = TREE_PLACES) -> DataFrame:
+    """``rows`` with ``cluster`` and ``distance`` of the nearest of ``places``, which are as in :func:`nearest_places`.
+
+    With at most ``most`` distinct places no row is shuffled. Without places there are no rows.
+    """
+    distinct = stored(places.groupBy("x", "y").agg(F.min("cluster").alias("cluster")), "distinct-places")
+    if distinct.count() > most:
+        nearest = stored(nearest_places(rows, distinct), "nearest-places")
+        return salted_join(rows, nearest, ["x", "y"]).select(*rows.columns, "cluster", "distance")
+    table = distinct.toPandas()
+    if table.empty:
+        return rows.withColumns({"cluster": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")}).limit(0)
+    tree = rows.sparkSession.sparkContext.broadcast(PlaceTree(table.x.to_numpy(), table.y.to_numpy(), table.cluster.to_numpy(np.int32)))
+
+    @F.pandas_udf("struct<cluster:int,distance:double>")
+    def nearest_place(x: pd.Series, y: pd.Series) -> pd.DataFrame:
+        area, square = tree.value.nearest(x.to_numpy(), y.to_numpy())
+        return pd.DataFrame({"cluster": area, "distance": np.sqrt(square)})
+
+    return rows.withColumn("_near", nearest_place("x", "y")).select(*rows.columns, "_near.cluster", "_near.distance")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinct.operators.joins import salted_join
-from precinct.operators.nearest_places import nearest_places
+from precinct.operators.nearest_places import attach_nearest
 from precinct.session import scratch_path, stored
 from precinct.sources import writers
 from precinct.sources.tables import read_assignments, read_incidents
@@ -27,8 +26,7 @@ def attach_nearest_area_job(spark: SparkSession, data_dir: str, output_dir: str
     """
     incidents = read_incidents(spark, data_dir).where(_finite("x", "y")).select(*writers.CLUSTERED_COLUMNS[:-1])
     places = read_assignments(spark, data_dir).select(F.col("lon").alias("x"), F.col("lat").alias("y"), "cluster")
-    nearest = stored(nearest_places(incidents, places.where(_finite("x", "y"))), "nearest-places")
-    rows = stored(salted_join(incidents, nearest, ["x", "y"]).select(*writers.CLUSTERED_COLUMNS, "distance"), "nearest-areas")
+    rows = stored(attach_nearest(incidents, places.where(_finite("x", "y"))), "nearest-areas")
     writers.write_clustered_parts(rows, output_dir or scratch_path(spark, "completed-export"), None)
     return rows
 

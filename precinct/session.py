@@ -22,8 +22,8 @@ Key, Result = TypeVar("Key", bound=Hashable), TypeVar("Result")
 
 # Settings that matter at scale: adaptive execution re-plans joins and
 # partition counts from runtime sizes, and splits skewed join partitions.
-# Streaming state (one entry per offence for revision-aware counts) grows
-# with the data, so it lives in RocksDB on local disk, not on the JVM heap.
+# Streaming state can grow with the data, so it lives in RocksDB on local
+# disk, not on the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
-from precinct.operators.nearest_places import nearest_places
+from precinct.functions.place_tree import PlaceTree
+from precinct.operators.nearest_places import attach_nearest, nearest_places
 from precinct.plans.nearest_area import ATTACH_NEAREST_AREA_SQL, attach_nearest_area_job
 from precinct.sources.writers import read_clustered_parts
 from tests.conftest import assert_same_rows, data_dir, duck_for
@@ -29,3 +31,18 @@ def test_ties_far_points_and_few_places(spark):
             d2, cluster = min(((x - a) ** 2 + (y - b) ** 2, c) for a, b, c in own)
             want.append((x, y, cluster, d2**0.5))
         assert sorted(got) == sorted(want)
+        for most in (0, 100):  # by the grid and by the tree
+            rows = attach_nearest(points, spark.createDataFrame(own, "x double, y double, cluster int"), most).collect()
+            assert {tuple(r) for r in rows} == set(want) and len(rows) == (points.count() if own else 0)
+
+
+def test_tree_equals_all_distances():
+    draw = np.random.default_rng(3)
+    for size in (1, 15, 17, 1000, 5000):
+        x, y = draw.integers(0, 60, (2, size)) / 4
+        area = draw.integers(-5, 40, size).astype(np.int32)
+        px, py = draw.integers(-20, 300, (2, 700)) / 16
+        square = (px[:, None] - x) ** 2 + (py[:, None] - y) ** 2
+        want = np.where(square == square.min(1, keepdims=True), area, 99).min(1)
+        got, best = PlaceTree(x, y, area).nearest(px, py)
+        assert (got == want).all() and (best == square.min(1)).all()
