@@ -14,15 +14,20 @@ LEAF = 16  # places in a leaf
 _BLOCK = 20_000  # points that go down together
 
 
+def halved(x: np.ndarray, y: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
+    """The places listed in ``order`` as ``2^depth`` rows of near ones; its length is a multiple of that."""
+    for level in range(depth):
+        rows = order.reshape(1 << level, -1)
+        order = np.take_along_axis(rows, np.argsort((y if level % 2 else x)[rows], 1, kind="stable"), 1)
+    return order.reshape(1 << depth, -1)
+
+
 class PlaceTree:
     def __init__(self, x: np.ndarray, y: np.ndarray, area: np.ndarray):
         """Takes at least one place; coordinates are finite."""
         depth = max(0, int(np.ceil(np.log2(len(x) / LEAF))))
         order = np.resize(np.arange(len(x)), LEAF << depth)  # repeated places fill the last leaves
-        for level in range(depth):
-            rows = order.reshape(1 << level, -1)
-            order = np.take_along_axis(rows, np.argsort((y if level % 2 else x)[rows], 1, kind="stable"), 1)
-        leaves = order.reshape(1 << depth, LEAF)
+        leaves = halved(x, y, order, depth)
         self._x, self._y, self._area = x[leaves], y[leaves], area[leaves]
         boxes = np.stack([self._x.min(1), self._x.max(1), self._y.min(1), self._y.max(1)])
         self._boxes = [boxes]  # from the leaves up to the root's children

@@ -1,74 +1,92 @@
 """Exact nearest place for many points.
 
 Up to a checked number of places, a search tree over them travels to every task, and
-rows get their place where they lie. Beyond it, places lie in a grid of cells that is
-refined sixteenfold per side and step. A point starts with the whole grid and descends:
-at each step it keeps the cells that can still hold its nearest place, because their
-bounding box begins no farther away than the farthest corner of the best box. Boxes are
-built from the places' own coordinates, so rounding never loses a place or a tie.
+rows get their place where they lie. Beyond it, places are dealt to tiles of near ones,
+and each distinct point is searched for in the tiles that can hold its nearest place.
+A bounded sample of the places, the scouts, says which: a place belongs to the tile of
+its nearest scout, and no point's nearest place lies farther away than its nearest scout.
+Nearly all points need one tile. Tiles have the bounds of their own places, so neither
+the sample nor rounding ever loses a place or a tie.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from precinct.functions.place_tree import PlaceTree
+from precinct.functions.place_tree import PlaceTree, halved
 from precinct.operators.joins import salted_join
 from precinct.session import stored
 
 # Distinct places whose search tree is sent to every task: at most some 60 MB.
 TREE_PLACES = 1_000_000
 
-# Cells per side are 2^BITS, refined by STEP bits at a time.
-BITS, STEP = 24, 4
-
+# About as many places are drawn as scouts, and dealt to 2^TILE_BITS tiles.
+SCOUTS, TILE_BITS = 250_000, 8
 
-def _cell(value: str, low: float, high: float) -> Column:
-    """Grid index 0 .. 2^BITS - 1; halves keep the width of any finite range finite."""
-    width = high / 2 - low / 2
-    if not width:
-        return F.lit(0).cast("bigint")
-    return F.floor((F.col(value) / 2 - low / 2) / width * (2**BITS - 1))
+_BLOCK = 4_000  # points compared with all tiles at once
 
 
-def _squared(dx: Column, dy: Column) -> Column:
-    return dx * dx + dy * dy
+def _scouts(places: DataFrame, most: int) -> PlaceTree | None:
+    """A search tree over about ``most`` of the places, all if fewer, that gives tiles instead of areas."""
+    n = places.count()
+    drawn = (places if n <= most else places.sample(most / n, seed=7)).select("x", "y").toPandas()
+    if drawn.empty:
+        return None
+    x, y = drawn.x.to_numpy(), drawn.y.to_numpy()
+    rows = halved(x, y, np.resize(np.arange(len(x)), -(-len(x) >> TILE_BITS) << TILE_BITS), TILE_BITS)
+    tile = np.empty(len(x), np.int32)
+    tile[rows] = np.arange(len(rows))[:, None]
+    return PlaceTree(x, y, tile)
 
 
-def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
+def nearest_places(points: DataFrame, places: DataFrame, scouts: int = SCOUTS) -> DataFrame:
     """``(x, y, cluster, distance)``: the nearest of ``places`` for every distinct point.
 
     Both sides hold finite ``x`` and ``y``, places also ``cluster``; distances are
     planar, and of equally near places the smallest ``cluster`` counts. Repeated
     points give one row; without places there are none.
     """
-    low_x, high_x, low_y, high_y = places.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
-    if low_x is None:
+    found_scouts = _scouts(places, scouts)
+    if found_scouts is None:
         return points.select("x", "y", F.lit(None).cast("int").alias("cluster"),
                              F.lit(None).cast("double").alias("distance")).limit(0)
-    grid = places.groupBy(F.col("x").alias("px"), F.col("y").alias("py")).agg(F.min("cluster").alias("cluster"))
-    grid = grid.withColumns({"i": _cell("px", low_x, high_x), "j": _cell("py", low_y, high_y)})
-    reached = points.select("x", "y").distinct().withColumns({"i": F.lit(0).cast("bigint"), "j": F.lit(0).cast("bigint")})
-    x, y = F.col("x"), F.col("y")
-    for shift in range(BITS - STEP, -1, -STEP):
-        boxes = (grid.groupBy(F.shiftright("i", shift).alias("ci"), F.shiftright("j", shift).alias("cj"))
-                 .agg(F.min("px").alias("x0"), F.max("px").alias("x1"), F.min("py").alias("y0"), F.max("py").alias("y1"))
-                 .withColumns({"i": F.shiftright("ci", STEP), "j": F.shiftright("cj", STEP)}))
-        if BITS - shift <= 2 * STEP:
-            boxes = F.broadcast(boxes)  # the two coarsest grids have at most 256 and 65,536 cells
-        nearest = _squared(F.greatest(F.col("x0") - x, x - F.col("x1"), F.lit(0.0)),
-                           F.greatest(F.col("y0") - y, y - F.col("y1"), F.lit(0.0)))
-        farthest = _squared(F.greatest(x - F.col("x0"), F.col("x1") - x), F.greatest(y - F.col("y0"), F.col("y1") - y))
-        met = reached.join(boxes, ["i", "j"]).withColumns({"nearest": nearest, "farthest": farthest})
-        best = F.min("farthest").over(Window.partitionBy("x", "y"))
-        reached = met.withColumn("best", best).where("nearest <= best").select(
-            "x", "y", F.col("ci").alias("i"), F.col("cj").alias("j"))
-    met = reached.join(grid, ["i", "j"])
-    found = met.groupBy("x", "y").agg(F.min(F.struct(_squared(x - F.col("px"), y - F.col("py")).alias("d2"), "cluster")).alias("b"))
-    return found.select("x", "y", F.col("b.cluster").alias("cluster"), F.sqrt("b.d2").alias("distance"))
+    tree = places.sparkSession.sparkContext.broadcast(found_scouts)
+
+    @F.pandas_udf("int")
+    def tile_of(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series(tree.value.nearest(x.to_numpy(), y.to_numpy())[0])
+
+    tiled = stored(places.select("x", "y", "cluster", tile_of("x", "y").alias("tile")), "tiled-places")
+    bounds = tiled.groupBy("tile").agg(F.min("x").alias("x0"), F.max("x").alias("x1"),
+                                       F.min("y").alias("y0"), F.max("y").alias("y1")).toPandas()
+    tiles, (x0, x1, y0, y1) = bounds.tile.to_numpy(), bounds[["x0", "x1", "y0", "y1"]].to_numpy().T
+
+    def to_tiles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), _BLOCK):
+                x, y = frame.x.to_numpy()[start:start + _BLOCK], frame.y.to_numpy()[start:start + _BLOCK]
+                most = tree.value.nearest(x, y)[1]
+                px, py = x[:, None], y[:, None]
+                least = np.maximum(np.maximum(x0 - px, px - x1), 0) ** 2 + np.maximum(np.maximum(y0 - py, py - y1), 0) ** 2
+                point, tile = np.nonzero(least <= most[:, None])
+                yield pd.DataFrame({"x": x[point], "y": y[point], "tile": tiles[tile]})
+
+    def search(own: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
+        if own.empty:
+            return pd.DataFrame({"x": [], "y": [], "d2": [], "cluster": []})
+        area, square = PlaceTree(near.x.to_numpy(), near.y.to_numpy(), near.cluster.to_numpy(np.int32)).nearest(
+            own.x.to_numpy(), own.y.to_numpy())
+        return pd.DataFrame({"x": own.x, "y": own.y, "d2": square, "cluster": area})
+
+    sent = points.select("x", "y").distinct().mapInPandas(to_tiles, "x double, y double, tile int")
+    met = sent.groupBy("tile").cogroup(tiled.groupBy("tile")).applyInPandas(search, "x double, y double, d2 double, cluster int")
+    best = met.groupBy("x", "y").agg(F.min(F.struct("d2", "cluster")).alias("b"))
+    return best.select("x", "y", F.col("b.cluster").alias("cluster"), F.sqrt("b.d2").alias("distance"))
 
 
 def attach_nearest(rows: DataFrame, places: DataFrame, most: int = TREE_PLACES) -> DataFrame:

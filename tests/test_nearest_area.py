@@ -36,6 +36,33 @@ def test_ties_far_points_and_few_places(spark):
             assert {tuple(r) for r in rows} == set(want) and len(rows) == (points.count() if own else 0)
 
 
+def _most_rows(step) -> int:
+    """The most rows that any step of an executed plan gave."""
+    rows = step.metrics().get("numOutputRows")
+    inner = [getattr(step, name)() for kind, name in (("AdaptiveSparkPlanExec", "executedPlan"), ("QueryStageExec", "plan"))
+             if step.getClass().getSimpleName().endswith(kind)]
+    below = step.children()
+    inner += [below.apply(i) for i in range(below.size())]
+    return max([rows.get().value() if rows.isDefined() else 0, *map(_most_rows, inner)])
+
+
+def test_each_point_meets_few_of_many_places(spark):
+    draw = np.random.default_rng(5)
+    places, points = draw.random((20_000, 2)), draw.random((4_000, 2))
+    area = draw.integers(0, 40, len(places))
+    table = spark.createDataFrame([(float(x), float(y), int(c)) for (x, y), c in zip(places, area)], "x double, y double, cluster int")
+    wanted = spark.createDataFrame(points.tolist(), "x double, y double")
+    for scouts in ({}, {"scouts": 2_000}):  # all places, and a sample of them
+        found = nearest_places(wanted, table, **scouts)
+        got = {(r.x, r.y): (r.cluster, r.distance) for r in found.collect()}
+        for x, y in points:
+            square = (x - places[:, 0]) ** 2 + (y - places[:, 1]) ** 2
+            cluster, distance = got[x, y]
+            assert cluster == area[square.argmin()] and distance == pytest.approx(square.min() ** 0.5)
+        assert len(got) == len(points)
+        assert _most_rows(found._jdf.queryExecution().executedPlan()) < 3 * len(points) + len(places)
+
+
 def test_tree_equals_all_distances():
     draw = np.random.default_rng(3)
     for size in (1, 15, 17, 1000, 5000):
