@@ -96,8 +96,11 @@ def parse_data_lines(data: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` names further columns carried through unchanged, at the end.
     """
     fields = data.select("file_name", "line_no", *keep, csv_fields("line").alias("_f"))
-    f = [unquote(F.col("_f")[i]) for i in range(N_FIELDS)]
-    return fields.select(
+    # Texts get columns of their own: repeated inside the typed columns, they make
+    # generated code too long for the JVM to compile.
+    f = [F.col(f"_f{i}") for i in range(N_FIELDS)]
+    texts = fields.select("file_name", "line_no", *keep, *[unquote(F.col("_f")[i]).alias(f"_f{i}") for i in range(N_FIELDS)])
+    return texts.select(
         "file_name", "line_no", whole_number(f[0]).alias("id"), f[1].alias("category"),
         f[2].alias("day_of_week"), f[3].alias("date"), f[4].alias("time"),
         f[5].alias("district"), finite_double(f[6]).alias("x"), finite_double(f[7]).alias("y"),

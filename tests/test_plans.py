@@ -11,7 +11,7 @@ from precinct.plans import classifier_jobs as cj
 from precinct.plans import clustering_jobs as cl
 from precinct.plans import hotspot_jobs as hj
 from precinct.plans import report_jobs as rj
-from precinct.sources.csv_lines import read_export_lines
+from precinct.sources.csv_lines import classify_lines, ingest_rows, read_export_lines
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -99,3 +99,12 @@ def test_export_files_are_read_once(spark, tmp_path):
     (tmp_path / "a.csv").write_text("one\ntwo\n")
     plan = plan_of(read_export_lines(spark, str(tmp_path / "a.csv")))
     assert "Scan text" not in plan and "export-lines" in plan
+
+
+def test_parsing_of_export_lines_is_compiled(spark):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/incident_lines.parquet")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        ingest_rows(classify_lines(lines)).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", buf.getvalue())]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets longer methods
