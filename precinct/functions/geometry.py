@@ -54,6 +54,17 @@ def nearest_block(lat: np.ndarray, lon: np.ndarray, clat: np.ndarray, clon: np.n
     return best, d2
 
 
+def nearest_slack(lat: np.ndarray, lon: np.ndarray, clat: np.ndarray, clon: np.ndarray, way: np.ndarray):
+    """Index of the nearest centroid for every point, and how many times its ``way`` each centroid may move before another can be nearest."""
+    best, d2 = nearest_block(lat, lon, clat, clon)
+    near, own, slack = np.sqrt(d2), way[best], np.full(len(lat), np.inf)
+    for i in range(len(clat)):
+        # Rounded down, so that rounding never makes a point look safe.
+        gap = np.sqrt((lat - clat[i]) ** 2 + (lon - clon[i]) ** 2) * (1 - 1e-12) - near
+        np.minimum(slack, gap / (own + way[i]), out=slack, where=best != i)
+    return best, slack
+
+
 def nearest(lat: Column | str, lon: Column | str, centroids: Centroids) -> Column:
     """Struct ``(cluster, d2)`` of the nearest centroid; ties go to the smaller cluster.
 

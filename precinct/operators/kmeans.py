@@ -36,6 +36,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from precinct.functions.draws import seeded_order, uniform_draw
 from precinct.functions.geometry import nearest
 from precinct.functions.parsing import usable_point
+from precinct.operators.kmeans_border import BorderPasses
 from precinct.operators.kmeans_passes import ClusterSum, run_pass, with_exact_parts
 from precinct.session import checkpoint_root
 
@@ -146,7 +147,7 @@ def _advance(rows: list[ClusterSum]) -> tuple[Centroids, dict[int, int], dict[in
 
 
 def lloyd(points_w: DataFrame, start: Centroids, max_passes: int | None, *,
-          until_stable: bool = False, track_moves: bool = False, first_pass: int = 1,
+          until_stable: bool = False, track_moves: bool = False, traced: bool = True, first_pass: int = 1,
           on_pass: Callable[[int, Centroids], None] | None = None) -> KMeansResult:
     """Run Lloyd passes from ``start`` over weighted points ``(lat, lon, w)``.
 
@@ -159,6 +160,10 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int | None, *,
     is a fixed point: every later pass makes the same assignment and the
     same centroids. The remaining passes are then recorded without running
     them (no point moves in them), which leaves every result unchanged.
+
+    Without ``traced`` no error or moved points are measured and the trace stays
+    empty. Passes then visit only points that may still change, which suits fits
+    that take hundreds of passes; centroids, sizes and the number of passes are the same.
     """
     points_w = with_exact_parts(points_w)
     current = list(start)
@@ -169,9 +174,10 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int | None, *,
     last = first_pass + (sys.maxsize // 2 if max_passes is None else max_passes) - 1
     states = {tuple(current)}
     passes_run = first_pass - 1
-    need_moves = until_stable or track_moves
+    need_moves = traced and (until_stable or track_moves)
+    border = None if traced else BorderPasses(points_w)
     for p in range(first_pass, last + 1):
-        (rows,) = run_pass(points_w, [current], previous if need_moves else None)
+        rows = border.run(current) if border else run_pass(points_w, [current], previous if need_moves else None)[0]
         new, renumber, sizes_p = _advance(rows)
         origins = {renumber[c]: origins[c] for c in renumber}
         points = sum(r.n for r in rows)
@@ -179,10 +185,13 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int | None, *,
         sd = float(sum(r.sd for r in rows))
         if need_moves:
             moved = points if previous is None else sum(r.moved for r in rows)
+        elif until_stable and previous is not None and new == current:  # only then can all points have stayed
+            moved = sum(r.moved for r in run_pass(points_w, [current], previous)[0])
         else:
             moved = None
         stats = PassStats(p, len(new), points, sse, sd / points if points else None, moved)
-        trace.append(stats)
+        if traced:
+            trace.append(stats)
         passes_run = p
         # Ids of the centroids just used, in the new numbering: next pass's "previous".
         previous = [(renumber[c], a, o) for c, a, o in current if c in renumber]
@@ -195,7 +204,7 @@ def lloyd(points_w: DataFrame, start: Centroids, max_passes: int | None, *,
         if fixed and p < last:
             # Later passes repeat this one exactly, with no point moving.
             stop = p + 1 if until_stable else last
-            for q in range(p + 1, stop + 1):
+            for q in range(p + 1, stop + 1) if traced else ():
                 trace.append(PassStats(q, stats.clusters, stats.points, stats.sse,
                                        stats.distortion, 0 if need_moves else None))
             passes_run = stop

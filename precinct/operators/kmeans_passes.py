@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from precinct.functions.geometry import Centroids, centroid_arrays, nearest_block
 
-_PARTS = [f"_{axis}{k}" for axis in ("lat", "lon") for k in range(3)]
-_WHOLE = ["n", *_PARTS, "moved"]
+PARTS = [f"_{axis}{k}" for axis in ("lat", "lon") for k in range(3)]
+_WHOLE = ["n", *PARTS, "moved"]
 _SUMS = "fit int, cluster int, " + ", ".join(f"{name} long" for name in _WHOLE) + ", sse double, sd double"
 
 
@@ -47,10 +47,22 @@ def _exact_parts(coordinate: str) -> list[Column]:
 
 def with_exact_parts(points: DataFrame) -> DataFrame:
     """Weighted points ``(lat, lon, w)`` with the parts of their coordinates that passes add up."""
-    if _PARTS[0] in points.columns:
+    if PARTS[0] in points.columns:
         return points
     return points.select("lat", "lon", F.col("w").cast("long").alias("w"),
-                         *[part.alias(name) for name, part in zip(_PARTS, _exact_parts("lat") + _exact_parts("lon"))])
+                         *[part.alias(name) for name, part in zip(PARTS, _exact_parts("lat") + _exact_parts("lon"))])
+
+
+def degrees(whole: int, middle: int, last: int) -> Decimal:
+    """The sum whose parts were added up apart."""
+    return Decimal(f"{int(whole) * 10 ** 15 + int(middle) * 10 ** 7 + int(last)}E-15")
+
+
+def add_up(sums: np.ndarray, best: np.ndarray, values: np.ndarray) -> None:
+    """Add each column of ``values`` to the row of ``sums`` that ``best`` names for it."""
+    order = np.argsort(best, kind="stable")
+    start = np.flatnonzero(np.diff(best[order], prepend=-1))
+    sums[best[order][start]] += np.add.reduceat(values[:, order], start, axis=1).T
 
 
 def run_pass(points: DataFrame, fits: Sequence[Centroids], previous: Centroids | None = None) -> list[list[ClusterSum]]:
@@ -62,7 +74,7 @@ def run_pass(points: DataFrame, fits: Sequence[Centroids], previous: Centroids |
     """
     sets = [centroid_arrays(c) for c in fits]
     before = centroid_arrays(previous) if previous else None
-    names = ["lat", "lon", "w", *_PARTS]
+    names = ["lat", "lon", "w", *PARTS]
 
     def run(batches):
         whole = [np.zeros((len(c), len(_WHOLE)), np.int64) for c in fits]
@@ -76,11 +88,7 @@ def run_pass(points: DataFrame, fits: Sequence[Centroids], previous: Centroids |
                 moved = np.zeros(len(lat), np.int64)
                 if before is not None:
                     moved = w * (before[0][nearest_block(lat, lon, *before[1:])[0]] != ids[best])
-                order = np.argsort(best, kind="stable")
-                start = np.flatnonzero(np.diff(best[order], prepend=-1))
-                own = best[order][start]
-                values = np.stack([w, *(w * part for part in parts), moved])
-                whole[k][own] += np.add.reduceat(values[:, order], start, axis=1).T
+                add_up(whole[k], best, np.stack([w, *(w * part for part in parts), moved]))
                 real[k] += np.stack([np.bincount(best, x * w, len(real[k])) for x in (d2, np.sqrt(d2))], 1)
         for k, (ids, *_) in enumerate(sets):
             some = np.flatnonzero(whole[k][:, 0])
@@ -93,7 +101,6 @@ def run_pass(points: DataFrame, fits: Sequence[Centroids], previous: Centroids |
         *[F.sum(F.col(name).cast("decimal(38,0)")).alias(name) for name in _WHOLE], F.sum("sse").alias("sse"), F.sum("sd").alias("sd"))
     out: list[list[ClusterSum]] = [[] for _ in fits]
     for r in sums.collect():
-        lat, lon = (Decimal(f"{int(r[f'_{axis}0']) * 10 ** 15 + int(r[f'_{axis}1']) * 10 ** 7 + int(r[f'_{axis}2'])}E-15")
-                    for axis in ("lat", "lon"))
+        lat, lon = (degrees(*(r[f"_{axis}{k}"] for k in range(3))) for axis in ("lat", "lon"))
         out[r.fit].append(ClusterSum(r.cluster, int(r.n), lat, lon, int(r.moved), r.sse, r.sd))
     return [sorted(own) for own in out]

@@ -229,7 +229,7 @@ def kmeans_until_stable(spark: SparkSession, data_dir: str, max_passes: int = 10
     """K-means from the saved centroids until no point changes area (at most ``max_passes``)."""
     points_w = _weighted(spark, data_dir)
     start = km.collect_centroids(read_centroids(spark, data_dir))
-    fit = km.lloyd(points_w, start, max_passes, until_stable=True)
+    fit = km.lloyd(points_w, start, max_passes, until_stable=True, traced=False)
     sizes = km.nearest_sizes(points_w, fit.centroids)
     points_w.unpersist()
     out = km.centroids_frame(spark, fit.centroids, sizes)
@@ -240,7 +240,7 @@ def kmeans_converged_fit(spark: SparkSession, data_dir: str, k: int = 40, seed:
     """Fit ``k`` centroids from data seeds until the assignment no longer changes."""
     points_w = _weighted(spark, data_dir)
     start = km.collect_centroids(km.seed_centroids(points_w, k, seed))
-    fit = km.lloyd(points_w, start, None, until_stable=True)
+    fit = km.lloyd(points_w, start, None, until_stable=True, traced=False)
     sizes = km.nearest_sizes(points_w, fit.centroids)
     points_w.unpersist()
     return km.centroids_frame(spark, fit.centroids, sizes)

@@ -8,6 +8,7 @@ import pytest
 
 from precinct.operators import kmeans as km
 from precinct.plans import clustering_jobs as cl
+from precinct.sources.tables import read_incidents
 from tests.conftest import assert_same_rows, data_dir
 
 SQUARE = [(0.0, 0.0), (0.0, 6.0), (8.0, 0.0), (8.0, 6.0)]
@@ -159,3 +160,17 @@ def test_distant_seeds_are_distinct_points_and_repeat_themselves(spark):
     assert km.seed_distant(pts.repartition(3), 10) == seeds
     assert (100.0, 100.0) in [(a, o) for _, a, o in km.seed_distant(pts, 2)]
     assert km.seed_distant(pts.limit(0), 3) == []
+
+
+def test_passes_over_changing_points_give_the_same_fit_with_fewer_jobs(spark, sf):
+    points = km.persist_points(km.weighted_points(km.points_of(read_incidents(spark, sf))))
+    for k in (1, 25):
+        start = km.collect_centroids(km.seed_centroids(points, k))
+        want = km.lloyd(points, start, None, until_stable=True)
+        spark.sparkContext.setJobGroup(f"fit-{k}", "a fit until nothing changes")
+        got = km.lloyd(points, start, None, until_stable=True, traced=False)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit-{k}"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert (got.centroids, got.sizes, got.passes, got.origins) == (want.centroids, want.sizes, want.passes, want.origins)
+        assert k == 1 or jobs < want.passes
+    points.unpersist()
